@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice import GATE_KEY, LANES
 from sluice.functions.expressions import gate_open
+from sluice.operators.joins import range_lookup
 
 # Width of the time buckets used as the equi-key of the as-of join.
 DEFAULT_BUCKET_SECONDS = 86_400
@@ -53,10 +54,6 @@ def flag_intervals(updates: DataFrame) -> DataFrame:
                           F.lead("ts").over(order).alias("valid_to"))
 
 
-def _bucket(ts, seconds: int):
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
-
-
 def attach_flag(records: DataFrame, updates: DataFrame, ts_col: str = "ts",
                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                 broadcast_rows: int = BROADCAST_INTERVAL_ROWS,
@@ -64,40 +61,17 @@ def attach_flag(records: DataFrame, updates: DataFrame, ts_col: str = "ts",
     """As-of join: give each record the flag in force at its ``ts_col``.
 
     The flag in force at t is that of the update with ts at or before t and
-    the greatest (ts, seq); null when there is none or it is a delete.
-
-    Spark has no range-join strategy, so each non-empty interval is exploded
-    over the time buckets it touches and joined on (bucket, range). Records
-    after the last bucket that holds an interval start are clamped to it,
-    which is where the open-ended last interval lives. The interval table is
-    broadcast when its size, counted first, is within ``broadcast_rows``.
+    the greatest (ts, seq); null when there is none or it is a delete. The
+    update history becomes non-empty validity intervals, looked up with a
+    bucketed range join (see ``sluice.operators.joins.range_lookup``); the
+    transactions are not shuffled when the interval table is broadcast.
     """
     iv = (flag_intervals(updates)
-          .where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
-    stats = iv.agg(F.count(F.lit(1)).alias("n"),
-                   F.max(_bucket(F.col("valid_from"), bucket_seconds)).alias("last_b"),
-                   F.sum(F.coalesce(_bucket(F.col("valid_to"), bucket_seconds),
-                                    _bucket(F.col("valid_from"), bucket_seconds))
-                         - _bucket(F.col("valid_from"), bucket_seconds) + 1)
-                   .alias("rows")).first()
-    if not stats["n"]:
-        return records.withColumn(out, F.lit(None).cast("string"))
-    last_b = int(stats["last_b"])
-    ivx = iv.select(
-        F.explode(F.sequence(_bucket(F.col("valid_from"), bucket_seconds),
-                             F.coalesce(_bucket(F.col("valid_to"), bucket_seconds),
-                                        F.lit(last_b)))).alias("__b"),
-        F.col("flag").alias("__flag"), "valid_from", "valid_to")
-    if int(stats["rows"]) <= broadcast_rows:
-        ivx = F.broadcast(ivx)
-    rec = records.withColumn("__rb", F.least(_bucket(F.col(ts_col), bucket_seconds),
-                                             F.lit(last_b)))
-    t = F.col(ts_col)
-    cond = ((rec["__rb"] == ivx["__b"]) & (t >= ivx["valid_from"])
-            & (ivx["valid_to"].isNull() | (t < ivx["valid_to"])))
-    return (rec.join(ivx, cond, "left")
-            .drop("__rb", "__b", "valid_from", "valid_to")
-            .withColumnRenamed("__flag", out))
+          .where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+          .select("valid_from", "valid_to", F.col("flag").alias(out)))
+    return range_lookup(records, ts_col, iv, "valid_from", "valid_to",
+                        lo_closed=True, hi_closed=False, bucket_seconds=bucket_seconds,
+                        broadcast_rows=broadcast_rows)
 
 
 def tag_open(records: DataFrame, updates: DataFrame, mode: str = "contains",

@@ -8,6 +8,7 @@ schema of the written rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -50,3 +51,12 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     """
     write_table(df, path, partition_by)
     return read_written(df.sparkSession, path, like=df)
+
+
+def append_batch(df: DataFrame, path: str, batch_id: str, column: str = "batch") -> None:
+    """Append ``df`` to the table at ``path`` as batch ``batch_id``.
+
+    Rows land in their own ``column=batch_id`` partition, which a rerun of the
+    same batch replaces; batches written by other runs stay.
+    """
+    write_table(df.withColumn(column, F.lit(batch_id)), path, [column])
