@@ -69,11 +69,15 @@ def mark_edges(records: DataFrame, blk: str = "__blk") -> DataFrame:
 def assign_release(records: DataFrame, policy: str = "level",
                    geometry: tuple[int, int] | None = None,
                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Add release_seq, status, emit_ts (and the block column ``__blk``)."""
+    """Add release_seq, status, emit_ts (and the block column ``__blk``).
+
+    Edge policies mark edges themselves unless the records already carry
+    ``is_edge`` (a continuing stream knows the state before its batch).
+    """
     spec = POLICIES[policy]
     origin, width = geometry or block_geometry(records, "seq", rows_per_block)
     r = records.withColumn("__blk", block_of("seq", origin, width))
-    if spec.edge:
+    if spec.edge and "is_edge" not in records.columns:
         r = mark_edges(r)
     mark = "is_edge" if spec.edge else "is_open"
     part = ["lane"] if spec.scope == "lane" else ["key"]
