@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.blocks import block_of, exclusive_prefix_sum
+from sluice.operators.blocks import Geometry, exclusive_prefix_sum
 
 HELD = ("replayed", "pending")
 
@@ -39,18 +39,17 @@ def backlog_arrays(decided: DataFrame) -> DataFrame:
                     F.size("__items").cast("long").alias("depth")))
 
 
-def held_depth(decided: DataFrame, geometry: tuple[int, int]) -> DataFrame:
+def held_depth(decided: DataFrame, geometry: Geometry) -> DataFrame:
     """``depth``: each held record's 1-based position among the held records
     with the same lane, key and release_seq (pending ones together), by seq.
 
     A hot account in a long closed period is counted in seq blocks.
     """
-    origin, width = geometry
     held = (decided.where(F.col("status").isin(*HELD))
-            .withColumn("__blk", block_of("seq", origin, width))
+            .withColumn("__blk", geometry.column("seq"))
             .withColumn("__one", F.lit(1)))
     held = exclusive_prefix_sum(held, ["lane", "key", "release_seq"], "seq", "__one",
-                                "__blk", "__before")
+                                "__blk", "__before", geometry.single)
     return held.withColumn("depth", (F.col("__before") + 1).cast("long")).drop(
         "__blk", "__one", "__before")
 

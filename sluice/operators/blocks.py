@@ -14,6 +14,7 @@ All helpers are plain DataFrame windows, aggregates and joins.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,10 +25,28 @@ DEFAULT_ROWS_PER_BLOCK = 1 << 20
 UNBOUNDED = Window.unboundedPreceding
 
 
+class Geometry(NamedTuple):
+    """How positions are cut into blocks: ``(pos - origin) div width``.
+
+    ``blocks`` is the number of blocks the data spans. With a single block
+    the whole input is within the per-task bound, and the helpers below use
+    plain windows over the partition without the per-block tables.
+    """
+    origin: int
+    width: int
+    blocks: int
+
+    @property
+    def single(self) -> bool:
+        return self.blocks <= 1
+
+    def column(self, col) -> Column:
+        return block_of(col, self.origin, self.width)
+
+
 def block_geometry(df: DataFrame, col: str = "seq",
-                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> tuple[int, int]:
-    """Return ``(origin, width)`` so that ``(col - origin) div width`` cuts the
-    range of ``col`` into blocks of about ``rows_per_block`` rows.
+                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Geometry:
+    """Cut the range of ``col`` into blocks of about ``rows_per_block`` rows.
 
     One aggregate over a single column (a pruned, cheap scan). Widths assume
     positions are spread evenly over their range, as log positions are.
@@ -35,11 +54,11 @@ def block_geometry(df: DataFrame, col: str = "seq",
     row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"),
                  F.count(col).alias("n")).first()
     if row is None or row["n"] == 0:
-        return 0, 1
+        return Geometry(0, 1, 1)
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
     blocks = max(1, math.ceil(n / max(1, rows_per_block)))
     width = max(1, (hi - lo) // blocks + 1)
-    return lo, width
+    return Geometry(lo, width, blocks)
 
 
 def block_of(col, origin: int, width: int) -> Column:
@@ -69,7 +88,8 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: list[str],
 
 
 def next_marked(df: DataFrame, part: list[str], order: str, mark: str,
-                block: str, carry: str, out: str, strict: bool = False) -> DataFrame:
+                block: str, carry: str, out: str, strict: bool = False,
+                single: bool = False) -> DataFrame:
     """For each row, the first marked row of its partition at or after it.
 
     ``out`` is a struct ``(pos, <carry>)`` of the first row with ``mark`` true
@@ -80,8 +100,11 @@ def next_marked(df: DataFrame, part: list[str], order: str, mark: str,
     """
     target = F.when(F.col(mark), F.struct(F.col(order).alias("pos"),
                                           F.col(carry).alias(carry)))
-    local_frame = (Window.partitionBy(*part, block).orderBy(F.desc(order))
+    scope = part if single else [*part, block]
+    local_frame = (Window.partitionBy(*scope).orderBy(F.desc(order))
                    .rowsBetween(UNBOUNDED, -1 if strict else 0))
+    if single:
+        return df.withColumn(out, F.min(target).over(local_frame))
     per_block = (df.groupBy(*part, block).agg(F.min(target).alias("__first"))
                  .withColumn("__after", F.min("__first").over(
                      Window.partitionBy(*part).orderBy(F.desc(block))
@@ -94,25 +117,31 @@ def next_marked(df: DataFrame, part: list[str], order: str, mark: str,
 
 
 def previous_value(df: DataFrame, part: list[str], order: str, value: str,
-                   block: str, out: str) -> DataFrame:
+                   block: str, out: str, single: bool = False) -> DataFrame:
     """The ``value`` of the previous row in ``order`` within the partition
     (null for the partition's first row), across block boundaries."""
+    scope = part if single else [*part, block]
+    local = F.lag(value).over(Window.partitionBy(*scope).orderBy(order))
+    if single:
+        return df.withColumn(out, local)
     last_per_block = (df.groupBy(*part, block)
                       .agg(F.max_by(F.col(value), F.col(order)).alias("__last"))
                       .withColumn("__prev_block", F.lag("__last").over(
                           Window.partitionBy(*part).orderBy(block)))
                       .drop("__last"))
     joined = null_safe_join(df, last_per_block, part + [block])
-    local = F.lag(value).over(Window.partitionBy(*part, block).orderBy(order))
     return (joined.withColumn(out, F.coalesce(local, F.col("__prev_block")))
             .drop("__prev_block"))
 
 
 def exclusive_prefix_sum(df: DataFrame, part: list[str], order: str, value: str,
-                         block: str, out: str) -> DataFrame:
+                         block: str, out: str, single: bool = False) -> DataFrame:
     """Sum of ``value`` over the rows before each row (by ``order``) in its
     partition: a running sum inside the block plus the block's offset."""
-    before = Window.partitionBy(*part, block).orderBy(order).rowsBetween(UNBOUNDED, -1)
+    scope = part if single else [*part, block]
+    before = Window.partitionBy(*scope).orderBy(order).rowsBetween(UNBOUNDED, -1)
+    if single:
+        return df.withColumn(out, F.coalesce(F.sum(value).over(before), F.lit(0)))
     offsets = (df.groupBy(*part, block).agg(F.sum(value).alias("__total"))
                .withColumn("__offset", F.coalesce(F.sum("__total").over(
                    Window.partitionBy(*part).orderBy(block).rowsBetween(UNBOUNDED, -1)),

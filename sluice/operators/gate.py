@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.blocks import (
-    DEFAULT_ROWS_PER_BLOCK, UNBOUNDED, block_geometry, block_of, exclusive_prefix_sum,
+    DEFAULT_ROWS_PER_BLOCK, UNBOUNDED, Geometry, block_geometry, exclusive_prefix_sum,
     next_marked, null_safe_join, previous_value)
 
 
@@ -58,16 +58,16 @@ OUTPUT_COLUMNS = ["seq", "lane", "key", "value", "ts", "release_seq", "emit_pos"
                   "emit_ts", "status"]
 
 
-def mark_edges(records: DataFrame, blk: str = "__blk") -> DataFrame:
+def mark_edges(records: DataFrame, blk: str = "__blk", single: bool = False) -> DataFrame:
     """``is_edge``: an open record whose previous record in the lane (by seq)
     is closed; a lane's first record counts when it is open."""
-    prev = previous_value(records, ["lane"], "seq", "is_open", blk, "__prev_open")
+    prev = previous_value(records, ["lane"], "seq", "is_open", blk, "__prev_open", single)
     return (prev.withColumn("is_edge", F.col("is_open") & ~F.coalesce(F.col("__prev_open"), F.lit(False)))
             .drop("__prev_open"))
 
 
 def assign_release(records: DataFrame, policy: str = "level",
-                   geometry: tuple[int, int] | None = None,
+                   geometry: Geometry | None = None,
                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Add release_seq, status, emit_ts (and the block column ``__blk``).
 
@@ -75,14 +75,14 @@ def assign_release(records: DataFrame, policy: str = "level",
     ``is_edge`` (a continuing stream knows the state before its batch).
     """
     spec = POLICIES[policy]
-    origin, width = geometry or block_geometry(records, "seq", rows_per_block)
-    r = records.withColumn("__blk", block_of("seq", origin, width))
+    geo = geometry or block_geometry(records, "seq", rows_per_block)
+    r = records.withColumn("__blk", geo.column("seq"))
     if spec.edge and "is_edge" not in records.columns:
-        r = mark_edges(r)
+        r = mark_edges(r, single=geo.single)
     mark = "is_edge" if spec.edge else "is_open"
     part = ["lane"] if spec.scope == "lane" else ["key"]
     r = next_marked(r, part, "seq", mark, "__blk", carry="ts", out="__trigger",
-                    strict=spec.strict)
+                    strict=spec.strict, single=geo.single)
     release_seq = F.col("__trigger.pos")
     status = (F.when(release_seq.isNull(), F.lit("pending"))
               .when(release_seq == F.col("seq"), F.lit("direct"))
@@ -94,26 +94,36 @@ def assign_release(records: DataFrame, policy: str = "level",
             .drop("__trigger"))
 
 
-def assign_emit_pos(r: DataFrame, policy: str, geometry: tuple[int, int]) -> DataFrame:
+def assign_emit_pos(r: DataFrame, policy: str, geometry: Geometry) -> DataFrame:
     """Number each lane's released records 1, 2, ... in the policy's emit order.
 
     emit_pos = (records released by earlier triggers of the lane)
-             + (earlier keys of the same drain) + (earlier chunks of the key)
+             + (records of the same drain in earlier (key, seq-block) chunks)
              + (row number inside the chunk); a trigger that goes last gets
     the drain's size. Every window is bounded: per (lane, block of triggers),
-    per drain over its keys, and per (drain, key, block of seq).
+    per drain over its chunks, and per chunk. When the whole input is one
+    block, a lane is within the per-task bound and one window numbers it.
     """
     spec = POLICIES[policy]
-    origin, width = geometry
+    is_trigger = F.col("seq") == F.col("release_seq")
+    if geometry.single:
+        # Pending rows sort after every released row of the lane, so the
+        # released rows are numbered 1..n; pending rows then get null.
+        order = [F.col("release_seq").asc_nulls_last()] + (
+            [is_trigger] if spec.trigger_last else []) + [F.col("key").asc_nulls_first(), F.col("seq")]
+        pos = F.row_number().over(Window.partitionBy("lane").orderBy(*order))
+        return r.withColumn("emit_pos", F.when(F.col("release_seq").isNotNull(), pos).cast("int"))
     released = r.where(F.col("release_seq").isNotNull())
     pending = r.where(F.col("release_seq").isNull()).withColumn("emit_pos", F.lit(None).cast("int"))
-    is_trigger = F.col("seq") == F.col("release_seq")
     members = released.where(~is_trigger) if spec.trigger_last else released
 
     drains = (released.groupBy("lane", "release_seq").agg(F.count(F.lit(1)).alias("__n"))
-              .withColumn("__rblk", block_of("release_seq", origin, width)))
+              .withColumn("__rblk", geometry.column("release_seq")))
     drains = exclusive_prefix_sum(drains, ["lane"], "release_seq", "__n", "__rblk", "__goff")
 
+    # Offsets inside a drain: its keys in byte order (a window over the
+    # drain's distinct keys), then the key's seq blocks (a window over the
+    # key's blocks), so no window spans a drain's records.
     chunks = members.groupBy("lane", "release_seq", "key", "__blk").agg(
         F.count(F.lit(1)).alias("__c"))
     chunks = chunks.withColumn("__coff", F.coalesce(F.sum("__c").over(
@@ -121,7 +131,7 @@ def assign_emit_pos(r: DataFrame, policy: str, geometry: tuple[int, int]) -> Dat
         .rowsBetween(UNBOUNDED, -1)), F.lit(0)))
     keys = (chunks.groupBy("lane", "release_seq", "key").agg(F.sum("__c").alias("__k"))
             .withColumn("__koff", F.coalesce(F.sum("__k").over(
-                Window.partitionBy("lane", "release_seq").orderBy("key")
+                Window.partitionBy("lane", "release_seq").orderBy(F.col("key").asc_nulls_first())
                 .rowsBetween(UNBOUNDED, -1)), F.lit(0)))
             .drop("__k"))
     base = null_safe_join(chunks, keys, ["lane", "release_seq", "key"])
@@ -149,23 +159,33 @@ def assign_emit_pos(r: DataFrame, policy: str, geometry: tuple[int, int]) -> Dat
 
 
 def hold_and_release(records: DataFrame, policy: str = "level",
-                     geometry: tuple[int, int] | None = None,
+                     geometry: Geometry | None = None,
                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                     with_emit_pos: bool = True) -> DataFrame:
+                     with_emit_pos: bool = True, stage_path: str | None = None) -> DataFrame:
     """Run the gate over ``records`` under ``policy``.
 
-    ``geometry`` is the (origin, width) of the seq blocks; pass one computed on
+    ``geometry`` is the block geometry of the positions; pass one computed on
     the raw log (a cheap scan of one column) to avoid an extra pass over the
     prepared records. Without ``with_emit_pos`` the emit order is skipped and
     ``emit_pos`` is null (cheaper when only release decisions are needed).
+
+    The emit order aggregates the release decisions several ways. With
+    ``stage_path`` the decisions are written there first and the emit order is
+    computed from the written table, so the upstream plan (deduplication, flag
+    lookup, release windows) runs once instead of once per aggregate, and a
+    lost executor does not send the job back to the raw logs.
     """
     if policy not in POLICIES:
         raise ValueError(f"unknown policy {policy!r}; expected one of {sorted(POLICIES)}")
     geometry = geometry or block_geometry(records, "seq", rows_per_block)
     r = assign_release(records, policy, geometry)
+    extra = [c for c in records.columns if c not in OUTPUT_COLUMNS and c not in ("is_open", "is_edge")]
     if with_emit_pos:
+        if stage_path and not geometry.single:
+            r = r.select(*[c for c in OUTPUT_COLUMNS if c != "emit_pos"], "__blk", *extra)
+            r.write.mode("overwrite").parquet(stage_path)
+            r = r.sparkSession.read.schema(r.schema).parquet(stage_path)
         r = assign_emit_pos(r, policy, geometry)
     else:
         r = r.withColumn("emit_pos", F.lit(None).cast("int"))
-    extra = [c for c in records.columns if c not in OUTPUT_COLUMNS and c not in ("is_open", "is_edge")]
     return r.select(*OUTPUT_COLUMNS, *extra)

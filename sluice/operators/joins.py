@@ -37,21 +37,33 @@ def range_lookup(left: DataFrame, ts_col: str, intervals: DataFrame,
     every interval get nulls. Bound columns are dropped from the result.
     """
     b_lo, b_hi = time_bucket(F.col(lo), bucket_seconds), time_bucket(F.col(hi), bucket_seconds)
-    stats = intervals.agg(F.count(F.lit(1)).alias("n"),
-                          F.min(F.least(b_lo, b_hi)).alias("first_b"),
-                          F.max(F.greatest(b_lo, b_hi)).alias("last_b")).first()
+    # One pass over the (small) interval table gives its bucket range and the
+    # number of (interval, bucket) rows that exploding it yields.
+    both, lo_open, hi_open = (b_lo.isNotNull() & b_hi.isNotNull(), b_lo.isNull() & b_hi.isNotNull(),
+                              b_lo.isNotNull() & b_hi.isNull())
+    stats = intervals.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.least(b_lo, b_hi)).alias("first_b"),
+        F.max(F.greatest(b_lo, b_hi)).alias("last_b"),
+        F.sum(F.when(both, b_hi - b_lo + 1)).alias("closed_rows"),
+        F.sum(F.when(lo_open, b_hi + 1)).alias("lo_open_sum"), F.count_if(lo_open).alias("lo_open_n"),
+        F.sum(F.when(hi_open, b_lo)).alias("hi_open_sum"), F.count_if(hi_open).alias("hi_open_n"),
+        F.count_if(b_lo.isNull() & b_hi.isNull()).alias("unbounded_n")).first()
     payload = [c for c in intervals.columns if c not in (lo, hi)]
     if not stats["n"]:
         out = left
         for c in payload:
             out = out.withColumn(c, F.lit(None).cast(intervals.schema[c].dataType))
         return out
-    first_b, last_b = int(stats["first_b"]), int(stats["last_b"])
+    first_b, last_b = int(stats["first_b"] or 0), int(stats["last_b"] or 0)
     start = F.coalesce(b_lo, F.lit(first_b))
     end = F.coalesce(b_hi, F.lit(last_b))
     exploded = intervals.select(F.explode(F.sequence(start, end)).alias("__b"),
                                 F.col(lo).alias("__lo"), F.col(hi).alias("__hi"), *payload)
-    size = exploded.count()
+    size = ((stats["closed_rows"] or 0)
+            + (stats["lo_open_sum"] or 0) - stats["lo_open_n"] * first_b
+            + stats["hi_open_n"] * (last_b + 1) - (stats["hi_open_sum"] or 0)
+            + stats["unbounded_n"] * (last_b - first_b + 1))
     if size <= broadcast_rows:
         exploded = F.broadcast(exploded)
     probe = left.withColumn("__pb", F.least(F.greatest(time_bucket(ts_col, bucket_seconds),

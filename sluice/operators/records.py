@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.expressions import demo_amount, hash_lane, stamp
 from sluice.operators.blocks import (
-    DEFAULT_ROWS_PER_BLOCK, UNBOUNDED, block_geometry, block_of, exclusive_prefix_sum,
-    null_safe_join)
+    DEFAULT_ROWS_PER_BLOCK, UNBOUNDED, Geometry, block_geometry, exclusive_prefix_sum)
 
 GATE_COLUMNS = ["seq", "lane", "key", "value", "ts"]
 
@@ -89,7 +88,7 @@ def stamp_values(records: DataFrame, clock=None, out: str = "stamped") -> DataFr
     return records.withColumn(out, stamp("value", clock))
 
 
-def number_by_key(records: DataFrame, geometry: tuple[int, int] | None = None,
+def number_by_key(records: DataFrame, geometry: Geometry | None = None,
                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """``n``: 1-based rank of each record among its key's records by seq (all
     null keys form one key), and ``demo_value`` formatted from it.
@@ -97,9 +96,9 @@ def number_by_key(records: DataFrame, geometry: tuple[int, int] | None = None,
     A hot key is split into seq blocks: the rank is the rows of the key in
     earlier blocks plus the row number inside the block.
     """
-    origin, width = geometry or block_geometry(records, "seq", rows_per_block)
-    r = records.withColumn("__blk", block_of("seq", origin, width)).withColumn("__one", F.lit(1))
-    r = exclusive_prefix_sum(r, ["key"], "seq", "__one", "__blk", "__before")
+    geo = geometry or block_geometry(records, "seq", rows_per_block)
+    r = records.withColumn("__blk", geo.column("seq")).withColumn("__one", F.lit(1))
+    r = exclusive_prefix_sum(r, ["key"], "seq", "__one", "__blk", "__before", geo.single)
     return (r.withColumn("n", (F.col("__before") + 1).cast("long"))
             .withColumn("demo_value", demo_amount("n"))
             .drop("__blk", "__one", "__before"))
@@ -110,7 +109,7 @@ def assign_lanes(records: DataFrame, lanes: int, out: str = "new_lane") -> DataF
     return records.withColumn(out, hash_lane("key", lanes))
 
 
-def event_positions(records: DataFrame, geometry: tuple[int, int] | None = None,
+def event_positions(records: DataFrame, geometry: Geometry | None = None,
                     ts_rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """``event_pos``: 1-based rank within the lane by (ts, seq).
 
@@ -119,15 +118,15 @@ def event_positions(records: DataFrame, geometry: tuple[int, int] | None = None,
     """
     micros = F.unix_micros("ts")
     r = records.withColumn("__us", micros)
-    origin, width = geometry or block_geometry(r, "__us", ts_rows_per_block)
-    r = (r.withColumn("__blk", block_of("__us", origin, width))
+    geo = geometry or block_geometry(r, "__us", ts_rows_per_block)
+    r = (r.withColumn("__blk", geo.column("__us"))
          .withColumn("__ord", F.struct("ts", "seq")).withColumn("__one", F.lit(1)))
-    r = exclusive_prefix_sum(r, ["lane"], "__ord", "__one", "__blk", "__before")
+    r = exclusive_prefix_sum(r, ["lane"], "__ord", "__one", "__blk", "__before", geo.single)
     return (r.withColumn("event_pos", (F.col("__before") + 1).cast("long"))
             .drop("__us", "__blk", "__ord", "__one", "__before"))
 
 
-def late_records(records: DataFrame, geometry: tuple[int, int] | None = None,
+def late_records(records: DataFrame, geometry: Geometry | None = None,
                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Records whose ts is earlier than that of a record appended before
     them in the same lane: ``max_prior_ts`` and ``lateness_ms``.
@@ -135,15 +134,19 @@ def late_records(records: DataFrame, geometry: tuple[int, int] | None = None,
     The running maximum is computed inside seq blocks; the maximum of all
     earlier blocks comes from a per-block table.
     """
-    origin, width = geometry or block_geometry(records, "seq", rows_per_block)
-    r = records.withColumn("__blk", block_of("seq", origin, width))
-    per_block = (r.groupBy("lane", "__blk").agg(F.max("ts").alias("__bmax"))
-                 .withColumn("__prior_blocks", F.max("__bmax").over(
-                     Window.partitionBy("lane").orderBy("__blk").rowsBetween(UNBOUNDED, -1)))
-                 .drop("__bmax"))
+    geo = geometry or block_geometry(records, "seq", rows_per_block)
+    r = records.withColumn("__blk", geo.column("seq"))
     inside = Window.partitionBy("lane", "__blk").orderBy("seq").rowsBetween(UNBOUNDED, -1)
-    r = (r.join(per_block, ["lane", "__blk"])
-         .withColumn("max_prior_ts", F.greatest(F.max("ts").over(inside), F.col("__prior_blocks"))))
+    if geo.single:
+        r = r.withColumn("max_prior_ts", F.max("ts").over(inside)).withColumn(
+            "__prior_blocks", F.lit(None))
+    else:
+        per_block = (r.groupBy("lane", "__blk").agg(F.max("ts").alias("__bmax"))
+                     .withColumn("__prior_blocks", F.max("__bmax").over(
+                         Window.partitionBy("lane").orderBy("__blk").rowsBetween(UNBOUNDED, -1)))
+                     .drop("__bmax"))
+        r = (r.join(per_block, ["lane", "__blk"])
+             .withColumn("max_prior_ts", F.greatest(F.max("ts").over(inside), F.col("__prior_blocks"))))
     return (r.where(F.col("ts") < F.col("max_prior_ts"))
             .withColumn("lateness_ms", F.floor(
                 (F.unix_micros("max_prior_ts") - F.unix_micros("ts")) / F.lit(1000)).cast("long"))

@@ -44,10 +44,15 @@ def tagged_records(spark: SparkSession, base_dir: str, mode: str = "contains",
 def gate_result(spark: SparkSession, base_dir: str, policy: str = "level",
                 with_emit_pos: bool = True,
                 rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """The gate's decision for every record under ``policy`` (not written)."""
+    """The gate's decision for every record under ``policy``.
+
+    With the emit order, the release decisions are staged in the shared
+    folder (see ``hold_and_release``).
+    """
     records = tagged_records(spark, base_dir)
     geometry = seq_geometry(spark, base_dir, rows_per_block)
+    stage = output_dir(spark, f"gate_stage_{policy}", base_dir) if with_emit_pos else None
     out = gate_ops.hold_and_release(records, policy, geometry=geometry,
-                                    with_emit_pos=with_emit_pos)
+                                    with_emit_pos=with_emit_pos, stage_path=stage)
     return out.select(*gate_ops.OUTPUT_COLUMNS)
 

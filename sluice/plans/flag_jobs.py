@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluice import GATE_KEY, LANES
 from sluice.functions.expressions import gate_open
 from sluice.operators import flags as flag_ops
-from sluice.operators.blocks import block_geometry, block_of, exclusive_prefix_sum
+from sluice.operators.blocks import block_geometry, exclusive_prefix_sum
 from sluice.operators.joins import band_join, tag_pairs
 from sluice.operators.records import gate_records
 from sluice.plans.common import tagged_records
@@ -99,12 +99,13 @@ def lane_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     flags = (flag_ops.fan_out(_updates(spark, base_dir), LANES)
              .select("lane", F.lit("flag").alias("kind"), "seq", "ts"))
     items = txns.unionByName(flags).withColumn("__us", F.unix_micros("ts"))
-    origin, width = block_geometry(tables.txn_log(spark, base_dir)
-                                   .select(F.unix_micros("ts").alias("__us")), "__us")
-    items = (items.withColumn("__blk", block_of("__us", origin, width))
+    geo = block_geometry(tables.txn_log(spark, base_dir)
+                         .select(F.unix_micros("ts").alias("__us")), "__us")
+    items = (items.withColumn("__blk", geo.column("__us"))
              .withColumn("__ord", F.struct("ts", (F.col("kind") == "txn").alias("t"), "seq"))
              .withColumn("__one", F.lit(1)))
-    ranked = exclusive_prefix_sum(items, ["lane"], "__ord", "__one", "__blk", "__before")
+    ranked = exclusive_prefix_sum(items, ["lane"], "__ord", "__one", "__blk", "__before",
+                                  geo.single)
     return ranked.select("lane", (F.col("__before") + 1).cast("long").alias("pos"),
                          "kind", "seq", "ts")
 

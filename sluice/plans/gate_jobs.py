@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from sluice.operators import backlog as views
 from sluice.operators import gate as gate_ops
-from sluice.operators.blocks import block_of
 from sluice.operators.records import dedupe_positions
 from sluice.plans.common import gate_result, output_dir, seq_geometry, tagged_records
 from sluice.sources import schemas, tables
@@ -23,7 +22,7 @@ from sluice.sources.sinks import read_written, write_table
 def run_gate(spark: SparkSession, base_dir: str, policy: str, job: str) -> DataFrame:
     """Decide, write released rows and the pending backlog; return decisions."""
     out = output_dir(spark, job, base_dir)
-    write_table(gate_result(spark, base_dir, policy), f"{out}/decisions", ["lane"])
+    write_table(gate_result(spark, base_dir, policy), f"{out}/decisions")
     decided = read_written(spark, f"{out}/decisions", schema=schemas.RELEASED)
     write_table(decided.where(F.col("status") != "pending"), f"{out}/released", ["lane"])
     if policy == "per_key":
@@ -142,8 +141,8 @@ def held_accounts_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 def gate_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records where a lane sees the gate change from closed to open."""
     geometry = seq_geometry(spark, base_dir)
-    r = tagged_records(spark, base_dir).withColumn("__blk", block_of("seq", *geometry))
-    return gate_ops.mark_edges(r).select("seq", "lane", "is_open", "is_edge")
+    r = tagged_records(spark, base_dir).withColumn("__blk", geometry.column("seq"))
+    return gate_ops.mark_edges(r, single=geometry.single).select("seq", "lane", "is_open", "is_edge")
 
 
 def sink_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:

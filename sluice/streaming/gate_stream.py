@@ -29,7 +29,7 @@ from sluice import GATE_KEY
 from sluice.functions.expressions import gate_open, stamp
 from sluice.operators import flags as flag_ops
 from sluice.operators import gate as gate_ops
-from sluice.operators.blocks import block_geometry, block_of, previous_value
+from sluice.operators.blocks import block_geometry, previous_value
 from sluice.sources import schemas
 from sluice.sources.sinks import write_table
 from sluice.streaming.sources import log_stream, read_stream
@@ -153,8 +153,8 @@ class GateBatches:
         geometry = block_geometry(new.select("seq").unionByName(held.select("seq")), "seq")
         if policy.edge:
             # Edges need the lane's state before the batch, not a reset.
-            marked = previous_value(new.withColumn("__blk", block_of("seq", *geometry)),
-                                    ["lane"], "seq", "is_open", "__blk", "__prev")
+            marked = previous_value(new.withColumn("__blk", geometry.column("seq")),
+                                    ["lane"], "seq", "is_open", "__blk", "__prev", geometry.single)
             marked = (marked.join(F.broadcast(lanes.select("lane", "last_open")), "lane", "left")
                       .withColumn("is_edge", F.col("is_open") & ~F.coalesce(
                           F.col("__prev"), F.col("last_open"), F.lit(False)))
