@@ -59,6 +59,16 @@ def stream_hold_release_edge(spark: SparkSession, base_dir: str) -> DataFrame:
     return _released(spark, _gate(spark, base_dir, "stream_hold_release_edge", "edge"))
 
 
+def stream_hold_release_inline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The level gate with in-account trigger order, as a standing stream."""
+    return _released(spark, _gate(spark, base_dir, "stream_hold_release_inline", "level_inline"))
+
+
+def stream_hold_release_deferred(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The deferred edge gate as a standing stream."""
+    return _released(spark, _gate(spark, base_dir, "stream_hold_release_deferred", "edge_deferred"))
+
+
 def stream_pending_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records held by the stopped level stream, read from its state.
 
