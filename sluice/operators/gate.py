@@ -179,7 +179,7 @@ def hold_and_release(records: DataFrame, policy: str = "level",
         raise ValueError(f"unknown policy {policy!r}; expected one of {sorted(POLICIES)}")
     geometry = geometry or block_geometry(records, "seq", rows_per_block)
     r = assign_release(records, policy, geometry)
-    extra = [c for c in records.columns if c not in OUTPUT_COLUMNS and c not in ("is_open", "is_edge")]
+    extra = [c for c in records.columns if c not in OUTPUT_COLUMNS and c != "is_edge"]
     if with_emit_pos:
         if stage_path and not geometry.single:
             r = r.select(*[c for c in OUTPUT_COLUMNS if c != "emit_pos"], "__blk", *extra)

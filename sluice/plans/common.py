@@ -43,8 +43,10 @@ def tagged_records(spark: SparkSession, base_dir: str, mode: str = "contains",
 
 def gate_result(spark: SparkSession, base_dir: str, policy: str = "level",
                 with_emit_pos: bool = True,
-                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """The gate's decision for every record under ``policy``.
+                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                keep_open: bool = False) -> DataFrame:
+    """The gate's decision for every record under ``policy`` (with the open
+    test as ``is_open`` when ``keep_open``).
 
     With the emit order, the release decisions are staged in the shared
     folder (see ``hold_and_release``).
@@ -54,5 +56,5 @@ def gate_result(spark: SparkSession, base_dir: str, policy: str = "level",
     stage = output_dir(spark, f"gate_stage_{policy}", base_dir) if with_emit_pos else None
     out = gate_ops.hold_and_release(records, policy, geometry=geometry,
                                     with_emit_pos=with_emit_pos, stage_path=stage)
-    return out.select(*gate_ops.OUTPUT_COLUMNS)
+    return out.select(*gate_ops.OUTPUT_COLUMNS, *(["is_open"] if keep_open else []))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.operators import backlog as views
 from sluice.operators import gate as gate_ops
@@ -18,18 +19,30 @@ from sluice.plans.common import gate_result, output_dir, seq_geometry, tagged_re
 from sluice.sources import schemas, tables
 from sluice.sources.sinks import read_written, write_table
 
+# Written decisions: the gate's output columns and each record's open test.
+DECISIONS = T.StructType(schemas.RELEASED.fields + [T.StructField("is_open", T.BooleanType())])
+
 
 def run_gate(spark: SparkSession, base_dir: str, policy: str, job: str) -> DataFrame:
-    """Decide, write released rows and the pending backlog; return decisions."""
+    """Decide, write released rows and the pending backlog; return decisions.
+
+    The decisions are written once (with each record's open test) and every
+    output, including the last open/closed state of each lane, is derived
+    from the written copy.
+    """
     out = output_dir(spark, job, base_dir)
-    write_table(gate_result(spark, base_dir, policy), f"{out}/decisions")
-    decided = read_written(spark, f"{out}/decisions", schema=schemas.RELEASED)
-    write_table(decided.where(F.col("status") != "pending"), f"{out}/released", ["lane"])
+    write_table(gate_result(spark, base_dir, policy, keep_open=True), f"{out}/decisions")
+    decided = read_written(spark, f"{out}/decisions", schema=DECISIONS)
+    write_table(decided.where(F.col("status") != "pending").drop("is_open"), f"{out}/released", ["lane"])
     if policy == "per_key":
         write_table(views.backlog_arrays(decided), f"{out}/pending_by_key")
     else:
         write_table(views.backlog_arrays(decided), f"{out}/pending_backlog", ["lane"])
-    return decided
+    if gate_ops.POLICIES[policy].edge:
+        last = decided.groupBy("lane").agg(F.max_by("is_open", "seq").alias("last_open"),
+                                           F.max("seq").alias("last_seq"))
+        write_table(last, f"{out}/lane_state")
+    return decided.drop("is_open")
 
 
 def hold_release(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,12 +67,7 @@ def hold_release_edge(spark: SparkSession, base_dir: str) -> DataFrame:
     The last open/closed state of each lane is written beside the output, so
     a following run can start from it.
     """
-    decided = run_gate(spark, base_dir, "edge", "hold_release_edge")
-    out = output_dir(spark, "hold_release_edge", base_dir)
-    last = (tagged_records(spark, base_dir).groupBy("lane")
-            .agg(F.max_by("is_open", "seq").alias("last_open"), F.max("seq").alias("last_seq")))
-    write_table(last, f"{out}/lane_state")
-    return decided
+    return run_gate(spark, base_dir, "edge", "hold_release_edge")
 
 
 def hold_release_deferred(spark: SparkSession, base_dir: str) -> DataFrame:

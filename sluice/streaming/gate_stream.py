@@ -9,7 +9,9 @@ folder, one version per batch id:
 * ``state/flags``      the control updates seen so far (the as-of history);
 * ``state/held``       records still held, with their open test;
 * ``state/lanes``      per lane: records emitted so far, the last open/closed
-                       state and the highest position processed.
+                       state and the highest position processed;
+* ``input``            each batch's new records with their flag, written once
+                       so the batch's later steps read them instead of the source.
 
 Outputs are written per batch id and replaced when Spark replays a batch after
 a failure, so each record lands exactly once. A batch reads only the state
@@ -124,6 +126,11 @@ class GateBatches:
                .where(F.col("max_seq").isNull() | (F.col("seq") > F.col("max_seq")))
                .drop("max_seq"))
         tagged = flag_ops.attach_flag(new, self._flag_history(spark, batch_id))
+        # The batch's new records, tagged with their flag, are written once;
+        # everything below reads the written copy instead of re-scanning the
+        # source, and a lost executor does not send the batch back to it.
+        write_table(tagged, f"{self.root}/input/batch={batch_id}")
+        tagged = spark.read.schema(tagged.schema).parquet(f"{self.root}/input/batch={batch_id}")
         if self.mode in ("drop", "route"):
             self._stateless(tagged, lanes, batch_id)
         else:

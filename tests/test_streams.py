@@ -25,6 +25,9 @@ def _split_log(src: str, dst: str, pieces: int) -> list[str]:
     for i in range(pieces):
         p = os.path.join(dst, f"chunk-{i:03d}.parquet")
         pq.write_table(table.slice(i * step, step), p)
+        # The file source takes files in modification-time order; make that
+        # the position order, as a log would deliver them.
+        os.utime(p, (1_700_000_000 + i, 1_700_000_000 + i))
         paths.append(p)
     return paths
 
