@@ -36,11 +36,30 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+# Paths whose stored schema was already checked, with the modification time
+# seen then; a rewritten table is checked again.
+_CHECKED: dict[tuple[str, str], int] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                validate: bool = True) -> DataFrame:
-    """Read a Parquet table with a declared schema (no inference)."""
+    """Read a Parquet table with a declared schema (no inference).
+
+    The declared columns and types are checked against the stored footer
+    once per table version.
+    """
     if validate:
-        check_schema(spark.read.parquet(path).schema, schema, path)
+        key = (path, schema.json())
+        stamp = _modified(spark, path)
+        if _CHECKED.get(key) != stamp:
+            check_schema(spark.read.parquet(path).schema, schema, path)
+            _CHECKED[key] = stamp
     return spark.read.schema(schema).parquet(path)
 
 
