@@ -76,7 +76,7 @@ def assign_release(records: DataFrame, policy: str = "level",
     """
     spec = POLICIES[policy]
     geo = geometry or block_geometry(records, "seq", rows_per_block)
-    r = records.withColumn("__blk", geo.column("seq"))
+    r = records if "__blk" in records.columns else records.withColumn("__blk", geo.column("seq"))
     if spec.edge and "is_edge" not in records.columns:
         r = mark_edges(r, single=geo.single)
     mark = "is_edge" if spec.edge else "is_open"
@@ -179,7 +179,7 @@ def hold_and_release(records: DataFrame, policy: str = "level",
         raise ValueError(f"unknown policy {policy!r}; expected one of {sorted(POLICIES)}")
     geometry = geometry or block_geometry(records, "seq", rows_per_block)
     r = assign_release(records, policy, geometry)
-    extra = [c for c in records.columns if c not in OUTPUT_COLUMNS and c != "is_edge"]
+    extra = [c for c in records.columns if c not in OUTPUT_COLUMNS and c not in ("is_edge", "__blk")]
     if with_emit_pos:
         if stage_path and not geometry.single:
             r = r.select(*[c for c in OUTPUT_COLUMNS if c != "emit_pos"], "__blk", *extra)

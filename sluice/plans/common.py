@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluice import GATE_KEY
 from sluice.operators import flags as flag_ops
 from sluice.operators import gate as gate_ops
-from sluice.operators.blocks import DEFAULT_ROWS_PER_BLOCK, block_geometry
+from sluice.operators.blocks import DEFAULT_ROWS_PER_BLOCK, Geometry, block_geometry
 from sluice.operators.records import gate_records
 from sluice.session import checkpoint_root, prepare
 from sluice.sources import tables
@@ -33,10 +33,14 @@ def seq_geometry(spark: SparkSession, base_dir: str,
 
 
 def tagged_records(spark: SparkSession, base_dir: str, mode: str = "contains",
-                   gate_key: str = GATE_KEY) -> DataFrame:
-    """Gate input with the flag in force at each record's ts and the open test."""
+                   gate_key: str = GATE_KEY, geometry: Geometry | None = None) -> DataFrame:
+    """Gate input with the flag in force at each record's ts and the open test.
+
+    With the gate's block ``geometry`` the records come partitioned the way
+    the gate's windows need them (see ``gate_records``).
+    """
     prepare(spark)
-    records = gate_records(tables.txn_log(spark, base_dir))
+    records = gate_records(tables.txn_log(spark, base_dir), geometry)
     updates = flag_ops.gate_updates(tables.flag_log(spark, base_dir), gate_key)
     return flag_ops.tag_open(records, updates, mode=mode)
 
@@ -51,8 +55,9 @@ def gate_result(spark: SparkSession, base_dir: str, policy: str = "level",
     With the emit order, the release decisions are staged in the shared
     folder (see ``hold_and_release``).
     """
-    records = tagged_records(spark, base_dir)
     geometry = seq_geometry(spark, base_dir, rows_per_block)
+    lane_scoped = gate_ops.POLICIES[policy].scope == "lane"
+    records = tagged_records(spark, base_dir, geometry=geometry if lane_scoped else None)
     stage = output_dir(spark, f"gate_stage_{policy}", base_dir) if with_emit_pos else None
     out = gate_ops.hold_and_release(records, policy, geometry=geometry,
                                     with_emit_pos=with_emit_pos, stage_path=stage)
