@@ -24,19 +24,21 @@ def dedupe_positions(txns: DataFrame) -> DataFrame:
     return txns.dropDuplicates(["seq"])
 
 
-def gate_records(txns: DataFrame, geometry: Geometry | None = None) -> DataFrame:
+def gate_records(txns: DataFrame, geometry: Geometry | None = None,
+                 scope: str = "lane") -> DataFrame:
     """The gate's input: rows with a payload, one per log position.
 
     The null-payload filter runs before deduplication so it is pushed into
     the Parquet scan. With the gate's block ``geometry`` the rows are
-    shuffled once, on the partitioning the gate's windows use (the lane, or
-    the lane and the seq block), and copies are removed inside it: copies
-    share seq, hence lane and block, so no second shuffle is needed.
+    shuffled once, on the partitioning the gate's windows use (the lane or
+    account given by ``scope``, with the seq block when there are several),
+    and copies are removed inside it: copies are identical, so they share
+    that partitioning and no second shuffle is needed.
     """
     rows = txns.where(F.col("value").isNotNull()).select(*GATE_COLUMNS)
     if geometry is None:
         return dedupe_positions(rows)
-    by = ["lane"] if geometry.single else ["lane", "__blk"]
+    by = [scope] if geometry.single else [scope, "__blk"]
     return (rows.withColumn("__blk", geometry.column("seq"))
             .repartition(*by).dropDuplicates([*by, "seq"]))
 

@@ -33,14 +33,15 @@ def seq_geometry(spark: SparkSession, base_dir: str,
 
 
 def tagged_records(spark: SparkSession, base_dir: str, mode: str = "contains",
-                   gate_key: str = GATE_KEY, geometry: Geometry | None = None) -> DataFrame:
+                   gate_key: str = GATE_KEY, geometry: Geometry | None = None,
+                   scope: str = "lane") -> DataFrame:
     """Gate input with the flag in force at each record's ts and the open test.
 
     With the gate's block ``geometry`` the records come partitioned the way
     the gate's windows need them (see ``gate_records``).
     """
     prepare(spark)
-    records = gate_records(tables.txn_log(spark, base_dir), geometry)
+    records = gate_records(tables.txn_log(spark, base_dir), geometry, scope)
     updates = flag_ops.gate_updates(tables.flag_log(spark, base_dir), gate_key)
     return flag_ops.tag_open(records, updates, mode=mode)
 
@@ -56,8 +57,8 @@ def gate_result(spark: SparkSession, base_dir: str, policy: str = "level",
     folder (see ``hold_and_release``).
     """
     geometry = seq_geometry(spark, base_dir, rows_per_block)
-    lane_scoped = gate_ops.POLICIES[policy].scope == "lane"
-    records = tagged_records(spark, base_dir, geometry=geometry if lane_scoped else None)
+    records = tagged_records(spark, base_dir, geometry=geometry,
+                             scope=gate_ops.POLICIES[policy].scope)
     stage = output_dir(spark, f"gate_stage_{policy}", base_dir) if with_emit_pos else None
     out = gate_ops.hold_and_release(records, policy, geometry=geometry,
                                     with_emit_pos=with_emit_pos, stage_path=stage)

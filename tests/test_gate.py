@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from sluice.operators import flags as flag_ops
 from sluice.operators import gate as gate_ops
