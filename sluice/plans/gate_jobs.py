@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from sluice.operators import backlog as views
 from sluice.operators import gate as gate_ops
+from sluice.operators.blocks import DEFAULT_ROWS_PER_BLOCK
 from sluice.operators.records import dedupe_positions
 from sluice.plans.common import gate_result, output_dir, seq_geometry, tagged_records
 from sluice.sources import schemas, tables
@@ -23,7 +24,8 @@ from sluice.sources.sinks import read_written, write_table
 DECISIONS = T.StructType(schemas.RELEASED.fields + [T.StructField("is_open", T.BooleanType())])
 
 
-def run_gate(spark: SparkSession, base_dir: str, policy: str, job: str) -> DataFrame:
+def run_gate(spark: SparkSession, base_dir: str, policy: str, job: str,
+             rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Decide, write released rows and the pending backlog; return decisions.
 
     The decisions are written once (with each record's open test) and every
@@ -31,7 +33,8 @@ def run_gate(spark: SparkSession, base_dir: str, policy: str, job: str) -> DataF
     from the written copy.
     """
     out = output_dir(spark, job, base_dir)
-    write_table(gate_result(spark, base_dir, policy, keep_open=True), f"{out}/decisions")
+    write_table(gate_result(spark, base_dir, policy, keep_open=True,
+                            rows_per_block=rows_per_block), f"{out}/decisions")
     decided = read_written(spark, f"{out}/decisions", schema=DECISIONS)
     write_table(decided.where(F.col("status") != "pending").drop("is_open"), f"{out}/released", ["lane"])
     if policy == "per_key":
@@ -45,10 +48,12 @@ def run_gate(spark: SparkSession, base_dir: str, policy: str, job: str) -> DataF
     return decided.drop("is_open")
 
 
-def hold_release(spark: SparkSession, base_dir: str) -> DataFrame:
+def hold_release(spark: SparkSession, base_dir: str,
+                 rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Level gate (the packaged job): an open record drains its lane's backlog
-    and then passes; leftovers stay pending."""
-    return run_gate(spark, base_dir, "level", "hold_release")
+    and then passes; leftovers stay pending. ``rows_per_block`` bounds the
+    rows any one window task sorts."""
+    return run_gate(spark, base_dir, "level", "hold_release", rows_per_block)
 
 
 def hold_release_inline(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,3 +24,9 @@ def job(name):
 def test_job_matches_reference_sql(spark, sf_mid, name):
     ours = job(name)(spark, sf_mid)
     assert_same(ours, run_reference(REFERENCE[name], sf_mid))
+
+
+def test_blocked_level_gate_matches_reference_sql(spark, sf_mid):
+    """The block-split plan (with staged decisions) gives the same rows."""
+    ours = gate_jobs.hold_release(spark, sf_mid, rows_per_block=700)
+    assert_same(ours, run_reference(REFERENCE["hold_release"], sf_mid))
