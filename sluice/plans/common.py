@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice import GATE_KEY
+from sluice import GATE_KEY, __version__
 from sluice.operators import flags as flag_ops
 from sluice.operators import gate as gate_ops
 from sluice.operators.blocks import DEFAULT_ROWS_PER_BLOCK, Geometry, block_geometry
@@ -22,7 +22,7 @@ def output_dir(spark: SparkSession, job: str, base_dir: str) -> str:
     to the same place and replaces its earlier output.
     """
     tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/sluice/{job}/{tag}"
+    return f"{checkpoint_root(spark)}/sluice-{__version__}/{job}/{tag}"
 
 
 def seq_geometry(spark: SparkSession, base_dir: str,

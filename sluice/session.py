@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -66,7 +65,3 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
-
-def work_dir(spark: SparkSession, job: str) -> str:
-    """A new folder under the checkpoint root for one run of ``job``."""
-    return f"{checkpoint_root(spark)}/sluice/{job}/{uuid.uuid4().hex}"
