@@ -26,6 +26,13 @@ def test_job_matches_reference_sql(spark, sf_mid, name):
     assert_same(ours, run_reference(REFERENCE[name], sf_mid))
 
 
+@pytest.mark.parametrize("name", sorted(REFERENCE))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    """The same on a copy of the tables with nulls, repeated rows and keys."""
+    ours = job(name)(spark, odd_dir)
+    assert_same(ours, run_reference(REFERENCE[name], odd_dir))
+
+
 def test_blocked_level_gate_matches_reference_sql(spark, sf_mid):
     """The block-split plan (with staged decisions) gives the same rows."""
     ours = gate_jobs.hold_release(spark, sf_mid, rows_per_block=700)
