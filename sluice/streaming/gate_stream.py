@@ -17,8 +17,8 @@ Outputs are written per batch id and replaced when Spark replays a batch after
 a failure, so each record lands exactly once. A batch reads only the state
 version of the batch before it, so a replay sees exactly what the first
 attempt saw. Input must arrive in position order per lane, as a log delivers
-it; a redelivered copy (a position at or below the lane's highest processed
-position) is dropped.
+it; a position at or below the lane's highest processed position (a
+redelivered copy, or a record out of order) is set aside in ``late``.
 """
 
 from __future__ import annotations
@@ -120,11 +120,18 @@ class GateBatches:
         write_table(batch.where(F.col("kind") == "flag").select("seq", "flag", "ts"),
                     f"{self.root}/state/flags/batch={batch_id}")
         lanes = self._read_state(spark, "lanes", LANE_SCHEMA, batch_id - 1)
-        new = (batch.where((F.col("kind") == "txn") & F.col("value").isNotNull())
-               .select(*_TXN_COLS).dropDuplicates(["seq"])
-               .join(F.broadcast(lanes.select("lane", "max_seq")), "lane", "left")
-               .where(F.col("max_seq").isNull() | (F.col("seq") > F.col("max_seq")))
-               .drop("max_seq"))
+        # One row per lane: a broadcast bounded by the lane count.
+        arrived = (batch.where((F.col("kind") == "txn") & F.col("value").isNotNull())
+                   .select(*_TXN_COLS).dropDuplicates(["seq"])
+                   .join(F.broadcast(lanes.select("lane", "max_seq")), "lane", "left")
+                   .withColumn("__fresh", F.col("max_seq").isNull() | (F.col("seq") > F.col("max_seq")))
+                   .drop("max_seq"))
+        # Positions at or below the lane's high-water mark are redelivered
+        # copies, or records that came out of position order; they are set
+        # aside rather than gated twice or out of order.
+        write_table(arrived.where(~F.col("__fresh")).drop("__fresh"),
+                    f"{self.root}/late/batch={batch_id}")
+        new = arrived.where(F.col("__fresh")).drop("__fresh")
         tagged = flag_ops.attach_flag(new, self._flag_history(spark, batch_id))
         # The batch's new records, tagged with their flag, are written once;
         # everything below reads the written copy instead of re-scanning the
