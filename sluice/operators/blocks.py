@@ -48,14 +48,18 @@ def block_geometry(df: DataFrame, col: str = "seq",
                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Geometry:
     """Cut the range of ``col`` into blocks of about ``rows_per_block`` rows.
 
-    One aggregate over a single column (a pruned, cheap scan). Widths assume
-    positions are spread evenly over their range, as log positions are.
+    One aggregate over a single column (a pruned, cheap scan). The width is
+    taken from the central 99.8% of the values (approximate quantiles), so a
+    few extreme values (a record stamped years off) do not stretch every
+    block: they land in blocks of their own, far from the others. Block
+    numbers only need to be monotone in the value, not contiguous.
     """
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"),
+    row = df.agg(F.percentile_approx(col, [0.001, 0.999], 1000).alias("q"),
                  F.count(col).alias("n")).first()
     if row is None or row["n"] == 0:
         return Geometry(0, 1, 1)
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
+    n = int(row["n"])
+    lo, hi = int(row["q"][0]), int(row["q"][1])
     blocks = max(1, math.ceil(n / max(1, rows_per_block)))
     width = max(1, (hi - lo) // blocks + 1)
     return Geometry(lo, width, blocks)
