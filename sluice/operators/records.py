@@ -160,7 +160,7 @@ def late_records(records: DataFrame, geometry: Geometry | None = None,
     return (r.where(F.col("ts") < F.col("max_prior_ts"))
             .withColumn("lateness_ms", F.floor(
                 (F.unix_micros("max_prior_ts") - F.unix_micros("ts")) / F.lit(1000)).cast("long"))
-            .drop("__blk", "__prior_blocks"))
+            .select(*records.columns, "max_prior_ts", "lateness_ms"))
 
 
 def retry_groups(records: DataFrame) -> DataFrame:

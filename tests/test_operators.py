@@ -122,3 +122,28 @@ def test_number_by_key_splits_hot_key(spark):
         by_key.setdefault(r["key"], []).append(r["n"])
     assert all(v == list(range(1, len(v) + 1)) for v in by_key.values())
     assert out[0]["demo_value"].startswith('{"amount":"')
+
+
+def test_block_split_record_operators_match_single_block(spark, sf_mid):
+    from sluice.operators import backlog as views
+    from sluice.operators import gate as gate_ops
+    from sluice.operators.blocks import block_geometry
+
+    rows = rec_ops.dedupe_positions(tables.txn_log(spark, sf_mid).select("seq", "lane", "key", "ts")).cache()
+
+    def same(a, b):
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+    same(rec_ops.event_positions(rows, ts_rows_per_block=1 << 30),
+         rec_ops.event_positions(rows, ts_rows_per_block=900))
+    same(rec_ops.late_records(rows, rows_per_block=1 << 30),
+         rec_ops.late_records(rows, rows_per_block=900))
+    records = rec_ops.gate_records(tables.txn_log(spark, sf_mid))
+    tagged = flag_ops.tag_open(records, flag_ops.gate_updates(tables.flag_log(spark, sf_mid))).cache()
+    one, many = block_geometry(tagged, "seq", 1 << 30), block_geometry(tagged, "seq", 900)
+    d_one = gate_ops.assign_release(tagged, "level", one)
+    d_many = gate_ops.assign_release(tagged, "level", many)
+    cols = ["seq", "lane", "key", "release_seq", "depth"]
+    same(views.held_depth(d_one, one).select(*cols), views.held_depth(d_many, many).select(*cols))
+    rows.unpersist()
+    tagged.unpersist()
