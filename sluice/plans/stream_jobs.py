@@ -12,19 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice import GATE_KEY
 from sluice.operators import gate as gate_ops
-from sluice.operators.joins import tag_pairs, time_bucket
 from sluice.plans.common import output_dir
 from sluice.session import prepare
 from sluice.sources import schemas
 from sluice.sources.sinks import write_table
 from sluice.streaming import gate_stream
+from sluice.streaming.operators import dedupe_stream, interval_join_stream
 from sluice.streaming.sources import log_stream
 
-# Event-time delay of the interval join's watermarks: its tolerance, no grace.
+# Tolerance of the interval join; its watermarks lag by the same, with no grace.
 JOIN_TOLERANCE_SECONDS = 30
-JOIN_TOLERANCE = f"{JOIN_TOLERANCE_SECONDS} seconds"
 
 # How far apart in log time a redelivered copy may arrive.
 REDELIVERY_HORIZON = "1 hour"
@@ -162,9 +160,7 @@ def stream_dedupe_redelivery(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     prepare(spark)
     root = output_dir(spark, "stream_dedupe_redelivery", base_dir)
-    (log_stream(spark, base_dir, "txn_log")
-     .withWatermark("log_ts", REDELIVERY_HORIZON)
-     .dropDuplicates(["seq", "log_ts"])
+    (dedupe_stream(log_stream(spark, base_dir, "txn_log"), REDELIVERY_HORIZON)
      .writeStream.format("parquet").option("path", f"{root}/out")
      .option("checkpointLocation", f"{root}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
@@ -228,25 +224,9 @@ def stream_interval_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     prepare(spark)
     root = output_dir(spark, "stream_interval_join", base_dir)
-    txns = (log_stream(spark, base_dir, "txn_log").where(F.col("value").isNotNull())
-            .withWatermark("ts", JOIN_TOLERANCE)
-            .dropDuplicates(["seq", "ts"]))
-    flags = (log_stream(spark, base_dir, "flag_log")
-             .where((F.col("flag_key") == F.lit(GATE_KEY)) & F.col("flag").isNotNull())
-             .select(F.col("seq").alias("flag_seq"), "flag", F.col("ts").alias("flag_ts"))
-             .withWatermark("flag_ts", JOIN_TOLERANCE))
-    # A time bucket one tolerance wide is the join's equality key (and the key
-    # its state is partitioned by); each update is copied to its bucket and
-    # both neighbours, so every partner within the tolerance meets one copy.
-    fb = time_bucket("flag_ts", JOIN_TOLERANCE_SECONDS)
-    flags = flags.withColumn("__fb", F.explode(F.array(fb - 1, fb, fb + 1)))
-    txns = txns.withColumn("__tb", time_bucket("ts", JOIN_TOLERANCE_SECONDS))
-    cond = F.expr(f"__tb = __fb AND flag_ts BETWEEN ts - INTERVAL {JOIN_TOLERANCE} "
-                  f"AND ts + INTERVAL {JOIN_TOLERANCE}")
-    pairs = tag_pairs(txns.join(flags, cond, "inner")).select(
-        "seq", "lane", "key", "ts", "flag_seq", "flag", "flag_ts", "tagged")
+    pairs = interval_join_stream(log_stream(spark, base_dir, "txn_log"),
+                                 log_stream(spark, base_dir, "flag_log"), JOIN_TOLERANCE_SECONDS)
     (pairs.writeStream.format("parquet").option("path", f"{root}/out")
      .option("checkpointLocation", f"{root}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
     return spark.read.schema(pairs.schema).parquet(f"{root}/out")
-

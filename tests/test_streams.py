@@ -61,3 +61,54 @@ def test_stream_gate_equals_batch_across_restart(spark, sf_small, mode):
     held = gate_stream.latest_state(spark, root, "state/held").select("seq")
     pending = gate_result(spark, sf_small, mode).where(F.col("status") == "pending").select("seq")
     assert held.exceptAll(pending).count() == 0 and pending.exceptAll(held).count() == 0
+
+
+def test_stream_interval_join_and_dedupe_over_batches(spark, sf_small):
+    import pandas as pd
+
+    from sluice.operators.joins import band_join
+    from sluice.operators import flags as flag_ops
+    from sluice.operators.records import dedupe_positions, gate_records
+    from sluice.sources import schemas, tables
+    from sluice.streaming.operators import dedupe_stream, interval_join_stream
+    from sluice.streaming.sources import read_stream
+
+    work = tempfile.mkdtemp(prefix="sluice-join-")
+    txn_dir, flag_dir = os.path.join(work, "txn"), os.path.join(work, "flags")
+    os.makedirs(txn_dir)
+    os.makedirs(flag_dir)
+    _split_log(os.path.join(sf_small, "txn_log.parquet"), txn_dir, 4)
+    pq.write_table(pq.read_table(os.path.join(sf_small, "flag_log.parquet")),
+                   os.path.join(flag_dir, "flags.parquet"))
+    os.utime(os.path.join(flag_dir, "flags.parquet"), (1_600_000_000, 1_600_000_000))
+    txns = read_stream(spark, txn_dir, schemas.TXN_LOG, 1)
+    flags = read_stream(spark, flag_dir, schemas.FLAG_LOG, 1)
+
+    pairs = interval_join_stream(txns, flags, 30)
+    (pairs.writeStream.format("parquet").option("path", f"{work}/pairs")
+     .option("checkpointLocation", f"{work}/ck-pairs").trigger(availableNow=True)
+     .start().awaitTermination())
+    got = {(r["seq"], r["flag_seq"]) for r in spark.read.parquet(f"{work}/pairs").collect()}
+
+    records = gate_records(tables.txn_log(spark, sf_small))
+    updates = (flag_ops.gate_updates(tables.flag_log(spark, sf_small)).where(F.col("flag").isNotNull())
+               .select(F.col("seq").alias("flag_seq"), "flag", F.col("ts").alias("flag_ts")))
+    expected = {(r["seq"], r["flag_seq"]) for r in band_join(records, updates, "ts", "flag_ts", 30).collect()}
+    assert got <= expected
+    # Pairs whose two sides are on time (no earlier than 30 s before the
+    # newest time seen earlier on their own side) must all be there.
+    rec = records.select("seq", "ts").toPandas().sort_values("seq")
+    rec["late"] = rec["ts"] < rec["ts"].cummax().shift(1) - pd.Timedelta(seconds=30)
+    late = set(rec.loc[rec["late"], "seq"])
+    upd = updates.select("flag_seq", "flag_ts").toPandas().sort_values("flag_seq")
+    upd["late"] = upd["flag_ts"] < upd["flag_ts"].cummax().shift(1) - pd.Timedelta(seconds=30)
+    late_flags = set(upd.loc[upd["late"], "flag_seq"])
+    assert {p for p in expected if p[0] not in late and p[1] not in late_flags} <= got
+
+    deduped = dedupe_stream(txns, "1 hour")
+    (deduped.writeStream.format("parquet").option("path", f"{work}/dedup")
+     .option("checkpointLocation", f"{work}/ck-dedup").trigger(availableNow=True)
+     .start().awaitTermination())
+    out = spark.read.schema(schemas.TXN_LOG).parquet(f"{work}/dedup")
+    batch = dedupe_positions(tables.txn_log(spark, sf_small))
+    assert out.count() == batch.count() and out.exceptAll(batch).count() == 0
