@@ -75,7 +75,7 @@ def stream_pending_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     without running the stream.
     """
     root = _gate(spark, base_dir, "stream_hold_release", "level")
-    held = gate_stream.latest_state(spark, root, "state/held")
+    held = gate_stream.current_held(spark, root, "lane")
     if held is None:
         return spark.createDataFrame([], gate_stream.HELD_SCHEMA).drop("is_open")
     return held.select("seq", "lane", "key", "value", "ts")

@@ -7,7 +7,11 @@ between batches lives in small versioned state tables under the query's
 folder, one version per batch id:
 
 * ``state/flags``      the control updates seen so far (the as-of history);
-* ``state/held``       records still held, with their open test;
+* ``state/held``       records held by each batch, append-only, with their open
+                       test;
+* ``state/marks``      per lane (per account for the per-account gate): up to
+                       which position its backlog is released, and since which
+                       batch it may hold records;
 * ``state/lanes``      per lane: records emitted so far, the last open/closed
                        state and the highest position processed;
 * ``input``            each batch's new records with their flag, written once
@@ -31,7 +35,7 @@ from sluice import GATE_KEY
 from sluice.functions.expressions import gate_open, stamp
 from sluice.operators import flags as flag_ops
 from sluice.operators import gate as gate_ops
-from sluice.operators.blocks import block_geometry, previous_value
+from sluice.operators.blocks import block_geometry, null_safe_join, previous_value
 from sluice.sources import schemas
 from sluice.sources.sinks import write_table
 from sluice.streaming.sources import log_stream, read_stream
@@ -52,6 +56,22 @@ LANE_SCHEMA = T.StructType([
     T.StructField("max_seq", T.LongType()),
 ])
 
+DEPTH_SCHEMA = T.StructType([
+    T.StructField("lane", T.IntegerType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("depth", T.LongType()),
+])
+
+
+def _mark_schema(scope: str) -> T.StructType:
+    """Release mark per scope: records at or below ``through`` are released;
+    ``since`` is the batch of the last release, before which the scope holds
+    nothing."""
+    key_type = T.IntegerType() if scope == "lane" else T.StringType()
+    return T.StructType([T.StructField(scope, key_type), T.StructField("through", T.LongType()),
+                         T.StructField("since", T.LongType())])
+
+
 FLAG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("flag", T.StringType()),
@@ -160,41 +180,100 @@ class GateBatches:
         self._advance_lanes(tagged.withColumn("is_open", gate_open("flag")), lanes, None, batch_id)
 
     def _gate(self, tagged: DataFrame, lanes: DataFrame, batch_id: int) -> None:
+        """Gate one batch.
+
+        Held records are kept append-only, per batch that held them, and a
+        per-scope mark (lane, or account for the per-account policy) says up
+        to which position the scope's backlog has been released and since
+        which batch it may still hold records. Only scopes with a trigger in
+        this batch read their backlog (every held record precedes the batch,
+        so the first trigger releases all of it); the others are not touched.
+        """
         spark = tagged.sparkSession
         policy = gate_ops.POLICIES[self.mode]
+        scope = policy.scope
         new = tagged.withColumn("is_open", gate_open("flag")).drop("flag")
-        held = self._read_state(spark, "held", HELD_SCHEMA, batch_id - 1)
-        geometry = block_geometry(new.select("seq").unionByName(held.select("seq")), "seq")
+        geometry = block_geometry(new.select("seq"), "seq")
         if policy.edge:
             # Edges need the lane's state before the batch, not a reset.
-            marked = previous_value(new.withColumn("__blk", geometry.column("seq")),
-                                    ["lane"], "seq", "is_open", "__blk", "__prev", geometry.single)
-            marked = (marked.join(F.broadcast(lanes.select("lane", "last_open")), "lane", "left")
-                      .withColumn("is_edge", F.col("is_open") & ~F.coalesce(
-                          F.col("__prev"), F.col("last_open"), F.lit(False)))
-                      .drop("__blk", "__prev", "last_open"))
-            records = marked.unionByName(held.withColumn("is_edge", F.lit(False)))
-        else:
-            records = new.unionByName(held)
+            new = previous_value(new.withColumn("__blk", geometry.column("seq")),
+                                 ["lane"], "seq", "is_open", "__blk", "__prev", geometry.single)
+            new = (new.join(F.broadcast(lanes.select("lane", "last_open")), "lane", "left")
+                   .withColumn("is_edge", F.col("is_open") & ~F.coalesce(
+                       F.col("__prev"), F.col("last_open"), F.lit(False)))
+                   .drop("__blk", "__prev", "last_open"))
+        mark = "is_edge" if policy.edge else "is_open"
+        # Scopes with a trigger in this batch, and how far their release reaches:
+        # a trigger releases what lies at or before it (strictly before it for
+        # the deferred policy).
+        reach = F.max("seq") - (1 if policy.strict else 0)
+        triggered = new.where(F.col(mark)).groupBy(scope).agg(reach.alias("__through"))
+        marks = self._read_state(spark, "marks", _mark_schema(scope), batch_id - 1)
+        backlog = self._backlog(spark, triggered, marks, scope, batch_id)
+        if policy.edge:
+            backlog = backlog.withColumn("is_edge", F.lit(False))
+        records = (new.withColumn("from_backlog", F.lit(False))
+                   .unionByName(backlog.withColumn("from_backlog", F.lit(True))))
+        geometry = block_geometry(records.select("seq"), "seq")
         decided = gate_ops.assign_emit_pos(
             gate_ops.assign_release(records, self.mode, geometry), self.mode, geometry)
         decided = (decided.join(F.broadcast(lanes.select("lane", "emitted")), "lane", "left")
                    .withColumn("emit_pos", (F.col("emit_pos") + F.coalesce(F.col("emitted"), F.lit(0)))
                                .cast("int"))
                    .drop("emitted"))
-        write_table(decided.select(*gate_ops.OUTPUT_COLUMNS, "is_open"),
+        write_table(decided.select(*gate_ops.OUTPUT_COLUMNS, "is_open", "from_backlog"),
                     f"{self.root}/decided/batch={batch_id}")
         done = spark.read.parquet(f"{self.root}/decided/batch={batch_id}")
-        write_table(done.where(F.col("status") != "pending").select(*gate_ops.OUTPUT_COLUMNS),
-                    f"{self.root}/out/batch={batch_id}")
+        released_rows = done.where(F.col("status") != "pending")
+        write_table(released_rows.select(*gate_ops.OUTPUT_COLUMNS), f"{self.root}/out/batch={batch_id}")
+        # Every backlog record read here is released, so what stays held is new.
         still = done.where(F.col("status") == "pending").select(*HELD_SCHEMA.fieldNames())
         write_table(still, self._path("held", batch_id))
-        write_table(still.groupBy("lane", "key").agg(F.count(F.lit(1)).alias("depth")),
-                    f"{self.root}/views/depth/batch={batch_id}")
-        released = done.where(F.col("status") != "pending").groupBy("lane").agg(
-            F.count(F.lit(1)).alias("__released"))
+        self._advance_marks(triggered, marks, scope, batch_id)
+        self._advance_depth(spark, still, released_rows, batch_id)
+        released = released_rows.groupBy("lane").agg(F.count(F.lit(1)).alias("__released"))
         self._advance_lanes(new, lanes, released, batch_id)
 
+    def _backlog(self, spark: SparkSession, triggered: DataFrame, marks: DataFrame, scope: str,
+                 batch_id: int) -> DataFrame:
+        """Held records of the triggered scopes that are not yet released."""
+        base = f"{self.root}/state/held"
+        if batch_id == 0 or not _exists(spark, base):
+            return spark.createDataFrame([], HELD_SCHEMA)
+        wanted = null_safe_join(triggered.select(scope), marks, [scope], "left")
+        since = wanted.agg(F.min(F.coalesce(F.col("since"), F.lit(0)))).first()[0]
+        if since is None:
+            return spark.createDataFrame([], HELD_SCHEMA)
+        with_batch = T.StructType(HELD_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+        held = (spark.read.schema(with_batch).parquet(base)
+                .where((F.col("batch") >= F.lit(since)) & (F.col("batch") < F.lit(batch_id))))
+        held = null_safe_join(held, wanted.select(scope, "through"), [scope])
+        return (held.where(F.col("through").isNull() | (F.col("seq") > F.col("through")))
+                .select(*HELD_SCHEMA.fieldNames()))
+
+    def _advance_marks(self, triggered: DataFrame, marks: DataFrame, scope: str,
+                       batch_id: int) -> None:
+        """Release marks after the batch: one row per scope ever triggered."""
+        fresh = triggered.select(scope, F.col("__through").alias("through"),
+                                 F.lit(batch_id).cast("long").alias("since"))
+        kept = null_safe_join(marks, triggered.select(scope), [scope], "left_anti")
+        write_table(kept.unionByName(fresh), self._path("marks", batch_id))
+
+    def _advance_depth(self, spark: SparkSession, still: DataFrame, released: DataFrame,
+                       batch_id: int) -> None:
+        """Held count per (lane, key): the previous view, plus records newly
+        held, minus backlog records released in this batch."""
+        prev_path = f"{self.root}/views/depth/batch={batch_id - 1}"
+        prev = (spark.read.schema(DEPTH_SCHEMA).parquet(prev_path)
+                if batch_id > 0 and _exists(spark, prev_path)
+                else spark.createDataFrame([], DEPTH_SCHEMA))
+        added = still.groupBy("lane", "key").agg(F.count(F.lit(1)).alias("depth"))
+        gone = (released.where(F.col("from_backlog")).groupBy("lane", "key")
+                .agg((-F.count(F.lit(1))).alias("depth")))
+        depth = (prev.unionByName(added).unionByName(gone).groupBy("lane", "key")
+                 .agg(F.sum("depth").cast("long").alias("depth")).where(F.col("depth") > 0))
+        write_table(depth, f"{self.root}/views/depth/batch={batch_id}")
+
     def _advance_lanes(self, new: DataFrame, lanes: DataFrame, released: DataFrame | None,
                        batch_id: int) -> None:
         """Lane state after the batch: emitted count, last open state, max seq."""
@@ -245,6 +324,33 @@ def read_output(spark: SparkSession, root: str, name: str = "out") -> DataFrame:
     return spark.read.parquet(path).drop("batch")
 
 
+def last_batch(spark: SparkSession, root: str) -> int | None:
+    """The last batch id whose state was completed (lane state written last)."""
+    base = f"{root}/state/lanes"
+    if not _exists(spark, base):
+        return None
+    return spark.read.parquet(base).select("batch").agg(F.max("batch")).first()[0]
+
+
+def current_held(spark: SparkSession, root: str, scope: str = "lane") -> DataFrame | None:
+    """Records the stopped stream still holds, read from its state without
+    running it: every record held by a completed batch and not released by
+    a later trigger of its lane (or account)."""
+    last = last_batch(spark, root)
+    if last is None:
+        return None
+    with_batch = T.StructType(HELD_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+    held = (spark.read.schema(with_batch).parquet(f"{root}/state/held")
+            .where(F.col("batch") <= F.lit(last)))
+    marks_path = f"{root}/state/marks/batch={last}"
+    if not _exists(spark, marks_path):
+        return held.drop("batch")
+    marks = spark.read.schema(_mark_schema(scope)).parquet(marks_path).select(scope, "through")
+    joined = null_safe_join(held, marks, [scope], "left")
+    return (joined.where(F.col("through").isNull() | (F.col("seq") > F.col("through")))
+            .select(*HELD_SCHEMA.fieldNames()))
+
+
 def latest_state(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The newest version of a state table or view, read without running the stream."""
     base = f"{root}/{name}"

@@ -58,9 +58,14 @@ def test_stream_gate_equals_batch_across_restart(spark, sf_small, mode):
     batch = gate_result(spark, sf_small, mode).where(F.col("status") != "pending")
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
-    held = gate_stream.latest_state(spark, root, "state/held").select("seq")
+    scope = gate_ops.POLICIES[mode].scope
+    held = gate_stream.current_held(spark, root, scope).select("seq")
     pending = gate_result(spark, sf_small, mode).where(F.col("status") == "pending").select("seq")
     assert held.exceptAll(pending).count() == 0 and pending.exceptAll(held).count() == 0
+    depth = gate_stream.latest_state(spark, root, "views/depth").select("lane", "key", "depth")
+    want = (gate_result(spark, sf_small, mode).where(F.col("status") == "pending")
+            .groupBy("lane", "key").agg(F.count(F.lit(1)).alias("depth")))
+    assert sorted(map(tuple, depth.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
 def test_stream_interval_join_and_dedupe_over_batches(spark, sf_small):
