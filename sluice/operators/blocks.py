@@ -54,13 +54,15 @@ def block_geometry(df: DataFrame, col: str = "seq",
     block: they land in blocks of their own, far from the others. Block
     numbers only need to be monotone in the value, not contiguous.
     """
-    row = df.agg(F.percentile_approx(col, [0.001, 0.999], 1000).alias("q"),
-                 F.count(col).alias("n")).first()
+    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).first()
     if row is None or row["n"] == 0:
         return Geometry(0, 1, 1)
-    n = int(row["n"])
-    lo, hi = int(row["q"][0]), int(row["q"][1])
+    n, lo, hi = int(row["n"]), int(row["lo"]), int(row["hi"])
     blocks = max(1, math.ceil(n / max(1, rows_per_block)))
+    if blocks > 1:
+        # Only inputs that need several blocks pay for the quantile pass.
+        q = df.agg(F.percentile_approx(col, [0.001, 0.999], 1000).alias("q")).first()["q"]
+        lo, hi = int(q[0]), int(q[1])
     width = max(1, (hi - lo) // blocks + 1)
     return Geometry(lo, width, blocks)
 
