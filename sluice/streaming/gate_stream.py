@@ -146,18 +146,18 @@ class GateBatches:
                    .join(F.broadcast(lanes.select("lane", "max_seq")), "lane", "left")
                    .withColumn("__fresh", F.col("max_seq").isNull() | (F.col("seq") > F.col("max_seq")))
                    .drop("max_seq"))
-        # Positions at or below the lane's high-water mark are redelivered
-        # copies, or records that came out of position order; they are set
-        # aside rather than gated twice or out of order.
-        write_table(arrived.where(~F.col("__fresh")).drop("__fresh"),
-                    f"{self.root}/late/batch={batch_id}")
-        new = arrived.where(F.col("__fresh")).drop("__fresh")
-        tagged = flag_ops.attach_flag(new, self._flag_history(spark, batch_id))
-        # The batch's new records, tagged with their flag, are written once;
+        # The batch's records, tagged with their flag, are written once;
         # everything below reads the written copy instead of re-scanning the
         # source, and a lost executor does not send the batch back to it.
+        tagged = flag_ops.attach_flag(arrived, self._flag_history(spark, batch_id))
         write_table(tagged, f"{self.root}/input/batch={batch_id}")
         tagged = spark.read.schema(tagged.schema).parquet(f"{self.root}/input/batch={batch_id}")
+        # Positions at or below the lane's high-water mark are redelivered
+        # copies, or records that came out of position order; they are set
+        # aside rather than gated twice or out of order.
+        write_table(tagged.where(~F.col("__fresh")).drop("__fresh", "flag"),
+                    f"{self.root}/late/batch={batch_id}")
+        tagged = tagged.where(F.col("__fresh")).drop("__fresh")
         if self.mode in ("drop", "route"):
             self._stateless(tagged, lanes, batch_id)
         else:
