@@ -6,8 +6,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC times, adaptive execution with skew
-# splitting, and no web UI.
+# Settings the jobs are tuned for: UTC times, adaptive execution with skew
+# splitting, concurrent partitioned writers, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Outputs are partitioned by a few values (lanes, routes, branches): keep
+    # a writer open per value instead of sorting each task's rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
