@@ -5,10 +5,61 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import byte_bpe, html_text, imatch, metric_search, packing, secret_scan, simhash
-from sluice.llm.common import table, text_of
+from sluice.llm import (byte_bpe, host_reputation, html_text, imatch, metric_search, packing,
+                        quality_rules, secret_scan, simhash)
+from sluice.llm.common import staged, table, text_of
 from sluice.llm.neighbours import deal_in_order, following
 
+# Texts from this score on count as good.
+GOOD_SCORE = 0.3
+
+# Sites to allow or block whatever their pages are like.
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+             ("block", "net/es/"), ("block", "net/fr/")]
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept from training, to test the classifier on it."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality_rules.RuleModel:
+    """The classifier learnt from the labels outside the held-out fifth."""
+    return quality_rules.fit(docs, labels.where(~held_out(F.col("doc_id"))), "quality")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, with the fifth that the classifier has not seen."""
+    docs = table(spark, folder, "documents")
+    model = quality_model(docs, table(spark, folder, "labels"))
+    return quality_rules.with_score(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def passage_key(text: Column) -> Column:
+    """Hash of a text's longest line with its white space evened out, to find the
+    same text on a page and among the documents; null without any words."""
+    lines = F.transform(F.split(text, "\n"), lambda t: F.trim(F.regexp_replace(t, r"\s+", " ")))
+    longest = F.array_max(F.transform(lines, lambda t: F.struct(F.length(t).alias("n"), t.alias("line"))))
+    return F.when(longest["n"] > 0, F.xxhash64(longest["line"]))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page's url. A page is a labelled outcome where a labelled
+    document has its text, and a bad one where most such documents are of low
+    quality or toxic."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    labels = table(spark, folder, "labels").select(
+        "doc_id", F.greatest(1 - F.col("quality"), F.col("toxic")).alias("bad")).dropna()
+    known = (table(spark, folder, "documents").select("doc_id", passage_key(F.col("text")).alias("passage"))
+             .join(labels, "doc_id").groupBy("passage").agg((F.avg("bad") > 0.5).alias("bad")))
+    texts = html_text.extract_text(pages).select(
+        host_reputation.host_of(F.col("url")).alias("host"), passage_key(F.col("text")).alias("passage"))
+    outcomes = staged(texts.join(known, "passage").select("host", "bad"), "outcomes")
+    return host_reputation.judge_urls(pages.select("page_id", "url"), outcomes, URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict")
+
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with the byte-level vocabulary and decode it again;
