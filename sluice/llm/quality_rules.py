@@ -96,7 +96,8 @@ def _holds(rule: tuple[tuple[str, bool, float], ...]) -> Column:
 
 
 def tree_paths(description: str) -> list[tuple[tuple[str, bool, float], ...]]:
-    """The distinct paths in a forest's printed trees, each from a root to a node."""
+    """The distinct paths in a forest's printed trees, each from a root to a node;
+    paths with the same conditions in another order are one."""
     paths, path = {}, []
     depth = 0
     for line in description.splitlines():
@@ -105,7 +106,7 @@ def tree_paths(description: str) -> list[tuple[tuple[str, bool, float], ...]]:
         elif found := re.search(r"(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)", line):
             level = len(line) - len(line.lstrip()) - depth
             path = [*path[:level], (STATISTICS[int(found[1])], found[2] == "<=", float(found[3]))]
-            paths[tuple(path)] = None
+            paths[tuple(sorted(set(path)))] = None
     return list(paths)
 
 
@@ -135,7 +136,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
         return RuleModel(float(np.log(share / (1 - share))), ())
     facts = known.select("label", F.struct(*STATISTICS).alias(HELD)).select(
         "label", *[_holds(p).cast("double").alias(f"r{i}") for i, p in enumerate(paths)])
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=LASSO, maxIter=60).fit(
+    lasso = LogisticRegression(elasticNetParam=1.0, regParam=LASSO, maxIter=30).fit(
         VectorAssembler(inputCols=[f"r{i}" for i in range(len(paths))], outputCol="features").transform(facts))
     weights = lasso.coefficients.toArray()
     return RuleModel(float(lasso.intercept), tuple(
