@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.common import staged
+
 # A host is blocked when its share of bad pages is above this with a certainty
 # of about 95 per cent (one-sided).
 MAX_BAD_SHARE = 0.5
@@ -59,26 +61,20 @@ def first_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Colu
     return found
 
 
-def _shrunk(level: DataFrame, prior: Column) -> DataFrame:
-    """``level``, which has ``pages`` and ``bad`` for each key, with ``alpha`` and ``beta`` of the
-    posterior and its ``mean``.
+def _strength(level: DataFrame, prior: Column) -> float:
+    """How many pages a prior is worth for the keys of ``level (pages, bad)``.
 
-    The prior's strength comes from the moments of the shares: the more they
-    scatter beyond what chance gives, the weaker the prior.
+    It follows from the moments of their shares: the more these scatter around
+    the prior beyond what chance gives, the less it is worth, but one page at least.
     """
-    p = F.greatest(F.lit(1e-3), F.least(F.lit(1 - 1e-3), prior))
-    scatter = (F.col("bad") / F.col("pages") - p) ** 2 / (p * (1 - p))
-    row = level.where("pages > 1").agg(F.sum(scatter * F.col("pages")), F.count(F.lit(1)),
-                                       F.sum("pages")).first()
-    strength = 10.0
-    if row[1]:
-        # Expected: 1 for each key by chance, and more by the shares' correlation.
-        correlation = (row[0] - row[1]) / max(1e-9, row[2] - row[1])
-        correlation = min(max(correlation, 1e-3), 0.9)
-        strength = 1 / correlation - 1
-    return (level.withColumn("alpha", p * strength + F.col("bad"))
-            .withColumn("beta", (1 - p) * strength + F.col("pages") - F.col("bad"))
-            .withColumn("mean", F.col("alpha") / (F.col("alpha") + F.col("beta"))))
+    scatter = (F.col("bad") / F.col("pages") - prior) ** 2 / (prior * (1 - prior))
+    total, keys, pages = level.where("pages > 1").agg(
+        F.sum(scatter * F.col("pages")), F.count(F.lit(1)), F.sum("pages")).first()
+    if not keys:
+        return 10.0
+    # Chance adds about 1 for each key, correlation within keys the rest.
+    correlation = (total - keys) / max(1, pages - keys)
+    return 1 / min(max(correlation, 1e-3), 0.5) - 1
 
 
 def reputations(outcomes: DataFrame) -> DataFrame:
@@ -86,25 +82,36 @@ def reputations(outcomes: DataFrame) -> DataFrame:
 
     ``bad`` is true or false for each labelled page; null hosts and outcomes are
     left out. ``lower`` is the lower bound of the posterior share of bad pages.
+    No page counts twice: a host's prior comes from the other hosts of its domain,
+    and a domain's from the other domains of its suffix.
     """
     hosts = (outcomes.dropna().groupBy("host")
              .agg(F.count(F.lit(1)).alias("pages"), F.sum(F.col("bad").cast("long")).alias("bad"))
              .withColumn("domain", domain_of(F.col("host"))).withColumn("suffix", suffix_of(F.col("host"))))
 
-    def totals(*keys: str) -> DataFrame:
-        return hosts.groupBy(*keys).agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
-
-    overall = totals().first()
-    share = (overall["bad"] or 0) / max(1, overall["pages"] or 0)
-    suffixes = _shrunk(totals("suffix"), F.lit(share)).select(
-        "suffix", F.col("mean").alias("suffix_mean"))
-    domains = _shrunk(totals("domain", "suffix").join(suffixes, "suffix"), F.col("suffix_mean")).select(
-        "domain", F.col("mean").alias("domain_mean"))
-    own = _shrunk(hosts.join(domains, "domain"), F.col("domain_mean"))
-    weight = F.col("alpha") + F.col("beta")
-    spread = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (weight + 1))
+    def totals(key: str) -> DataFrame:
+        return hosts.groupBy(key).agg(F.sum("pages").alias(f"{key}_pages"), F.sum("bad").alias(f"{key}_bad"))
+
+    def mean(prior: Column, strength: float, bad: Column, pages: Column) -> Column:
+        return F.greatest(F.lit(1e-3), F.least(F.lit(0.999), (prior * strength + bad) / (strength + pages)))
+
+    c = F.col
+    known = staged(hosts.join(totals("domain"), "domain").join(totals("suffix"), "suffix"), "hosts")
+    bad, pages = known.agg(F.sum("bad"), F.sum("pages")).first()
+    overall = F.lit(min(max((bad or 0) / max(1, pages or 0), 1e-3), 0.999))
+    suffixes = totals("suffix").select(c("suffix_pages").alias("pages"), c("suffix_bad").alias("bad"))
+    by_suffix = mean(overall, _strength(suffixes, overall), c("suffix_bad") - c("domain_bad"),
+                     c("suffix_pages") - c("domain_pages"))
+    domains = known.withColumn("prior", by_suffix).groupBy("domain").agg(
+        F.first("domain_pages").alias("pages"), F.first("domain_bad").alias("bad"), F.first("prior").alias("prior"))
+    by_domain = mean(by_suffix, _strength(domains, c("prior")), c("domain_bad") - c("bad"),
+                     c("domain_pages") - c("pages"))
+    own = known.withColumn("prior", by_domain)
+    strength = _strength(own, c("prior"))
+    own = own.withColumn("mean", mean(c("prior"), strength, c("bad"), c("pages")))
+    spread = F.sqrt(c("mean") * (1 - c("mean")) / (c("pages") + strength + 1))
     return own.select("host", "pages", "bad", "mean", F.greatest(
-        F.lit(0.0), F.col("mean") - BOUND_DEVIATIONS * spread).alias("lower"))
+        F.lit(0.0), c("mean") - BOUND_DEVIATIONS * spread).alias("lower"))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str]],

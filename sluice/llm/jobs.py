@@ -122,8 +122,9 @@ def lexicon_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     edited = F.expr("left(text, length(text) - length(text) div 2) || left(next, length(text) div 2)")
     texts = deal_in_order(docs, "doc_id").withColumn("next", following("doc_id", "text")).select(
         "range", "guest", "doc_id", F.length("text").cast("long").alias("n_chars"), "text",
-        F.coalesce(edited, "text").alias("edited")).withColumn("edited_sha256", F.sha2("edited", 256))
-    prints = imatch.fingerprints(texts, ["range", "guest", "doc_id", "n_chars", "edited_sha256"],
+        F.coalesce(edited, "text").alias("edited"), F.monotonically_increasing_id().alias("row")).withColumn(
+        "edited_sha256", F.sha2("edited", 256))
+    prints = imatch.fingerprints(texts, ["range", "guest", "row", "doc_id", "n_chars", "edited_sha256"],
                                  ["text", "edited"], bits)
     return prints.withColumn("next", following("doc_id", "text")).where("not guest").select(
         "doc_id", "n_chars", "edited_sha256", imatch.as_text(F.col("text")).alias("fingerprint"),

@@ -40,6 +40,9 @@ ORDINARY = re.compile(r"[A-Za-z0-9+/_=-]{4,}")
 # Mean log-likelihood ratio per character from which a string counts as random.
 THRESHOLD = 1.0
 
+# Transitions from a character that its frequencies alone are worth.
+PRIOR_SEEN = 20
+
 # About this many documents supply the ordinary strings of the models.
 TRAINING_DOCS = 4000
 REPLACEMENT = "[secret]"
@@ -93,7 +96,8 @@ def likelihood_ratio(labelled: DataFrame, string_col: str = "string",
     probability as random and as ordinary text.
 
     Each task counts its own strings, so only tables of counts are gathered.
-    Unseen transitions count once in either model; null strings are skipped.
+    Rare transitions lean on how frequent the second character is at all; null
+    strings are skipped.
     """
     n = len(ALPHABET)
 
@@ -111,9 +115,11 @@ def likelihood_ratio(labelled: DataFrame, string_col: str = "string",
     rows = (labelled.select(F.col(string_col).alias("string"), F.col(label_col).alias("label"))
             .mapInPandas(count, "label int, pair int, seen long")
             .groupBy("label", "pair").agg(F.sum("seen").alias("seen")).toPandas())
-    counts = np.ones((2, n * n))
-    counts[rows["label"], rows["pair"]] += rows["seen"]
+    counts = np.zeros((2, n * n))
+    counts[rows["label"], rows["pair"]] = rows["seen"]
     counts = counts.reshape(2, n, n)
+    single = 1 + counts.sum(axis=1, keepdims=True)
+    counts += PRIOR_SEEN * single / single.sum(axis=2, keepdims=True)
     model = np.log(counts / counts.sum(axis=2, keepdims=True))
     return model[1] - model[0]
 

@@ -116,11 +116,12 @@ def near_links(prints: DataFrame, radius: int = RADIUS,
 
     def compare(rows: pa.Table) -> pa.Table:
         home = rows["home"].to_numpy()
-        values = rows["fingerprint"].to_numpy()
+        # Unsigned, since the bits of a negative number would be counted without its sign.
+        values = rows["fingerprint"].to_numpy().view(np.uint64)
         a, b = values[:0], values[:0]
         if home.any():
             a, b = _tile_links(values[home], values[~home], radius)
-        return pa.table({"a": a, "b": b})
+        return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     return own.unionByName(visits).groupBy("tile", "part").applyInArrow(compare, "a long, b long")
 
