@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,12 +55,13 @@ def gate_result(spark: SparkSession, base_dir: str, policy: str = "level",
     test as ``is_open`` when ``keep_open``).
 
     With the emit order, the release decisions are staged in the shared
-    folder (see ``hold_and_release``).
+    folder (see ``hold_and_release``), in a folder of this run's own: a result
+    may be read after other runs have staged theirs.
     """
     geometry = seq_geometry(spark, base_dir, rows_per_block)
     records = tagged_records(spark, base_dir, geometry=geometry,
                              scope=gate_ops.POLICIES[policy].scope)
-    stage = output_dir(spark, f"gate_stage_{policy}", base_dir) if with_emit_pos else None
+    stage = f"{output_dir(spark, f'gate_stage_{policy}', base_dir)}/{uuid.uuid4().hex}" if with_emit_pos else None
     out = gate_ops.hold_and_release(records, policy, geometry=geometry,
                                     with_emit_pos=with_emit_pos, stage_path=stage)
     return out.select(*gate_ops.OUTPUT_COLUMNS, *(["is_open"] if keep_open else []))

@@ -26,21 +26,17 @@ DECISIONS = T.StructType(schemas.RELEASED.fields + [T.StructField("is_open", T.B
 
 def run_gate(spark: SparkSession, base_dir: str, policy: str, job: str,
              rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Decide, write released rows and the pending backlog; return decisions.
+    """Decide every record, write the decisions and return them.
 
-    The decisions are written once (with each record's open test) and every
-    output, including the last open/closed state of each lane, is derived
-    from the written copy.
+    Each record is written once, to ``decisions``, partitioned by status: the
+    released output is its partitions ``direct`` and ``replayed``, the pending
+    backlog its partition ``pending``, one row per record. The last open/closed
+    state of each lane is derived from the written copy.
     """
     out = output_dir(spark, job, base_dir)
     write_table(gate_result(spark, base_dir, policy, keep_open=True,
-                            rows_per_block=rows_per_block), f"{out}/decisions")
+                            rows_per_block=rows_per_block), f"{out}/decisions", ["status"])
     decided = read_written(spark, f"{out}/decisions", schema=DECISIONS)
-    write_table(decided.where(F.col("status") != "pending").drop("is_open"), f"{out}/released", ["lane"])
-    if policy == "per_key":
-        write_table(views.backlog_arrays(decided), f"{out}/pending_by_key")
-    else:
-        write_table(views.backlog_arrays(decided), f"{out}/pending_backlog", ["lane"])
     if gate_ops.POLICIES[policy].edge:
         last = decided.groupBy("lane").agg(F.max_by("is_open", "seq").alias("last_open"),
                                            F.max("seq").alias("last_seq"))

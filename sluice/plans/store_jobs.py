@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.operators import store as store_ops
@@ -52,8 +52,8 @@ def restart_resume(spark: SparkSession, base_dir: str, group: str = GATE_GROUP)
     committed.
     """
     prepare(spark)
-    commits = (store_ops.latest_commits(tables.commit_log(spark, base_dir))
-               .where(F.col("group_id") == group).select("lane", "position"))
+    log = tables.commit_log(spark, base_dir)
+    commits = store_ops.latest_commits(log).where(F.col("group_id") == group).select("lane", "position")
     restored = store_ops.decode_lists(
         store_ops.store_snapshot(tables.store_changelog(spark, base_dir)))
     decided = gate_result(spark, base_dir, "level", with_emit_pos=False)
@@ -73,12 +73,18 @@ def restart_resume(spark: SparkSession, base_dir: str, group: str = GATE_GROUP)
                           "lane", "key", "value", "release_seq", "status")
     result = restored_rows.unionByName(new_rows)
     out = output_dir(spark, "restart_resume", base_dir)
-    write_table(result, out + "/decisions", ["lane"])
+    # One table of decisions: the released rows are its partitions "direct" and
+    # "replayed", the new pending backlog its partition "pending".
+    write_table(result, out + "/decisions", ["status"])
     written = read_written(spark, out + "/decisions", like=result)
-    write_table(written.where(F.col("status") != "pending"), out + "/released", ["lane"])
-    write_table(written.where(F.col("status") == "pending"), out + "/pending", ["lane"])
-    resumed = (new.groupBy("lane").agg((F.max("seq") + 1).alias("position"))
-               .select(F.lit(group).alias("group_id"), "lane", "position",
+    # Every lane keeps a position, also one without new records, and the commits
+    # continue the log's own numbering.
+    reached = written.where("origin = 'new'").groupBy("lane").agg((F.max("seq") + 1).alias("reached"))
+    last = log.agg(F.coalesce(F.max("commit_seq"), F.lit(0))).first()[0]
+    resumed = (commits.join(reached, "lane", "full")
+               .select((F.lit(last) + F.row_number().over(Window.orderBy("lane"))).alias("commit_seq"),
+                       F.lit(group).alias("group_id"), "lane",
+                       F.greatest("position", "reached").alias("position"),
                        F.current_timestamp().alias("commit_ts")))
     write_table(resumed, out + "/commits")
     return written

@@ -168,22 +168,14 @@ def stream_dedupe_redelivery(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 class CounterBatches:
-    """Per batch: counters of the rows read, appended per batch id; a
-    position counts as new when it is above its lane's highest position seen
-    before (input arrives in position order per lane)."""
+    """Per batch: counters of the rows read, appended per batch id; a position
+    counts as new in the first batch that has it."""
 
     def __init__(self, root: str):
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev_path = f"{self.root}/state/lanes/batch={batch_id - 1}"
-        lanes = (spark.read.schema("lane INT, max_seq BIGINT").parquet(prev_path)
-                 if batch_id > 0 and gate_stream._exists(spark, prev_path)
-                 else spark.createDataFrame([], "lane INT, max_seq BIGINT"))
-        fresh = (batch.select("lane", "seq").distinct()
-                 .join(F.broadcast(lanes), "lane", "left")
-                 .where(F.col("max_seq").isNull() | (F.col("seq") > F.col("max_seq"))))
+        fresh = gate_stream.unseen(batch.select("seq", "log_ts"), self.root, batch_id)
         counts = batch.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("key").isNull()).alias("null_keys"),
@@ -193,9 +185,6 @@ class CounterBatches:
         write_table(counts.withColumn("__c", F.lit(1))
                     .join(new_positions.withColumn("__c", F.lit(1)), "__c").drop("__c"),
                     f"{self.root}/counters/batch={batch_id}")
-        nxt = (lanes.unionByName(batch.groupBy("lane").agg(F.max("seq").alias("max_seq")))
-               .groupBy("lane").agg(F.max("max_seq").alias("max_seq")))
-        write_table(nxt, f"{self.root}/state/lanes/batch={batch_id}")
 
 
 def stream_observe_counts(spark: SparkSession, base_dir: str) -> DataFrame:

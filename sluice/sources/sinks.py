@@ -8,25 +8,15 @@ schema of the written rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what a previous run wrote.
 
-    With ``partition_by`` only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite), so reruns of one slice leave others alone.
+    The whole table is replaced, with ``partition_by`` too: partitions that the
+    new rows no longer have are gone afterwards.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = (writer.option("partitionOverwriteMode", "dynamic")
-                  .partitionBy(*partition_by))
-    writer.parquet(path)
-
-
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append ``df`` to the Parquet table at ``path``."""
-    writer = df.write.mode("append")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -43,20 +33,10 @@ def read_written(spark: SparkSession, path: str, like: DataFrame | None = None,
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Materialise ``df`` in the shared folder and continue from the written copy.
-
-    This cuts the lineage: later stages (and a retry after a lost executor)
-    read the table instead of recomputing the plan.
-    """
-    write_table(df, path, partition_by)
-    return read_written(df.sparkSession, path, like=df)
-
-
 def append_batch(df: DataFrame, path: str, batch_id: str, column: str = "batch") -> None:
     """Append ``df`` to the table at ``path`` as batch ``batch_id``.
 
     Rows land in their own ``column=batch_id`` partition, which a rerun of the
     same batch replaces; batches written by other runs stay.
     """
-    write_table(df.withColumn(column, F.lit(batch_id)), path, [column])
+    write_table(df, f"{path}/{column}={batch_id}")

@@ -1,12 +1,15 @@
 """Standing-query forms of the gate jobs.
 
-The transaction and control streams are read with declared schemas, unioned
-into one stream, and every micro-batch is processed by ``foreachBatch`` with
-the same distributed batch operators the batch jobs use. What must survive
-between batches lives in small versioned state tables under the query's
-folder, one version per batch id:
-
-* ``state/flags``      the control updates seen so far (the as-of history);
+The transaction and control streams are read with declared schemas. A run first
+takes in every control update that has arrived, so that no record is judged
+before its flag is known, and then processes the transactions: each micro-batch
+goes through ``foreachBatch`` with the same distributed batch operators the batch
+jobs use. What must survive between batches lives in small versioned state
+tables under the query's folder, one version per batch id:
+
+* ``state/flags``      the control updates seen so far (the as-of history), by
+                       the batches of their own stream;
+* ``state/seen``       positions processed, by batch and day of the log time;
 * ``state/held``       records held by each batch, append-only, with their open
                        test;
 * ``state/marks``      per lane (per account for the per-account gate): up to
@@ -20,9 +23,10 @@ folder, one version per batch id:
 Outputs are written per batch id and replaced when Spark replays a batch after
 a failure, so each record lands exactly once. A batch reads only the state
 version of the batch before it, so a replay sees exactly what the first
-attempt saw. Input must arrive in position order per lane, as a log delivers
-it; a position at or below the lane's highest processed position (a
-redelivered copy, or a record out of order) is set aside in ``late``.
+attempt saw. Redelivered copies are recognised by position and log time, in
+whatever order the files arrive. The stateless gates take new records in any
+order; the holding gates depend on position order per lane, as a log delivers
+it, and fail when a new record lies below one that was already processed.
 """
 
 from __future__ import annotations
@@ -78,29 +82,43 @@ FLAG_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()),
 ])
 
-# The unioned input: transactions (kind 'txn') and control updates ('flag').
 _TXN_COLS = ["seq", "lane", "key", "value", "ts"]
 
 MODES = ("level", "level_inline", "per_key", "edge", "edge_deferred", "drop", "route")
 
 
-def combined_input(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
-                   txn_path: str | None = None, flag_path: str | None = None) -> DataFrame:
-    """One stream of both logs: txn rows and the gate key's control rows."""
-    if txn_path:
-        txns = read_stream(spark, txn_path, schemas.TXN_LOG, max_files_per_trigger)
-    else:
-        txns = log_stream(spark, base_dir, "txn_log", max_files_per_trigger)
-    if flag_path:
-        flags = read_stream(spark, flag_path, schemas.FLAG_LOG, max_files_per_trigger)
-    else:
-        flags = log_stream(spark, base_dir, "flag_log", max_files_per_trigger)
-    t = txns.select(F.lit("txn").alias("kind"), *_TXN_COLS, F.lit(None).cast("string").alias("flag"))
-    f = (flags.where(F.col("flag_key") == F.lit(GATE_KEY))
-         .select(F.lit("flag").alias("kind"), "seq", F.lit(None).cast("int").alias("lane"),
-                 F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value"),
-                 "ts", "flag"))
-    return t.unionByName(f)
+class OutOfOrder(ValueError):
+    """A new record arrived below a position its lane had already processed."""
+
+
+def unseen(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """The batch's rows at positions that no earlier batch had, one for each.
+
+    Copies of a record share their position and log time, so only the positions
+    of the batch's own days are read. The batch's positions are written for the
+    batches after it.
+    """
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates(["seq"]).withColumn("__day", F.to_date("log_ts"))
+    base = f"{root}/state/seen"
+    if batch_id > 0 and _exists(spark, base):
+        days = [r[0] for r in rows.select("__day").distinct().collect()]
+        seen = (spark.read.schema("seq BIGINT, batch BIGINT, day DATE").parquet(base)
+                .where((F.col("batch") < batch_id) & F.col("day").isin(days)))
+        rows = rows.join(seen.select("seq", F.col("day").alias("__day")), ["seq", "__day"], "left_anti")
+    write_table(rows.select("seq", F.col("__day").alias("day")), f"{base}/batch={batch_id}", ["day"])
+    return rows.drop("__day")
+
+
+class FlagBatches:
+    """Adds each batch of control updates to the gate's flag history."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        write_table(batch.where(F.col("flag_key") == F.lit(GATE_KEY)).select("seq", "flag", "ts"),
+                    f"{self.root}/state/flags/batch={batch_id}")
 
 
 class GateBatches:
@@ -123,45 +141,33 @@ class GateBatches:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(path)
 
-    def _flag_history(self, spark: SparkSession, batch_id: int) -> DataFrame:
+    def _flag_history(self, spark: SparkSession) -> DataFrame:
         base = f"{self.root}/state/flags"
         if not _exists(spark, base):
             return spark.createDataFrame([], FLAG_SCHEMA)
-        with_batch = T.StructType(FLAG_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-        hist = spark.read.schema(with_batch).parquet(base)
-        return hist.where(F.col("batch") <= batch_id).select("seq", "flag", "ts")
+        return spark.read.schema(FLAG_SCHEMA).parquet(base)
 
     # -- one micro-batch --------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-        # Park the batch's control updates first: they are part of the history
-        # this batch's records are tagged with.
-        write_table(batch.where(F.col("kind") == "flag").select("seq", "flag", "ts"),
-                    f"{self.root}/state/flags/batch={batch_id}")
         lanes = self._read_state(spark, "lanes", LANE_SCHEMA, batch_id - 1)
-        # One row per lane: a broadcast bounded by the lane count.
-        arrived = (batch.where((F.col("kind") == "txn") & F.col("value").isNotNull())
-                   .select(*_TXN_COLS).dropDuplicates(["seq"])
-                   .join(F.broadcast(lanes.select("lane", "max_seq")), "lane", "left")
-                   .withColumn("__fresh", F.col("max_seq").isNull() | (F.col("seq") > F.col("max_seq")))
-                   .drop("max_seq"))
+        arrived = unseen(batch.where(F.col("value").isNotNull()), self.root, batch_id).select(*_TXN_COLS)
         # The batch's records, tagged with their flag, are written once;
         # everything below reads the written copy instead of re-scanning the
         # source, and a lost executor does not send the batch back to it.
-        tagged = flag_ops.attach_flag(arrived, self._flag_history(spark, batch_id))
+        tagged = flag_ops.attach_flag(arrived, self._flag_history(spark))
         write_table(tagged, f"{self.root}/input/batch={batch_id}")
         tagged = spark.read.schema(tagged.schema).parquet(f"{self.root}/input/batch={batch_id}")
-        # Positions at or below the lane's high-water mark are redelivered
-        # copies, or records that came out of position order; they are set
-        # aside rather than gated twice or out of order.
-        write_table(tagged.where(~F.col("__fresh")).drop("__fresh", "flag"),
-                    f"{self.root}/late/batch={batch_id}")
-        tagged = tagged.where(F.col("__fresh")).drop("__fresh")
         if self.mode in ("drop", "route"):
             self._stateless(tagged, lanes, batch_id)
-        else:
-            self._gate(tagged, lanes, batch_id)
+            return
+        # One row per lane: a broadcast bounded by the lane count.
+        below = tagged.join(F.broadcast(lanes), "lane").where(F.col("seq") <= F.col("max_seq")).first()
+        if below is not None:
+            raise OutOfOrder(f"lane {below['lane']}: new record at {below['seq']}, but the lane "
+                             f"has been processed up to {below['max_seq']}")
+        self._gate(tagged, lanes, batch_id)
 
     def _stateless(self, tagged: DataFrame, lanes: DataFrame, batch_id: int) -> None:
         out = f"{self.root}/out/batch={batch_id}"
@@ -306,11 +312,21 @@ def run_gate_stream(spark: SparkSession, base_dir: str, root: str, mode: str = "
                     flag_path: str | None = None, available_now: bool = True):
     """Start the stream gate over the logs and return the StreamingQuery.
 
-    With ``available_now`` it processes what is there and stops; the same
-    ``root`` continues from its checkpoint on the next start.
+    Control updates that have arrived are taken in before it starts. With
+    ``available_now`` it processes what is there and stops; the same ``root``
+    continues from its checkpoint on the next start. Otherwise a second query
+    keeps the flag history current.
     """
-    stream = combined_input(spark, base_dir, max_files_per_trigger, txn_path, flag_path)
-    writer = (stream.writeStream.foreachBatch(GateBatches(root, mode))
+    txns = (read_stream(spark, txn_path, schemas.TXN_LOG, max_files_per_trigger) if txn_path
+            else log_stream(spark, base_dir, "txn_log", max_files_per_trigger))
+    flags = (read_stream(spark, flag_path, schemas.FLAG_LOG, max_files_per_trigger) if flag_path
+             else log_stream(spark, base_dir, "flag_log", max_files_per_trigger))
+    history = flags.writeStream.foreachBatch(FlagBatches(root)).option(
+        "checkpointLocation", f"{root}/checkpoint-flags")
+    history.trigger(availableNow=True).start().awaitTermination()
+    if not available_now:
+        history.start()
+    writer = (txns.writeStream.foreachBatch(GateBatches(root, mode))
               .option("checkpointLocation", f"{root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

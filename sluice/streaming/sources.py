@@ -7,7 +7,7 @@ file name.
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -16,6 +16,13 @@ from sluice.sources import schemas
 from sluice.sources.tables import table_path
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Asked of Hadoop's file system, so that it holds for any scheme."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(at) and fs.getFileStatus(at).isFile()
+
+
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files at ``path`` with a declared schema, in the
@@ -23,8 +30,8 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
+    if path.endswith(".parquet") and _is_file(spark, path):
+        folder, name = posixpath.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
