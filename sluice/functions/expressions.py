@@ -80,6 +80,11 @@ def untag(tagged) -> tuple[Column, Column]:
     return F.get(parts, 0), F.get(parts, 1)
 
 
+def has_envelope(value) -> Column:
+    """Whether a value carries a flag: it has the envelope's separator."""
+    return F.contains(_col(value), F.lit(ENVELOPE_SEP))
+
+
 def demo_amount(n) -> Column:
     """The demo producer's payload ``{"amount":"<n>.00"}``."""
     return F.format_string('{"amount":"%d.00"}', _col(n))

@@ -99,12 +99,6 @@ def fan_out(updates: DataFrame, lanes: int = LANES) -> DataFrame:
                           "flag", "ts")
 
 
-def state_at_times(times: DataFrame, updates: DataFrame, ts_col: str) -> DataFrame:
-    """The gate flag in force and the open test at each time in ``times``."""
-    return (attach_flag(times, updates, ts_col=ts_col)
-            .withColumn("is_open", gate_open("flag")))
-
-
 def closed_periods(updates: DataFrame) -> DataFrame:
     """Maximal periods in which the gate reads closed.
 
