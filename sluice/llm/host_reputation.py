@@ -80,13 +80,14 @@ def _strength(level: DataFrame, prior: Column) -> float:
 def reputations(outcomes: DataFrame) -> DataFrame:
     """``(host, pages, bad, mean, lower)`` for each host of ``outcomes (host, bad)``.
 
-    ``bad`` is true or false for each labelled page; null hosts and outcomes are
-    left out. ``lower`` is the lower bound of the posterior share of bad pages.
+    ``bad`` is true or false for each labelled page, or for as many as a column
+    ``pages`` says; null hosts and outcomes are left out. ``lower`` is the lower bound of the posterior share of bad pages.
     No page counts twice: a host's prior comes from the other hosts of its domain,
     and a domain's from the other domains of its suffix.
     """
+    counted = F.col("pages") if "pages" in outcomes.columns else F.lit(1)
     hosts = (outcomes.dropna().groupBy("host")
-             .agg(F.count(F.lit(1)).alias("pages"), F.sum(F.col("bad").cast("long")).alias("bad"))
+             .agg(F.sum(counted).alias("pages"), F.sum(F.when(F.col("bad"), counted).otherwise(0)).alias("bad"))
              .withColumn("domain", domain_of(F.col("host"))).withColumn("suffix", suffix_of(F.col("host"))))
 
     def totals(key: str) -> DataFrame:

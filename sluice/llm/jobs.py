@@ -56,7 +56,9 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
              .join(labels, "doc_id").groupBy("passage").agg((F.avg("bad") > 0.5).alias("bad")))
     texts = html_text.extract_text(pages).select(
         host_reputation.host_of(F.col("url")).alias("host"), passage_key(F.col("text")).alias("passage"))
-    outcomes = staged(texts.join(known, "passage").select("host", "bad"), "outcomes")
+    # Pages with the same passage on the same host are counted before they are dealt out.
+    counted = texts.groupBy("passage", "host").agg(F.count(F.lit(1)).alias("pages"))
+    outcomes = staged(counted.join(known, "passage").select("host", "bad", "pages"), "outcomes")
     return host_reputation.judge_urls(pages.select("page_id", "url"), outcomes, URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict")
 
