@@ -31,6 +31,8 @@ WORD_BITS = 64
 
 # Subsets: SIZES sizes, each half of the one before, SAME of every size.
 SIZES, SAME = 8, 8
+# Stands for terms outside the lexicon.
+UNKNOWN = SIZES * SAME
 
 
 def term_hashes(text: Column) -> Column:
@@ -60,39 +62,47 @@ def lexicon(docs: DataFrame, text_col: str = "text") -> Column:
     return F.split(F.lit(",".join(words)), ",").cast("array<bigint>")
 
 
-def fingerprints(rows: DataFrame, keys: list[str], text_cols: list[str], bits: Column) -> DataFrame:
-    """``keys`` and, named as each of ``text_cols``, the text's fingerprint.
+def fingerprint(text: Column, bits: Column) -> Column:
+    """A text's fingerprint: one number for each subset in which the text has terms,
+    made of the subset's number and 16 bits of the hash over its sorted terms.
 
-    A fingerprint has one number for each subset in which the text has terms: the
-    subset's number and 16 bits of the hash of its set of terms. A set's hash is
-    the exclusive-or of its terms' hashes, so it needs no order. A text without
-    terms of the lexicon is hashed over all of its terms, so that only equal sets
-    of terms agree. ``keys`` identify a row; if ``rows`` are already dealt by one
-    of them, nothing is shuffled.
+    Only distinct terms count, so repetition and order of words change nothing. A
+    text without terms of the lexicon (a null or empty one, too) is hashed over all
+    of its terms, so that only equal sets of terms agree.
     """
-    slot = F.col("term").bitwiseAND(F.lit(LEXICON_BITS - 1)).cast("int")
-    known = F.getbit(F.get(bits, F.shiftright(slot, 6)), slot.bitwiseAND(F.lit(WORD_BITS - 1))) == 1
-    # Eight random bits choose the size, so that each size is half as likely as
-    # the one before; three more choose among the subsets of that size.
-    draw = F.shiftrightunsigned("term", 22).bitwiseAND(F.lit(0xFF))
-    size = F.lit(SIZES - 1) - F.floor(F.log2(F.greatest(draw, F.lit(1))))
-    subset = size * SAME + F.shiftrightunsigned("term", 30).bitwiseAND(F.lit(SAME - 1))
-
-    texts = F.array(*[F.array_distinct(term_hashes(text_of(c))) for c in text_cols])
-    terms = (rows.select(*keys, F.posexplode(texts).alias("text", "terms"))
-             .select(*keys, "text", F.explode("terms").alias("term"))
-             .withColumn("subset", F.when(known, subset)))
-    number = F.coalesce("subset", F.lit(SIZES * SAME)) * 65536 + F.shiftrightunsigned("hash", 48)
-    sets = (terms.groupBy(*keys, "text", "subset").agg(F.bit_xor("term").alias("hash"))
-            .withColumn("number", number))
-    gathered = []
-    for i, c in enumerate(text_cols):
-        own, other = F.col("text") == i, F.col("subset").isNull()
-        gathered += [F.collect_list(F.when(own & ~other, F.col("number"))).alias(f"{c}_known"),
-                     F.collect_list(F.when(own & other, F.col("number"))).alias(f"{c}_other")]
-    return sets.groupBy(*keys).agg(*gathered).select(*keys, *[
-        F.when(F.size(f"{c}_known") > 0, F.sort_array(f"{c}_known")).otherwise(F.col(f"{c}_other")).alias(c)
-        for c in text_cols])
+    def keyed(term: Column) -> Column:
+        """The term's subset, followed by 56 bits of its hash."""
+        slot = term.bitwiseAND(F.lit(LEXICON_BITS - 1)).cast("int")
+        known = F.getbit(F.get(bits, F.shiftright(slot, 6)), slot.bitwiseAND(F.lit(WORD_BITS - 1))) == 1
+        # Eight random bits choose the size, so that each size is half as likely as
+        # the one before; three more choose among the subsets of that size.
+        draw = F.shiftrightunsigned(term, 22).bitwiseAND(F.lit(0xFF))
+        size = F.lit(SIZES - 1) - F.floor(F.log2(F.greatest(draw, F.lit(1))))
+        subset = size * SAME + F.shiftrightunsigned(term, 30).bitwiseAND(F.lit(SAME - 1))
+        return (F.shiftleft(F.when(known, subset).otherwise(UNKNOWN).cast("long"), 56)
+                .bitwiseOR(F.shiftrightunsigned(term, 8)))
+
+    def numbers(state: Column) -> Column:
+        """The finished numbers and that of the subset being hashed."""
+        last = state["subset"] * 65536 + F.shiftrightunsigned(state["hash"], 48)
+        return F.when(state["subset"] < 0, state["done"]).otherwise(F.concat(state["done"], F.array(last)))
+
+    def add(state: Column, term: Column) -> Column:
+        subset = F.shiftright(term, 56)
+        same = subset == state["subset"]
+        return F.struct(subset.alias("subset"),
+                        F.xxhash64(F.when(same, state["hash"]).otherwise(F.lit(0).cast("long")), term).alias("hash"),
+                        F.when(same, state["done"]).otherwise(numbers(state)).alias("done"))
+
+    def known_first(state: Column) -> Column:
+        # Subsets ascend, so terms outside the lexicon come last.
+        only_unknown = (F.size(state["done"]) == 0) | (state["subset"] < UNKNOWN)
+        return F.when(only_unknown, numbers(state)).otherwise(state["done"])
+
+    terms = F.sort_array(F.array_distinct(F.transform(term_hashes(F.coalesce(text, F.lit(""))), keyed)))
+    start = F.struct(F.lit(-1).cast("long").alias("subset"), F.lit(0).cast("long").alias("hash"),
+                     F.array().cast("array<bigint>").alias("done"))
+    return F.aggregate(terms, start, add, known_first)
 
 
 def likeness(a: Column, b: Column) -> Column:

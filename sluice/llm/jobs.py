@@ -122,14 +122,14 @@ def lexicon_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", text_of("text").alias("text"))
     bits = imatch.lexicon(docs)
     edited = F.expr("left(text, length(text) - length(text) div 2) || left(next, length(text) div 2)")
-    texts = deal_in_order(docs, "doc_id").withColumn("next", following("doc_id", "text")).select(
-        "range", "guest", "doc_id", F.length("text").cast("long").alias("n_chars"), "text",
-        F.coalesce(edited, "text").alias("edited"), F.monotonically_increasing_id().alias("row")).withColumn(
-        "edited_sha256", F.sha2("edited", 256))
-    prints = imatch.fingerprints(texts, ["range", "guest", "row", "doc_id", "n_chars", "edited_sha256"],
-                                 ["text", "edited"], bits)
-    return prints.withColumn("next", following("doc_id", "text")).where("not guest").select(
-        "doc_id", "n_chars", "edited_sha256", imatch.as_text(F.col("text")).alias("fingerprint"),
+    texts = deal_in_order(docs, "doc_id").withColumn("next", following("doc_id", "text")).withColumn(
+        "edited", F.coalesce(edited, "text"))
+    prints = texts.select(
+        "range", "guest", "doc_id", F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"), imatch.fingerprint(F.col("text"), bits).alias("own"),
+        imatch.fingerprint(F.col("edited"), bits).alias("edited"))
+    return prints.withColumn("next", following("doc_id", "own")).where("not guest").select(
+        "doc_id", "n_chars", "edited_sha256", imatch.as_text(F.col("own")).alias("fingerprint"),
         imatch.as_text(F.col("edited")).alias("edited_fingerprint"),
-        imatch.likeness(F.col("text"), F.col("edited")).alias("near_edited"),
-        imatch.likeness(F.col("text"), F.col("next")).alias("near_next"))
+        imatch.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+        imatch.likeness(F.col("own"), F.col("next")).alias("near_next"))

@@ -4,6 +4,7 @@ import itertools
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from sluice.llm import imatch, metric_search, simhash
 from sluice.llm.components import connected_components
@@ -66,27 +67,42 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
-def test_lexicon_fingerprints(spark, odd_docs, no_docs):
+def test_lexicon_fingerprints(odd_docs, no_docs):
     bits = imatch.lexicon(odd_docs)
-    keyed = odd_docs.selectExpr("monotonically_increasing_id() as row", "doc_id", "text", "upper(text) as other")
-    rows = imatch.fingerprints(keyed, ["row", "doc_id"], ["text", "other"], bits).collect()
+    rows = odd_docs.select("doc_id", imatch.fingerprint(F.col("text"), bits).alias("own"),
+                           imatch.fingerprint(F.upper("text"), bits).alias("upper")).collect()
     assert len(rows) == odd_docs.count()
     by_id = {}
     for r in rows:
-        assert r.text == r.other and r.text  # terms ignore case
-        assert by_id.setdefault(r.doc_id, r.text) == r.text
+        assert r.own == r.upper and r.own  # terms ignore case
+        assert by_id.setdefault(r.doc_id, r.own) == r.own
     assert by_id[3] == by_id[4] and by_id[5] == by_id[6] and by_id[0] == by_id[1]
     assert by_id[5] != by_id[7]
-    assert imatch.fingerprints(no_docs, ["doc_id"], ["text"], imatch.lexicon(no_docs)).count() == 0
+    empty = no_docs.select(imatch.fingerprint(F.col("text"), imatch.lexicon(no_docs)))
+    assert empty.count() == 0
+
+
+def test_fingerprints_ignore_order_and_terms_outside_the_lexicon(spark):
+    common = " ".join(f"term{i}" for i in range(300))
+    docs = spark.createDataFrame([(i, common if i < 3 else f"rare{i} word{i}") for i in range(40)],
+                                 "doc_id long, text string")
+    bits = imatch.lexicon(docs)
+    turned = " ".join(reversed(common.split()))
+    texts = spark.createDataFrame([(common,), (f"{turned} {turned}",), (f"{common} unheard",),
+                                   ("unheard of",), ("of unheard of",), ("unheard",)], "text string")
+    own = [r.own for r in texts.select(imatch.fingerprint(F.col("text"), bits).alias("own")).collect()]
+    assert own[0] == own[1] == own[2]
+    assert len({str(o) for o in own[2:]}) == 4
 
 
 def test_likeness_falls_with_shared_terms(spark):
     words = [f"term{i}" for i in range(4000)]
     texts = [" ".join(words[i * 10:i * 10 + 200]) for i in range(300)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    pairs = docs.crossJoin(docs.where("doc_id = 0").selectExpr("text as first"))
-    prints = imatch.fingerprints(pairs, ["doc_id"], ["text", "first"], imatch.lexicon(docs))
-    near = dict(prints.select("doc_id", imatch.likeness(prints["text"], prints["first"])).collect())
+    bits = imatch.lexicon(docs)
+    prints = docs.select("doc_id", imatch.fingerprint(F.col("text"), bits).alias("own"),
+                         imatch.fingerprint(F.lit(texts[0]), bits).alias("first"))
+    near = dict(prints.select("doc_id", imatch.likeness(prints["own"], prints["first"])).collect())
     assert near[0] == 1.0 and near[2] > near[10] > near[19]
 
 
