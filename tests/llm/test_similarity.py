@@ -92,7 +92,7 @@ def test_fingerprints_ignore_order_and_terms_outside_the_lexicon(spark):
                                    ("unheard of",), ("of unheard of",), ("unheard",)], "text string")
     own = [r.own for r in texts.select(imatch.fingerprint(F.col("text"), bits).alias("own")).collect()]
     assert own[0] == own[1] == own[2]
-    assert len({str(o) for o in own[2:]}) == 4
+    assert own[3] == own[4] and len({str(o) for o in own[2:]}) == 3
 
 
 def test_likeness_falls_with_shared_terms(spark):
