@@ -29,8 +29,9 @@ ever sorted in a single task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.blocks import (
@@ -54,6 +55,10 @@ POLICIES = {
     "edge_deferred": Policy("lane", edge=True, strict=True, trigger_last=False),
 }
 
+# Ranges that the accounts of a large drain are split into, and the keys sampled
+# for each cut between them.
+KEY_RANGES, KEYS_PER_CUT = 256, 16
+
 OUTPUT_COLUMNS = ["seq", "lane", "key", "value", "ts", "release_seq", "emit_pos",
                   "emit_ts", "status"]
 
@@ -94,15 +99,37 @@ def assign_release(records: DataFrame, policy: str = "level",
             .drop("__trigger"))
 
 
+def key_ranges(keys: DataFrame) -> Column:
+    """The range that ``key`` falls into, numbered in key order.
+
+    Cuts come from the distinct keys with the smallest hashes, so every range has
+    about as many accounts, however the records are spread over them. Only those
+    sampled keys reach the driver; null keys are in the first range.
+    """
+    sampled = (keys.select("key").dropna().distinct()
+               .orderBy(F.xxhash64("key"), "key").limit(KEY_RANGES * KEYS_PER_CUT).collect())
+    cuts = sorted(row["key"] for row in sampled)[KEYS_PER_CUT - 1::KEYS_PER_CUT]
+    if not cuts:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col("key")))
+
+
 def assign_emit_pos(r: DataFrame, policy: str, geometry: Geometry) -> DataFrame:
     """Number each lane's released records 1, 2, ... in the policy's emit order.
 
-    emit_pos = (records released by earlier triggers of the lane)
+    Where a trigger drains its lane, everything up to it has been emitted by
+    then, so a drain fills the places that its records have in the lane's log
+    order. A trigger that goes last, or that had nothing to drain, keeps its own
+    place; only the others are ordered by account:
+
+    emit_pos = (places before the drain)
              + (records of the same drain in earlier (key, seq-block) chunks)
-             + (row number inside the chunk); a trigger that goes last gets
-    the drain's size. Every window is bounded: per (lane, block of triggers),
-    per drain over its chunks, and per chunk. When the whole input is one
-    block, a lane is within the per-task bound and one window numbers it.
+             + (row number inside the chunk).
+
+    Where a trigger drains one account, the places before a drain are the sizes
+    of the lane's earlier drains. Every window is bounded: by a block of
+    positions, a range of keys or a chunk. When the whole input is one block, a
+    lane is within the per-task bound and one window numbers it.
     """
     spec = POLICIES[policy]
     is_trigger = F.col("seq") == F.col("release_seq")
@@ -115,47 +142,48 @@ def assign_emit_pos(r: DataFrame, policy: str, geometry: Geometry) -> DataFrame:
         return r.withColumn("emit_pos", F.when(F.col("release_seq").isNotNull(), pos).cast("int"))
     released = r.where(F.col("release_seq").isNotNull())
     pending = r.where(F.col("release_seq").isNull()).withColumn("emit_pos", F.lit(None).cast("int"))
-    members = released.where(~is_trigger) if spec.trigger_last else released
-
-    drains = (released.groupBy("lane", "release_seq").agg(F.count(F.lit(1)).alias("__n"))
-              .withColumn("__rblk", geometry.column("release_seq")))
-    drains = exclusive_prefix_sum(drains, ["lane"], "release_seq", "__n", "__rblk", "__goff")
+    parts = [pending]
+
+    drain = ["lane", "release_seq"]
+    if spec.scope == "lane":
+        # A block's first record does not see the one before it and is ordered
+        # like a drain's, which gives it the same place.
+        after_trigger = F.coalesce(F.lag(is_trigger).over(
+            Window.partitionBy("lane", "__blk").orderBy("seq")), F.lit(False))
+        stays = is_trigger if spec.trigger_last else is_trigger & after_trigger
+        marked = released.withColumn("__stays", stays)
+        members = marked.where("not __stays").drop("__stays")
+        ranked = exclusive_prefix_sum(marked.withColumn("__one", F.lit(1)), ["lane"], "seq", "__one",
+                                      "__blk", "__rank").drop("__one")
+        parts.append(ranked.where("__stays").withColumn("emit_pos", (F.col("__rank") + 1).cast("int"))
+                     .drop("__rank", "__stays"))
+        chunks = ranked.where("not __stays").groupBy(*drain, "key", "__blk").agg(
+            F.count(F.lit(1)).alias("__c"), F.min("__rank").alias("__first"))
+        before = chunks.groupBy(*drain).agg(F.min("__first").alias("__goff"))
+    else:
+        members = released
+        chunks = members.groupBy(*drain, "key", "__blk").agg(F.count(F.lit(1)).alias("__c"))
+        before = (released.groupBy(*drain).agg(F.count(F.lit(1)).alias("__n"))
+                  .withColumn("__rblk", geometry.column("release_seq")))
+        before = exclusive_prefix_sum(before, ["lane"], "release_seq", "__n", "__rblk", "__goff")
 
-    # Offsets inside a drain: its keys in byte order (a window over the
-    # drain's distinct keys), then the key's seq blocks (a window over the
-    # key's blocks), so no window spans a drain's records.
-    chunks = members.groupBy("lane", "release_seq", "key", "__blk").agg(
-        F.count(F.lit(1)).alias("__c"))
     chunks = chunks.withColumn("__coff", F.coalesce(F.sum("__c").over(
-        Window.partitionBy("lane", "release_seq", "key").orderBy("__blk")
-        .rowsBetween(UNBOUNDED, -1)), F.lit(0)))
-    keys = (chunks.groupBy("lane", "release_seq", "key").agg(F.sum("__c").alias("__k"))
-            .withColumn("__koff", F.coalesce(F.sum("__k").over(
-                Window.partitionBy("lane", "release_seq").orderBy(F.col("key").asc_nulls_first())
-                .rowsBetween(UNBOUNDED, -1)), F.lit(0)))
-            .drop("__k"))
-    base = null_safe_join(chunks, keys, ["lane", "release_seq", "key"])
-    base = null_safe_join(base, drains.select("lane", "release_seq", "__goff"),
-                          ["lane", "release_seq"])
-    base = base.select("lane", "release_seq", "key", "__blk",
-                       (F.col("__goff") + F.col("__koff") + F.col("__coff")).alias("__base"))
-
-    in_chunk = Window.partitionBy("lane", "release_seq", "key", "__blk").orderBy("seq")
-    placed = (null_safe_join(members, base, ["lane", "release_seq", "key", "__blk"])
-              .withColumn("emit_pos", (F.col("__base") + F.row_number().over(in_chunk)).cast("int"))
-              .drop("__base"))
-    parts = [placed, pending]
-    if spec.trigger_last:
-        triggers = (released.where(is_trigger)
-                    .join(drains.select("lane", "release_seq", "__goff", "__n"),
-                          ["lane", "release_seq"])
-                    .withColumn("emit_pos", (F.col("__goff") + F.col("__n")).cast("int"))
-                    .drop("__goff", "__n"))
-        parts.append(triggers)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        Window.partitionBy(*drain, "key").orderBy("__blk").rowsBetween(UNBOUNDED, -1)), F.lit(0)))
+    base = null_safe_join(chunks, before.select(*drain, "__goff"), drain)
+    offset = F.col("__goff") + F.col("__coff")
+    if spec.scope == "lane":
+        keys = (chunks.groupBy(*drain, "key").agg(F.sum("__c").alias("__k"))
+                .withColumn("__range", key_ranges(r)))
+        keys = exclusive_prefix_sum(keys, drain, "key", "__k", "__range", "__koff")
+        base = null_safe_join(base, keys.select(*drain, "key", "__koff"), [*drain, "key"])
+        offset = offset + F.col("__koff")
+    base = base.select(*drain, "key", "__blk", offset.alias("__base"))
+
+    in_chunk = Window.partitionBy(*drain, "key", "__blk").orderBy("seq")
+    parts.append(null_safe_join(members, base, [*drain, "key", "__blk"])
+                 .withColumn("emit_pos", (F.col("__base") + F.row_number().over(in_chunk)).cast("int"))
+                 .drop("__base"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def hold_and_release(records: DataFrame, policy: str = "level",
