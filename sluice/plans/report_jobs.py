@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.expressions import gate_open, has_envelope, untag
@@ -85,6 +85,83 @@ def closure_report(spark: SparkSession, base_dir: str) -> DataFrame:
                                                  for c in ("held", "accounts", "pending")], "last_release_ts")
 
 
+def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per consumer group, lane and hour: the committed position at the hour's end,
+    and how many records lay unread from there on.
+
+    Log times rise with positions, so the records unread at an hour's end are the
+    rest of the hour that holds the position, and all of the hours after it. Only
+    the former are looked at one by one; hourly counts give the others.
+    """
+    prepare(spark)
+    records = dedupe_positions(tables.txn_log(spark, base_dir).select("seq", "lane", "log_ts")).withColumn(
+        "hour", F.date_trunc("hour", "log_ts"))
+    hourly = records.groupBy("lane", "hour").agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("last_seq"))
+    path = f"{output_dir(spark, 'consumer_lag', base_dir)}/{uuid.uuid4().hex}"
+    write_table(hourly, path)
+    hourly = read_written(spark, path, like=hourly)
+    commits = tables.commit_log(spark, base_dir)
+    groups = [row[0] for row in commits.select("group_id").distinct().collect()]
+
+    # Every hour takes over the last commit before its end, of whatever hour that is.
+    hours = (hourly.agg(F.collect_set("lane").alias("lanes"), F.sequence(
+        F.min("hour"), F.max("hour"), F.expr("INTERVAL 1 HOUR")).alias("hours"))
+        .select(F.explode("lanes").alias("lane"), "hours").select("lane", F.explode("hours").alias("hour"))
+        .join(hourly.select("lane", "hour", "n"), ["lane", "hour"], "left")
+        .withColumn("group_id", F.explode(F.array(*map(F.lit, groups)).cast("array<string>"))))
+    last = F.max(F.struct("commit_seq", "position")).alias("last")
+    moves = commits.groupBy("group_id", "lane", F.date_trunc("hour", "commit_ts").alias("hour")).agg(last)
+    so_far = Window.partitionBy("group_id", "lane").orderBy("hour", "asked").rowsBetween(
+        Window.unboundedPreceding, 0)
+    asked = (hours.withColumn("asked", F.lit(True))
+             .unionByName(moves.withColumn("asked", F.lit(False)), allowMissingColumns=True)
+             .withColumn("position", F.max("last").over(so_far)["position"])
+             .withColumn("logged", F.coalesce(F.sum("n").over(so_far), F.lit(0)))
+             .where("asked").select("group_id", "lane", "hour", "position", "logged")
+             # Without a commit a group starts before every position.
+             .withColumn("start", F.coalesce("position", F.lit(-2 ** 63))))
+
+    # The hour that holds a start: the first whose last position is not below it.
+    by_hour = Window.partitionBy("lane").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    ends = hourly.withColumn("through", F.sum("n").over(by_hour)).select(
+        "lane", F.col("last_seq").alias("start"), F.struct("hour", "through").alias("held_by"))
+    starts = asked.select("lane", "start").distinct().withColumn("held_by", F.lit(None).cast(
+        ends.schema["held_by"].dataType))
+    from_above = Window.partitionBy("lane").orderBy(F.desc("start"), F.desc("is_end")).rowsBetween(
+        Window.unboundedPreceding, 0)
+    found = (ends.withColumn("is_end", F.lit(True)).unionByName(starts.withColumn("is_end", F.lit(False)))
+             .withColumn("held_by", F.last("held_by", ignorenulls=True).over(from_above)).where("not is_end")
+             .select("lane", "start", F.col("held_by.hour").alias("hour"), "held_by.through"))
+    rest = (records.join(found, ["lane", "hour"]).where(F.col("seq") >= F.col("start"))
+            .groupBy("lane", "start", F.col("hour").alias("from_hour"), "through")
+            .agg(F.count(F.lit(1)).alias("rest"), F.min("log_ts").alias("oldest")))
+    behind = F.col("hour") >= F.col("from_hour")
+    return asked.join(rest, ["lane", "start"], "left").select(
+        "group_id", "lane", F.col("hour").alias("hour_start"), "position",
+        F.when(behind, F.col("logged") - F.col("through") + F.col("rest")).otherwise(0).alias("unread"),
+        F.when(behind, F.col("oldest")).alias("oldest_unread_ts"))
+
+
+def flag_arrival_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records that a gate going by the flag last arrived judges differently from
+    one going by event time.
+
+    Updates arrive in log order, each no earlier than those before it.
+    """
+    prepare(spark)
+    updates = flag_ops.gate_updates(tables.flag_log(spark, base_dir))
+    # The control log is small, so one window orders it.
+    arrivals = updates.withColumn("ts", F.max("ts").over(Window.orderBy("seq")))
+    records = tables.txn_log(spark, base_dir).where(F.col("value").isNotNull()).select(
+        "seq", "lane", "key", "ts", "log_ts")
+    judged = flag_ops.attach_flag(records, arrivals, ts_col="log_ts", out="arrived_flag")
+    judged = flag_ops.attach_flag(judged, updates, out="event_flag")
+    passed = gate_open("arrived_flag")
+    # Copies are judged alike, so only the records found are cleared of them.
+    return dedupe_positions(judged.where(passed != gate_open("event_flag"))).withColumn(
+        "effect", F.when(passed, "passed while closed").otherwise("held while open"))
+
+
 def tagged_gate(tagged: DataFrame, out: str) -> DataFrame:
     """The level gate over records whose values carry their flag (``flag::payload``).
 

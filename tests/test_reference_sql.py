@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from sluice.plans import (flag_jobs, gate_jobs, record_jobs, routing_jobs, store_jobs,
-                          stream_jobs)
+from sluice.plans import (flag_jobs, gate_jobs, record_jobs, report_jobs, routing_jobs,
+                          store_jobs, stream_jobs)
 from sluice.plans.reference_sql import load_all
 from tests.compare import assert_same, run_reference
 
-MODULES = (gate_jobs, flag_jobs, record_jobs, routing_jobs, store_jobs, stream_jobs)
+MODULES = (gate_jobs, flag_jobs, record_jobs, report_jobs, routing_jobs, store_jobs,
+           stream_jobs)
 REFERENCE = load_all()
 
 
