@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.common import short_batches, staged
+from sluice.llm.common import short_batches, staged, text_of
 from sluice.llm.components import connected_components, local_components
 
 SHINGLE_WORDS = 3
@@ -149,8 +149,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """The document with the smallest id of each group, with all its columns.
 
-    Rows that repeat an id count as one document.
+    Documents without an id come after those with one. Where an id is repeated with
+    different texts, each text is a document of its own; equal ones count as one.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, radius)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col)
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns)
+    row_id = F.struct(F.col(id_col).isNull(), id_col, F.xxhash64(text_of(text_col)))
+    rows = docs.withColumn("__row", row_id)
+    groups = near_duplicates(rows, "__row", text_col, shingle_words, radius)
+    kept = groups.where(F.col("__row") == F.col("component_id")).select("__row")
+    return rows.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)

@@ -67,6 +67,15 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_repeated_and_missing_ids_lose_no_text(spark):
+    texts = {name: " ".join(f"{name}{i}" for i in range(30)) for name in ("ant", "bee", "cow", "dog")}
+    rows = [(1, "ant"), (1, "bee"), (1, "bee"), (None, "cow"), (None, "cow"), (None, "dog"), (2, "dog")]
+    docs = spark.createDataFrame([(i, texts[name], name) for i, name in rows],
+                                 "doc_id long, text string, name string")
+    kept = simhash.drop_near_duplicates(docs).select("doc_id", "name").collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "ant"), (1, "bee"), (2, "dog"), (None, "cow")]
+
+
 def test_lexicon_fingerprints(odd_docs, no_docs):
     bits = imatch.lexicon(odd_docs)
     rows = odd_docs.select("doc_id", imatch.fingerprint(F.col("text"), bits).alias("own"),
