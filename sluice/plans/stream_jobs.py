@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import gate as gate_ops
+from sluice.operators import store as store_ops
 from sluice.plans.common import output_dir
+from sluice.plans.store_jobs import GATE_GROUP
 from sluice.session import prepare
-from sluice.sources import schemas
+from sluice.sources import schemas, tables
 from sluice.sources.sinks import write_table
 from sluice.streaming import gate_stream
 from sluice.streaming.operators import dedupe_stream, interval_join_stream
@@ -67,6 +69,26 @@ def stream_hold_release_deferred(spark: SparkSession, base_dir: str) -> DataFram
     return _released(spark, _gate(spark, base_dir, "stream_hold_release_deferred", "edge_deferred"))
 
 
+def stream_hold_release_restore(spark: SparkSession, base_dir: str, group: str = GATE_GROUP,
+                                **options) -> DataFrame:
+    """The level gate as a standing stream that takes over a stopped job's backlog
+    and read positions; returns every released payload and record."""
+    prepare(spark)
+    root = output_dir(spark, "stream_hold_release_restore", base_dir)
+    starts = store_ops.latest_commits(tables.commit_log(spark, base_dir)).where(F.col("group_id") == group)
+    restored = store_ops.decode_lists(store_ops.store_snapshot(tables.store_changelog(spark, base_dir)))
+    gate_stream.resume_gate_stream(spark, base_dir, root, starts, restored, **options).awaitTermination()
+    columns = ["origin", "seq", "list_pos", "lane", "key", "value", "release_seq", "status"]
+    new = _released(spark, root).withColumn("origin", F.lit("new")).withColumn(
+        "list_pos", F.lit(None).cast("int")).select(*columns)
+    old = gate_stream.read_output(spark, root, "restored")
+    if old is None:
+        return new
+    return new.unionByName(old.withColumnRenamed("payload", "value").select(
+        F.lit("restored").alias("origin"), F.lit(None).cast("long").alias("seq"), "list_pos", "lane", "key",
+        "value", "release_seq", F.lit("replayed").alias("status")))
+
+
 def stream_pending_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records held by the stopped level stream, read from its state.
 

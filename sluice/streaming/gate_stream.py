@@ -299,6 +299,28 @@ class GateBatches:
         write_table(nxt, self._path("lanes", batch_id))
 
 
+class ResumedGateBatches(GateBatches):
+    """The level gate continued from what a stopped job left behind.
+
+    Records before their lane's ``state/starts`` are skipped. The payloads in
+    ``state/restored`` come before every new record, so the first trigger a lane
+    ever has releases all of them; they are written to ``restored``.
+    """
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # One row per lane: a broadcast bounded by the lane count.
+        starts = F.broadcast(spark.read.parquet(f"{self.root}/state/starts"))
+        ahead = batch.join(starts, "lane", "left").where(
+            F.col("position").isNull() | (F.col("seq") >= F.col("position")))
+        super().__call__(ahead.select(*batch.columns), batch_id)
+        earlier = self._read_state(spark, "marks", _mark_schema("lane"), batch_id - 1)
+        first = (spark.read.parquet(f"{self.root}/decided/batch={batch_id}").where("status = 'direct'")
+                 .groupBy("lane").agg(F.min("seq").alias("release_seq")).join(earlier, "lane", "left_anti"))
+        restored = spark.read.parquet(f"{self.root}/state/restored")
+        write_table(restored.join(F.broadcast(first), "lane"), f"{self.root}/restored/batch={batch_id}")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's file system (any scheme)."""
     jvm = spark._jvm
@@ -309,13 +331,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def run_gate_stream(spark: SparkSession, base_dir: str, root: str, mode: str = "level",
                     max_files_per_trigger: int | None = None, txn_path: str | None = None,
-                    flag_path: str | None = None, available_now: bool = True):
+                    flag_path: str | None = None, available_now: bool = True,
+                    batches: GateBatches | None = None):
     """Start the stream gate over the logs and return the StreamingQuery.
 
     Control updates that have arrived are taken in before it starts. With
     ``available_now`` it processes what is there and stops; the same ``root``
     continues from its checkpoint on the next start. Otherwise a second query
-    keeps the flag history current.
+    keeps the flag history current. ``batches`` replaces the work of ``mode``.
     """
     txns = (read_stream(spark, txn_path, schemas.TXN_LOG, max_files_per_trigger) if txn_path
             else log_stream(spark, base_dir, "txn_log", max_files_per_trigger))
@@ -326,12 +349,27 @@ def run_gate_stream(spark: SparkSession, base_dir: str, root: str, mode: str = "
     history.trigger(availableNow=True).start().awaitTermination()
     if not available_now:
         history.start()
-    writer = (txns.writeStream.foreachBatch(GateBatches(root, mode))
+    writer = (txns.writeStream.foreachBatch(batches or GateBatches(root, mode))
               .option("checkpointLocation", f"{root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def resume_gate_stream(spark: SparkSession, base_dir: str, root: str, starts: DataFrame,
+                       restored: DataFrame, **options):
+    """Start the level gate from ``starts (lane, position)`` and the payloads
+    ``restored (lane, key, list_pos, payload)``; return the StreamingQuery.
+
+    Both are taken over at the first start only: the checkpoint appears once they
+    are written, and from then on the query continues from its own state.
+    ``options`` are those of ``run_gate_stream``.
+    """
+    if not _exists(spark, f"{root}/checkpoint"):
+        write_table(restored.select("lane", "key", "list_pos", "payload"), f"{root}/state/restored")
+        write_table(starts.select("lane", "position"), f"{root}/state/starts")
+    return run_gate_stream(spark, base_dir, root, batches=ResumedGateBatches(root), **options)
+
+
 def read_output(spark: SparkSession, root: str, name: str = "out") -> DataFrame:
     """All rows the stream has written to one of its outputs."""
     path = f"{root}/{name}"

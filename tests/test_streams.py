@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators import gate as gate_ops
+from sluice.plans import store_jobs, stream_jobs
 from sluice.plans.common import gate_result
 from sluice.streaming import gate_stream
 
@@ -68,6 +69,23 @@ def test_stream_gate_equals_batch_across_restart(spark, sf_small, mode):
     assert sorted(map(tuple, depth.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
+def test_resumed_stream_equals_batch_restart_across_another_stop(spark, sf_small):
+    work = tempfile.mkdtemp(prefix="sluice-resume-")
+    staged, txn_dir = os.path.join(work, "staged"), os.path.join(work, "txn")
+    os.makedirs(staged)
+    os.makedirs(txn_dir)
+    chunks = _split_log(os.path.join(sf_small, "txn_log.parquet"), staged, 4)
+    # The first chunk lies wholly before the restart points.
+    for part in (chunks[:2], chunks[2:]):
+        for c in part:
+            os.link(c, os.path.join(txn_dir, os.path.basename(c)))
+        streamed = stream_jobs.stream_hold_release_restore(spark, sf_small, txn_path=txn_dir,
+                                                           max_files_per_trigger=1)
+    batch = store_jobs.restart_resume(spark, sf_small).where("status != 'pending'").select(*streamed.columns)
+    assert {r.origin for r in batch.select("origin").distinct().collect()} == {"new", "restored"}
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
 def test_stream_interval_join_and_dedupe_over_batches(spark, sf_small):
     import pandas as pd
 
