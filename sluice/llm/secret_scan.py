@@ -146,17 +146,27 @@ def labelled_strings(docs: DataFrame, text_col: str = "text",
     return words.unionByName(drawn.withColumn("is_random", F.lit(True)))
 
 
+def _outside(start: int, end: int, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of a span that lie outside the ``known`` ones (ascending) and are
+    long enough to be judged."""
+    for a, b in known:
+        if a < end and start < b:
+            if a - start >= LEAST_CHARS:
+                yield start, a
+            start = b
+    if end - start >= LEAST_CHARS:
+        yield start, end
+
+
 def find_spans(text: str, ratio: np.ndarray, threshold: float = THRESHOLD) -> list[tuple[str, int, int]]:
     """All spans by start, then kind: known forms, and random strings elsewhere."""
     spans = form_spans(text)
-    known = [(start, end) for _, start, end in spans]
+    known = sorted((start, end) for _, start, end in spans)
     for found in CANDIDATE.finditer(text):
-        start, end = found.span()
-        if any(a < end and start < b for a, b in known):
-            continue
-        codes = INDEX[np.frombuffer(found[0].encode(), dtype=np.uint8)]
-        if ratio[codes[:-1], codes[1:]].mean() >= threshold:
-            spans.append(("random", start, end))
+        for start, end in _outside(*found.span(), known):
+            codes = INDEX[np.frombuffer(text[start:end].encode(), dtype=np.uint8)]
+            if ratio[codes[:-1], codes[1:]].mean() >= threshold:
+                spans.append(("random", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -176,7 +186,7 @@ def redact(text: str, ratio: np.ndarray, threshold: float = THRESHOLD) -> str:
     """The text with each secret (spans that touch count as one) replaced."""
     parts, done = [], 0
     for _, start, end in find_spans(text, ratio, threshold):
-        if start >= done:
+        if start > done or not parts:
             parts += [text[done:start], REPLACEMENT]
         done = max(done, end)
     return "".join([*parts, text[done:]])
