@@ -110,8 +110,10 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest inner products of every twentieth vector with all others,
-    over components in whole steps of 1/64."""
-    vectors = table(spark, folder, "embeddings").select("vec_id", F.transform(
+    over components in whole steps of 1/64. Vectors with null or non-finite
+    components take no part; they are left out first, as whole numbers are finite."""
+    usable = table(spark, folder, "embeddings").where(metric_search.finite(F.col("embedding")))
+    vectors = usable.select("vec_id", F.transform(
         "embedding", lambda x: F.floor(F.lit(64.0) * x.cast("double")).cast("double")).alias("vector"))
     return metric_search.top_k(vectors, vectors.where("vec_id % 20 = 0"), 20)
 

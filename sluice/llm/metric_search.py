@@ -102,6 +102,11 @@ def search(root: Node, vectors: np.ndarray, ids: np.ndarray, query: np.ndarray,
     return found[order], scores[order]
 
 
+def finite(vector: Column) -> Column:
+    """Whether all components are there and finite; null for a null vector."""
+    return ~F.exists(vector, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id",
           vector_col: str = "vector") -> DataFrame:
     """``(query_id, rank, id_col, score)``: each query's k highest inner products.
@@ -114,9 +119,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id"
     """
     def usable(df: DataFrame) -> DataFrame:
         x = F.col(vector_col)
-        fine = ~F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-        return df.where(x.isNotNull() & fine).select(F.col(id_col).alias("id"), x.alias("vector"),
-                                                     F.size(x).alias("width"))
+        return df.where(x.isNotNull() & finite(x)).select(F.col(id_col).alias("id"), x.alias("vector"),
+                                                          F.size(x).alias("width"))
 
     base, asked = usable(vectors), usable(queries)
     trees = max(LEAST_TREES, -(-base.count() // TREE_ROWS))

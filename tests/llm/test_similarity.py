@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from sluice.llm import imatch, metric_search, simhash
+from sluice.llm import imatch, jobs, metric_search, simhash
 from sluice.llm.components import connected_components
 from sluice.llm.neighbours import deal_in_order, following
 
@@ -139,3 +139,14 @@ def test_top_k_equals_brute_force(spark):
         scores = vectors @ vectors[i]
         best = [j for j in np.lexsort((np.arange(900), -scores)) if j != i][:7]
         assert sorted(found[i]) == [(n + 1, j, scores[j]) for n, j in enumerate(best)]
+
+
+def test_nearest_vectors_leave_out_non_finite_ones(spark, tmp_path):
+    rows = [(i, [i / 64, 1.0]) for i in range(41)]
+    odd = [(60, [float("inf"), 1.0]), (61, [float("nan"), 9.0]), (62, [None, 9.0]), (63, None), (80, [float("-inf"), 1.0])]
+    spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = {}
+    for r in jobs.nearest_vectors(spark, str(tmp_path)).collect():
+        found.setdefault(r.query_id, {})[r.rank] = r.vec_id
+    assert found == {0: {n: n for n in range(1, 21)}, 20: {n: 41 - n for n in range(1, 21)},
+                     40: {n: 40 - n for n in range(1, 21)}}
