@@ -5,12 +5,15 @@ block (heading, paragraph, list item, ...) is a line with a text-to-tag ratio.
 The ratios are smoothed with a Gaussian window, and lines above a threshold form
 the clusters of dense text that mark the content. The page region around these
 clusters is the article: all of its lines are kept, short ones too, except what
-page structure marks as menu, advert, notice, form, comment and the like.
+page structure marks as menu, advert, notice, form, comment and the like. Layout
+wrappers can have such names as well ("has-sidebar"), so a name counts only where
+the clusters do not place the main content inside the elements that bear it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -25,11 +28,12 @@ SIGMA = 1.0
 
 # Elements whose text never belongs to the article.
 DROPPED_TAGS = frozenset("""
-    aside button canvas datalist dialog footer form head header iframe label
+    aside button canvas datalist dialog footer head header iframe label
     math menu nav noscript object script search select style svg template
     textarea title""".split())
 
-# Words in class and id names, and ARIA roles, of parts outside the article.
+# Words in class and id names, and ARIA roles, of parts outside the article. A form
+# counts as a name too, as it can hold the whole page.
 DROPPED_NAMES = frozenset("""
     ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment
     comments consent cookie cookies copyright disqus footer gdpr header login
@@ -38,8 +42,19 @@ DROPPED_NAMES = frozenset("""
     replies respond share sharing sidebar signup social sponsor sponsored
     subscribe subscription toolbar widget""".split())
 DROPPED_ROLES = frozenset("""
-    alert alertdialog banner complementary contentinfo dialog form menu menubar
+    alert alertdialog banner complementary contentinfo dialog menu menubar
     navigation search toolbar""".split())
+FORM = "<form>"
+
+# Names of texts that can be longer than the article they stand beside.
+BESIDE_NAMES = frozenset("""
+    ad ads advert advertisement adverts comment comments disqus promo recommended
+    related replies respond sponsored""".split())
+
+# Share of the dense text that is enough for an article, and the least share that
+# lets a name be that of a wrapper around it.
+ENOUGH_SHARE = 0.25
+WRAPPER_SHARE = 0.05
 
 BLOCK_TAGS = frozenset("""
     address article aside blockquote body caption center dd details dialog div
@@ -57,47 +72,77 @@ ENDED_BY_SIBLING = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",),
                     "tr": ("table",), "option": ("select",)}
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+DIGITS = re.compile(r"[0-9]+")
 
+# Marks of the elements around a text, one set for each marked element.
+Marks = tuple[frozenset[str], ...]
+# A line's text, the tags before it, and the regions and articles around it.
+Line = tuple[str, int, tuple[int, ...], tuple[int, ...]]
 
-def _names(value: str | None) -> set[str]:
-    return {w.lower() for w in NAME_WORD.findall(value or "")}
+
+def _names(value: str) -> set[str]:
+    return {w.lower() for w in NAME_WORD.findall(value)}
 
 
 def outside_article(tag: str, attrs: dict[str, str | None]) -> bool:
-    """Whether an element's own marks put it outside the article."""
+    """Whether an element's kind, role or style puts it outside the article."""
     if tag in DROPPED_TAGS:
         return True
     if not attrs or tag in ("html", "body"):
         return False
-    if ("hidden" in attrs or attrs.get("aria-hidden") == "true"
+    return ("hidden" in attrs or attrs.get("aria-hidden") == "true"
             or (attrs.get("role") or "").lower() in DROPPED_ROLES
-            or "display:none" in (attrs.get("style") or "").replace(" ", "").lower()):
-        return True
+            or "display:none" in (attrs.get("style") or "").replace(" ", "").lower())
+
+
+def marks_of(tag: str, attrs: dict[str, str | None]) -> frozenset[str]:
+    """An element's names that speak against its text, without their digits."""
+    if tag in ("html", "body"):
+        return frozenset()
+    form = {FORM} if tag == "form" or (attrs.get("role") or "").lower() == "form" else set()
     if tag in ("article", "main"):
         # Theme names on the article itself say little; only a whole name counts.
-        return bool(DROPPED_NAMES & set((attrs.get("class") or "").lower().split()))
-    return bool(DROPPED_NAMES & (_names(attrs.get("class")) | _names(attrs.get("id"))))
+        return frozenset(form | DROPPED_NAMES & set((attrs.get("class") or "").lower().split()))
+    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split()
+    return frozenset(form | {DIGITS.sub("", n) for n in names if DROPPED_NAMES & _names(n)})
+
+
+def _inside(marks: Marks, wrappers: set[str]) -> bool:
+    return all(names & wrappers for names in marks)
 
 
 class PageLines(HTMLParser):
-    """Collects a page's lines: text, tags seen, and the regions around it."""
+    """Collects a page's lines: marked texts, tags seen, and the regions around them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, region, outside the article
+        # Tag, region, and the marks of the elements so far; None outside the article.
+        self.open: list[tuple[str, int, Marks | None]] = []
         self.regions = 0
-        self.parts: list[str] = []
+        self.parts: list[tuple[str, Marks]] = []
         self.tags = 0
-        self.lines: list[tuple[str, int, tuple[int, ...], tuple[int, ...]]] = []
+        self.found: list[tuple[list[tuple[str, Marks]], int, tuple[int, ...], tuple[int, ...]]] = []
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        self.parts.clear()
-        if text:
+        if any(not text.isspace() for text, _ in self.parts):
             regions = tuple(r for t, r, _ in self.open if t in REGION_TAGS)
             articles = tuple(r for t, r, _ in self.open if t in ("article", "main"))
-            self.lines.append((text, max(1, self.tags), regions, articles))
+            self.found.append((self.parts, self.tags, regions, articles))
             self.tags = 0
+        self.parts = []
+
+    def lines(self, wrappers: set[str] | None) -> list[Line]:
+        """The lines of all texts whose marked elements each have a name among
+        ``wrappers``, or of all texts for None. Tags of other texts count for the
+        line after them."""
+        lines, before = [], 0
+        for parts, tags, regions, articles in self.found:
+            before += tags
+            text = " ".join("".join(t for t, marks in parts if wrappers is None or _inside(marks, wrappers)).split())
+            if text:
+                lines.append((text, max(1, before), regions, articles))
+                before = 0
+        return lines
 
     def close_to(self, depth: int) -> None:
         del self.open[depth:]
@@ -111,7 +156,7 @@ class PageLines(HTMLParser):
             if self.open and self.open[-1][0] == "p":
                 self.open.pop()
         elif tag in ("br", "td", "th"):
-            self.parts.append(" ")
+            self.parts.append((" ", ()))
         if tag in ENDED_BY_SIBLING:
             stop = ENDED_BY_SIBLING[tag]
             for i in range(len(self.open) - 1, -1, -1):
@@ -122,10 +167,16 @@ class PageLines(HTMLParser):
                     break
         if tag in VOID_TAGS:
             return
-        outside = outside_article(tag, dict(attrs))
-        if tag in BLOCK_TAGS or outside:
+        around = self.open[-1][2] if self.open else ()
+        named = dict(attrs)
+        outside, marks = outside_article(tag, named), marks_of(tag, named)
+        if tag in BLOCK_TAGS or outside or marks:
             self.regions += 1
-            self.open.append((tag, self.regions, outside or bool(self.open and self.open[-1][2])))
+            if outside or around is None:
+                around = None
+            elif marks and marks not in around:
+                around = (*around, marks)
+            self.open.append((tag, self.regions, around))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -142,8 +193,9 @@ class PageLines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
-            self.parts.append(data)
+        marks = self.open[-1][2] if self.open else ()
+        if marks is not None:
+            self.parts.append((data, marks))
 
     def close(self) -> None:
         super().close()
@@ -158,16 +210,54 @@ def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
     return np.convolve(ratios, window)[reach:reach + len(ratios)] / mass
 
 
+def dense_lines(lines: list[Line], sigma: float) -> np.ndarray:
+    """Places of the lines that form the clusters of dense text."""
+    ratio = smoothed(np.array([len(text) / tags for text, tags, _, _ in lines]), sigma)
+    return np.flatnonzero(ratio >= min(ratio.std(), ratio.max()))
+
+
+def wrapper_names(page: PageLines, sigma: float) -> set[str]:
+    """Marks that do not count on a page, as its main content lies inside them.
+
+    While the texts without marks hold too little of the dense text, the mark
+    around most of it is taken for a wrapper's. Texts that usually stand beside an
+    article are its content only where there is no other dense text.
+    """
+    if not any(marks for parts, *_ in page.found for _, marks in parts):
+        return set()
+    everything = page.lines(None)
+    sizes: Counter[Marks] = Counter()
+    for i in dense_lines(everything, sigma) if everything else ():
+        for text, marks in page.found[i][0]:
+            sizes[marks] += len(text.strip())
+    total = sum(sizes.values())
+    wrappers: set[str] = set()
+    while True:
+        kept = sum(n for marks, n in sizes.items() if _inside(marks, wrappers))
+        if kept >= ENOUGH_SHARE * total:
+            return wrappers
+        around: Counter[str] = Counter()
+        for marks, n in sizes.items():
+            for name in frozenset().union(*marks) - wrappers:
+                around[name] += n
+        large = [name for name, n in around.items() if n >= WRAPPER_SHARE * total]
+        likely = [name for name in large if not BESIDE_NAMES & _names(name)]
+        if not likely and kept:
+            return wrappers
+        if not large:
+            return wrappers | set(around)
+        wrappers.add(max(likely or large, key=lambda name: (around[name], name)))
+
+
 def main_text(html: str, sigma: float = SIGMA) -> str:
     """The article's blocks in page order, joined by an empty line."""
     page = PageLines()
     page.feed(html)
     page.close()
-    lines = page.lines
+    lines = page.lines(wrapper_names(page, sigma))
     if not lines:
         return ""
-    ratio = smoothed(np.array([len(text) / tags for text, tags, _, _ in lines]), sigma)
-    dense = [lines[i] for i in np.flatnonzero(ratio >= min(ratio.std(), ratio.max()))]
+    dense = [lines[i] for i in dense_lines(lines, sigma)]
     # The region of the clusters: the articles they lie in, or else the
     # innermost element around all of them that holds more than one line.
     region = {line[3][0] for line in dense if line[3]}
