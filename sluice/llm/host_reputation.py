@@ -5,7 +5,8 @@ So each host's share of bad pages is shrunk towards that of its registered
 domain, the domain's towards that of its suffix, and the suffix's towards that
 of all pages, each by a beta-binomial prior whose strength is estimated from how
 much the shares on that level differ. A host is blocked if even the lower bound
-of its share's posterior is too high.
+of its share's posterior is too high. A host without labelled pages is judged by
+its registered domain, or else by its suffix.
 """
 
 from __future__ import annotations
@@ -78,10 +79,13 @@ def _strength(level: DataFrame, prior: Column) -> float:
 
 
 def reputations(outcomes: DataFrame) -> DataFrame:
-    """``(host, pages, bad, mean, lower)`` for each host of ``outcomes (host, bad)``.
+    """``(level, name, pages, bad, mean, lower)`` for each host, registered domain
+    and suffix (the ``level``) of ``outcomes (host, bad)``.
 
     ``bad`` is true or false for each labelled page, or for as many as a column
-    ``pages`` says; null hosts and outcomes are left out. ``lower`` is the lower bound of the posterior share of bad pages.
+    ``pages`` says; null hosts and outcomes are left out. ``lower`` is the lower
+    bound of the posterior share of bad pages: of the host itself, or of a further
+    host of the domain or suffix, which may differ from those seen.
     No page counts twice: a host's prior comes from the other hosts of its domain,
     and a domain's from the other domains of its suffix.
     """
@@ -100,32 +104,51 @@ def reputations(outcomes: DataFrame) -> DataFrame:
     known = staged(hosts.join(totals("domain"), "domain").join(totals("suffix"), "suffix"), "hosts")
     bad, pages = known.agg(F.sum("bad"), F.sum("pages")).first()
     overall = F.lit(min(max((bad or 0) / max(1, pages or 0), 1e-3), 0.999))
-    suffixes = totals("suffix").select(c("suffix_pages").alias("pages"), c("suffix_bad").alias("bad"))
-    by_suffix = mean(overall, _strength(suffixes, overall), c("suffix_bad") - c("domain_bad"),
+    suffixes = totals("suffix").select(c("suffix").alias("name"), c("suffix_pages").alias("pages"),
+                                       c("suffix_bad").alias("bad"), overall.alias("prior"))
+    suffix_strength = _strength(suffixes, overall)
+    by_suffix = mean(overall, suffix_strength, c("suffix_bad") - c("domain_bad"),
                      c("suffix_pages") - c("domain_pages"))
-    domains = known.withColumn("prior", by_suffix).groupBy("domain").agg(
+    domains = known.withColumn("prior", by_suffix).groupBy(c("domain").alias("name")).agg(
         F.first("domain_pages").alias("pages"), F.first("domain_bad").alias("bad"), F.first("prior").alias("prior"))
-    by_domain = mean(by_suffix, _strength(domains, c("prior")), c("domain_bad") - c("bad"),
-                     c("domain_pages") - c("pages"))
-    own = known.withColumn("prior", by_domain)
-    strength = _strength(own, c("prior"))
-    own = own.withColumn("mean", mean(c("prior"), strength, c("bad"), c("pages")))
-    spread = F.sqrt(c("mean") * (1 - c("mean")) / (c("pages") + strength + 1))
-    return own.select("host", "pages", "bad", "mean", F.greatest(
-        F.lit(0.0), c("mean") - BOUND_DEVIATIONS * spread).alias("lower"))
+    domain_strength = _strength(domains, c("prior"))
+    by_domain = mean(by_suffix, domain_strength, c("domain_bad") - c("bad"), c("domain_pages") - c("pages"))
+    own = known.select(c("host").alias("name"), "pages", "bad", by_domain.alias("prior"))
+    host_strength = _strength(own, c("prior"))
+
+    def posterior(level: str, rows: DataFrame, strength: float, below: list[float]) -> DataFrame:
+        # The variance of a share is mean * (1 - mean) but for a part that each
+        # level leaves: n / (n + 1) where its prior is worth n pages.
+        left = (c("pages") + strength) / (c("pages") + strength + 1)
+        for n in below:
+            left = left * (n / (n + 1))
+        rows = rows.withColumn("mean", mean(c("prior"), strength, c("bad"), c("pages")))
+        spread = F.sqrt(c("mean") * (1 - c("mean")) * (1 - left))
+        return rows.select(F.lit(level).alias("level"), "name", "pages", "bad", "mean", F.greatest(
+            F.lit(0.0), c("mean") - BOUND_DEVIATIONS * spread).alias("lower"))
+
+    return (posterior("host", own, host_strength, [])
+            .unionByName(posterior("domain", domains, domain_strength, [host_strength]))
+            .unionByName(posterior("suffix", suffixes, suffix_strength, [domain_strength, host_strength])))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str]],
                url_col: str = "url", max_bad_share: float = MAX_BAD_SHARE) -> DataFrame:
     """``pages`` with ``host, path, rule, verdict``; columns of these names are replaced.
 
-    The longest fitting rule decides; elsewhere the host's reputation does. Hosts
-    without labelled pages are allowed.
+    The longest fitting rule decides; elsewhere the host's reputation does, or that
+    of the nearest level above it with labelled pages. Hosts without any are allowed.
     """
     host, path = host_of(F.col(url_col)), path_of(F.col(url_col))
     judged = pages.drop("host", "path", "rule", "verdict").withColumn("host", host).withColumn("path", path)
     judged = judged.withColumn("__rule", first_rule(F.col("host"), F.col("path"), rules))
-    blocked = reputations(outcomes).where(F.col("lower") > max_bad_share).select(
+    known = staged(reputations(outcomes), "reputations")
+    hosts = judged.select("host").distinct().withColumn("domain", domain_of(F.col("host"))).withColumn(
+        "suffix", suffix_of(F.col("host")))
+    for level in ("host", "domain", "suffix"):
+        hosts = hosts.join(known.where(F.col("level") == level).select(
+            F.col("name").alias(level), (F.col("lower") > max_bad_share).alias(f"bad_{level}")), level, "left")
+    blocked = hosts.where(F.coalesce("bad_host", "bad_domain", "bad_suffix")).select(
         "host", F.lit("block").alias("__by_host"))
     return judged.join(blocked, "host", "left").select(
         *[c for c in pages.columns if c not in ("host", "path", "rule", "verdict")], "host", "path",
