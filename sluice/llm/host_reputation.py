@@ -148,8 +148,9 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str
     for level in ("host", "domain", "suffix"):
         hosts = hosts.join(known.where(F.col("level") == level).select(
             F.col("name").alias(level), (F.col("lower") > max_bad_share).alias(f"bad_{level}")), level, "left")
-    blocked = hosts.where(F.coalesce("bad_host", "bad_domain", "bad_suffix")).select(
-        "host", F.lit("block").alias("__by_host"))
+    # Once written, a short list is known to be short, and pages need not be dealt out by host.
+    blocked = staged(hosts.where(F.coalesce("bad_host", "bad_domain", "bad_suffix")).select(
+        "host", F.lit("block").alias("__by_host")), "blocked-hosts")
     return judged.join(blocked, "host", "left").select(
         *[c for c in pages.columns if c not in ("host", "path", "rule", "verdict")], "host", "path",
         F.col("__rule.rule").alias("rule"),
