@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import (byte_bpe, host_reputation, html_text, imatch, metric_search, packing,
-                        quality_rules, secret_scan, simhash)
+from sluice.llm import (byte_bpe, collocations, host_reputation, html_text, imatch, lexical_search,
+                        metric_search, packing, quality_rules, repeated_text, secret_scan, simhash)
 from sluice.llm.common import staged, table, text_of
 from sluice.llm.neighbours import deal_in_order, following
 
@@ -135,3 +135,19 @@ def lexicon_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         imatch.as_text(F.col("edited")).alias("edited_fingerprint"),
         imatch.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
         imatch.likeness(F.col("own"), F.col("next")).alias("near_next"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item's words."""
+    return lexical_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def tight_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 tightest phrases of each language."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses as repeated passages, and a digest of the rest."""
+    kept = repeated_text.remove_repeated_text(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
