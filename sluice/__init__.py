@@ -20,7 +20,7 @@ __all__ = ["GATE_KEY", "LANES", "__version__"]
 
 # Library version. Job outputs and stream checkpoints live under a folder
 # named after it, so a new version never resumes an older version's state.
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 # Control key whose updates drive the gate.
 GATE_KEY = "standby_gate"

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.operators import backlog as views
+from sluice.operators import flags as flag_ops
 from sluice.operators import gate as gate_ops
-from sluice.operators.blocks import DEFAULT_ROWS_PER_BLOCK
-from sluice.operators.records import dedupe_positions
+from sluice.operators.blocks import DEFAULT_ROWS_PER_BLOCK, block_geometry
+from sluice.operators.records import dedupe_positions, gate_records
 from sluice.plans.common import gate_result, output_dir, seq_geometry, tagged_records
 from sluice.sources import schemas, tables
 from sluice.sources.sinks import read_written, write_table
@@ -162,3 +163,20 @@ def sink_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     out = output_dir(spark, "sink_roundtrip", base_dir) + "/released"
     write_table(rows, out, ["lane"])
     return read_written(spark, out, schema=schemas.RELEASED)
+
+
+def account_gates(txns: DataFrame, updates: DataFrame, out: str,
+                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """A gate of its own for every account, so that one blocked account holds up no other.
+
+    ``updates (seq, flag_key, flag, ts)`` name the account they are for: any flag blocks it
+    and a null lifts the block. An open record releases its account's held ones. The
+    decisions are written to ``out``, partitioned by status, as in the other gate jobs.
+    """
+    geometry = block_geometry(txns.select("seq"), "seq", rows_per_block)
+    tagged = flag_ops.attach_own_flag(gate_records(txns), updates, rows_per_block=rows_per_block)
+    decided = gate_ops.hold_and_release(tagged.withColumn("is_open", F.col("flag").isNull()), "per_key",
+                                        geometry=geometry, stage_path=f"{out}/release")
+    rows = decided.select("seq", "lane", "key", "value", "ts", "flag", "release_seq", "emit_pos", "emit_ts", "status")
+    write_table(rows, f"{out}/decisions", ["status"])
+    return read_written(txns.sparkSession, f"{out}/decisions", like=rows)

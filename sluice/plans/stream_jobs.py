@@ -9,6 +9,8 @@ over, and adding files to the input folder feeds the next run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ from sluice.operators import store as store_ops
 from sluice.plans.common import output_dir
 from sluice.plans.store_jobs import GATE_GROUP
 from sluice.session import prepare
-from sluice.sources import schemas, tables
+from sluice.sources import broker, schemas, tables
 from sluice.sources.sinks import write_table
-from sluice.streaming import gate_stream
+from sluice.streaming import gate_stream, parking
 from sluice.streaming.operators import dedupe_stream, interval_join_stream
 from sluice.streaming.sources import log_stream
 
@@ -34,6 +36,7 @@ def _gate(spark: SparkSession, base_dir: str, job: str, mode: str) -> str:
     prepare(spark)
     root = output_dir(spark, job, base_dir)
     gate_stream.run_gate_stream(spark, base_dir, root, mode).awaitTermination()
+    gate_stream.settle(spark, gate_stream.GateBatches(root, mode))
     return root
 
 
@@ -78,6 +81,7 @@ def stream_hold_release_restore(spark: SparkSession, base_dir: str, group: str =
     starts = store_ops.latest_commits(tables.commit_log(spark, base_dir)).where(F.col("group_id") == group)
     restored = store_ops.decode_lists(store_ops.store_snapshot(tables.store_changelog(spark, base_dir)))
     gate_stream.resume_gate_stream(spark, base_dir, root, starts, restored, **options).awaitTermination()
+    gate_stream.settle(spark, gate_stream.ResumedGateBatches(root))
     columns = ["origin", "seq", "list_pos", "lane", "key", "value", "release_seq", "status"]
     new = _released(spark, root).withColumn("origin", F.lit("new")).withColumn(
         "list_pos", F.lit(None).cast("int")).select(*columns)
@@ -136,6 +140,32 @@ def stream_gate_route(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def stream_park_and_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The buffering gate as a standing stream: every record, passed, replayed or still parked."""
+    prepare(spark)
+    root = output_dir(spark, "stream_park_and_replay", base_dir)
+    batches = parking.ParkingBatches(root)
+    gate_stream.run_gate_stream(spark, base_dir, root, batches=batches).awaitTermination()
+    gate_stream.settle(spark, batches)
+    return parking.parked_and_passed(spark, root)
+
+
+def serve_broker(txn_records: DataFrame, flag_records: DataFrame, root: str,
+                 send: Callable[[DataFrame, int], None], available_now: bool = False) -> tuple:
+    """Run the level gate as a service between broker logs.
+
+    ``txn_records`` and ``flag_records`` are streams in the broker's column form, from
+    whatever source the caller has. ``send(rows, batch_id)`` gets each batch's released
+    records in the broker's column form, with the lane and position by which a reader drops
+    what is sent again after a failure. Returns the running query, and its batches, which
+    ``gate_stream.settle`` takes once the control log is complete.
+    """
+    batches = gate_stream.GateBatches(root, send=lambda rows, batch_id: send(broker.outgoing(rows), batch_id))
+    query = gate_stream.start_gate(broker.transactions(txn_records), broker.flag_updates(flag_records),
+                                   batches, available_now)
+    return query, batches
+
+
 class LatestFlagBatches:
     """Per batch: upsert the control updates into the keyed latest-value
     table. Deletes are kept in state as null values, so a late, older update

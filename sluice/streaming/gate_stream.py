@@ -1,15 +1,22 @@
 """Standing-query forms of the gate jobs.
 
-The transaction and control streams are read with declared schemas. A run first
-takes in every control update that has arrived, so that no record is judged
-before its flag is known, and then processes the transactions: each micro-batch
-goes through ``foreachBatch`` with the same distributed batch operators the batch
-jobs use. What must survive between batches lives in small versioned state
-tables under the query's folder, one version per batch id:
-
-* ``state/flags``      the control updates seen so far (the as-of history), by
-                       the batches of their own stream;
+The transaction log and the control log are read as one stream, so that news on either
+starts a micro-batch, which goes through ``foreachBatch`` with the same distributed
+operators as the batch jobs. A record is judged only once the control log has been read
+past its time; until then it waits, and in the holding gates all later records of its
+lane wait with it. So it does not matter which log is ahead.
+
+The control log counts as complete up to the time of the last ``PROGRESS_KEY`` update,
+and up to ``lateness`` before that of any other update. While the control log is quiet,
+its writer sends ``PROGRESS_KEY`` updates to keep records moving. ``settle`` shows what
+the gate would do if no further update came.
+
+What must survive between batches lives in small versioned state tables under the
+query's folder, one version per batch id:
+
+* ``state/flags``      the control updates seen so far (the as-of history);
 * ``state/seen``       positions processed, by batch and day of the log time;
+* ``state/waiting``    records that wait for the control log;
 * ``state/held``       records held by each batch, append-only, with their open
                        test;
 * ``state/marks``      per lane (per account for the per-account gate): up to
@@ -17,8 +24,8 @@ tables under the query's folder, one version per batch id:
                        batch it may hold records;
 * ``state/lanes``      per lane: records emitted so far, the last open/closed
                        state and the highest position processed;
-* ``input``            each batch's new records with their flag, written once
-                       so the batch's later steps read them instead of the source.
+* ``input``            each batch's records with their flag, written once so the
+                       batch's later steps read them instead of the source.
 
 Outputs are written per batch id and replaced when Spark replays a batch after
 a failure, so each record lands exactly once. A batch reads only the state
@@ -31,11 +38,13 @@ it, and fail when a new record lies below one that was already processed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice import GATE_KEY
 from sluice.functions.expressions import gate_open, stamp
 from sluice.operators import flags as flag_ops
 from sluice.operators import gate as gate_ops
@@ -53,6 +62,8 @@ HELD_SCHEMA = T.StructType([
     T.StructField("is_open", T.BooleanType()),
 ])
 
+WAITING_SCHEMA = T.StructType(HELD_SCHEMA.fields[:5])
+
 LANE_SCHEMA = T.StructType([
     T.StructField("lane", T.IntegerType()),
     T.StructField("emitted", T.LongType()),
@@ -78,13 +89,20 @@ def _mark_schema(scope: str) -> T.StructType:
 
 FLAG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
+    T.StructField("flag_key", T.StringType()),
     T.StructField("flag", T.StringType()),
     T.StructField("ts", T.TimestampType()),
 ])
 
 _TXN_COLS = ["seq", "lane", "key", "value", "ts"]
 
-MODES = ("level", "level_inline", "per_key", "edge", "edge_deferred", "drop", "route")
+# Control updates with this key say that the control log is complete up to their time.
+PROGRESS_KEY = "complete_to"
+# How long after its own time any other control update may still arrive.
+LATENESS = timedelta(hours=1)
+
+STATELESS = ("drop", "route")
+MODES = (*gate_ops.POLICIES, *STATELESS)
 
 
 class OutOfOrder(ValueError):
@@ -96,39 +114,35 @@ def unseen(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
 
     Copies of a record share their position and log time, so only the positions
     of the batch's own days are read. The batch's positions are written for the
-    batches after it.
+    batches after it. Positions count per lane where the rows have one.
     """
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(["seq"]).withColumn("__day", F.to_date("log_ts"))
+    place = [c for c in ("lane", "seq") if c in batch.columns]
+    rows = batch.dropDuplicates(place).withColumn("__day", F.to_date("log_ts"))
     base = f"{root}/state/seen"
     if batch_id > 0 and _exists(spark, base):
         days = [r[0] for r in rows.select("__day").distinct().collect()]
-        seen = (spark.read.schema("seq BIGINT, batch BIGINT, day DATE").parquet(base)
+        seen = (spark.read.schema("lane INT, seq BIGINT, batch BIGINT, day DATE").parquet(base)
                 .where((F.col("batch") < batch_id) & F.col("day").isin(days)))
-        rows = rows.join(seen.select("seq", F.col("day").alias("__day")), ["seq", "__day"], "left_anti")
-    write_table(rows.select("seq", F.col("__day").alias("day")), f"{base}/batch={batch_id}", ["day"])
+        rows = rows.join(seen.select(*place, F.col("day").alias("__day")), [*place, "__day"], "left_anti")
+    write_table(rows.select(*place, F.col("__day").alias("day")), f"{base}/batch={batch_id}", ["day"])
     return rows.drop("__day")
 
 
-class FlagBatches:
-    """Adds each batch of control updates to the gate's flag history."""
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_table(batch.where(F.col("flag_key") == F.lit(GATE_KEY)).select("seq", "flag", "ts"),
-                    f"{self.root}/state/flags/batch={batch_id}")
-
-
 class GateBatches:
     """The per-batch work of a stream gate (``foreachBatch`` callable)."""
 
-    def __init__(self, root: str, mode: str = "level"):
+    # What is kept of a record until it is judged.
+    record = WAITING_SCHEMA
+
+    def __init__(self, root: str, mode: str = "level", lateness: timedelta = LATENESS,
+                 send: Callable[[DataFrame, int], None] | None = None):
         if mode not in MODES:
             raise ValueError(f"unknown mode {mode!r}; expected one of {MODES}")
         self.root = root.rstrip("/")
         self.mode = mode
+        self.lateness = lateness
+        self.send = send
 
     # -- state tables -----------------------------------------------------
     def _path(self, name: str, batch_id: int) -> str:
@@ -141,35 +155,62 @@ class GateBatches:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(path)
 
-    def _flag_history(self, spark: SparkSession) -> DataFrame:
-        base = f"{self.root}/state/flags"
-        if not _exists(spark, base):
-            return spark.createDataFrame([], FLAG_SCHEMA)
-        return spark.read.schema(FLAG_SCHEMA).parquet(base)
+    def _take_updates(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, datetime | None]:
+        """The gate's history with the batch's control updates, and up to when it is complete."""
+        write_table(batch.where(F.col("flag_key").isNotNull()).select(*FLAG_SCHEMA.fieldNames()),
+                    self._path("flags", batch_id))
+        known = (batch.sparkSession.read.schema(T.StructType([*FLAG_SCHEMA.fields, T.StructField("batch", T.LongType())]))
+                 .parquet(f"{self.root}/state/flags").where(F.col("batch") <= batch_id))
+        shown = F.when(F.col("flag_key") == PROGRESS_KEY, F.col("ts")).otherwise(F.col("ts") - F.lit(self.lateness))
+        return flag_ops.gate_updates(known), known.agg(F.max(shown)).first()[0]
+
+    def _new_records(self, batch: DataFrame) -> DataFrame:
+        """The batch's transactions that the gate has to judge."""
+        return batch.where(F.col("flag_key").isNull() & F.col("value").isNotNull())
+
+    def _with_turn(self, records: DataFrame, complete_to: datetime | None) -> DataFrame:
+        """``__now``: whether a record can be judged, or must wait for the control log."""
+        known = F.coalesce(F.col("ts") <= F.lit(complete_to).cast("timestamp"), F.lit(False))
+        if self.mode in STATELESS:
+            return records.withColumn("__now", known)
+        # One row per lane: a broadcast bounded by the lane count.
+        stops = F.broadcast(records.where(~known).groupBy("lane").agg(F.min("seq").alias("__stop")))
+        return (records.join(stops, "lane", "left")
+                .withColumn("__now", F.col("__stop").isNull() | (F.col("seq") < F.col("__stop"))).drop("__stop"))
 
     # -- one micro-batch --------------------------------------------------
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int, complete: bool = False) -> None:
+        """Take in a batch of both logs; ``complete`` judges all records that wait, too."""
         spark = batch.sparkSession
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+        updates, complete_to = self._take_updates(batch, batch_id)
         lanes = self._read_state(spark, "lanes", LANE_SCHEMA, batch_id - 1)
-        arrived = unseen(batch.where(F.col("value").isNotNull()), self.root, batch_id).select(*_TXN_COLS)
-        # The batch's records, tagged with their flag, are written once;
-        # everything below reads the written copy instead of re-scanning the
-        # source, and a lost executor does not send the batch back to it.
-        tagged = flag_ops.attach_flag(arrived, self._flag_history(spark))
+        waiting = self._read_state(spark, "waiting", self.record, batch_id - 1)
+        arrived = unseen(self._new_records(batch), self.root, batch_id).select(*self.record.fieldNames())
+        # The records, tagged with their flag, are written once; everything below
+        # reads the written copy instead of re-scanning the source, and a lost
+        # executor does not send the batch back to it.
+        tagged = flag_ops.attach_flag(waiting.unionByName(arrived), updates)
         write_table(tagged, f"{self.root}/input/batch={batch_id}")
         tagged = spark.read.schema(tagged.schema).parquet(f"{self.root}/input/batch={batch_id}")
-        if self.mode in ("drop", "route"):
-            self._stateless(tagged, lanes, batch_id)
-            return
-        # One row per lane: a broadcast bounded by the lane count.
-        below = tagged.join(F.broadcast(lanes), "lane").where(F.col("seq") <= F.col("max_seq")).first()
-        if below is not None:
-            raise OutOfOrder(f"lane {below['lane']}: new record at {below['seq']}, but the lane "
-                             f"has been processed up to {below['max_seq']}")
-        self._gate(tagged, lanes, batch_id)
-
-    def _stateless(self, tagged: DataFrame, lanes: DataFrame, batch_id: int) -> None:
+        tagged = tagged.withColumn("__now", F.lit(True)) if complete else self._with_turn(tagged, complete_to)
+        write_table(tagged.where("not __now").select(*self.record.fieldNames()), self._path("waiting", batch_id))
+        tagged = tagged.where("__now").drop("__now")
+        if self.mode in STATELESS:
+            self._stateless(tagged, lanes, batch_id, updates if complete else
+                            updates.where(F.col("ts") <= F.lit(complete_to).cast("timestamp")))
+        else:
+            below = tagged.join(F.broadcast(lanes), "lane").where(F.col("seq") <= F.col("max_seq")).first()
+            if below is not None:
+                raise OutOfOrder(f"lane {below['lane']}: new record at {below['seq']}, but the lane "
+                                 f"has been processed up to {below['max_seq']}")
+            self._gate(tagged, lanes, batch_id)
+        if self.send:
+            passed = "output" if self.mode == "route" else "out"
+            self.send(spark.read.parquet(f"{self.root}/{passed}/batch={batch_id}"), batch_id)
+
+    def _stateless(self, tagged: DataFrame, lanes: DataFrame, batch_id: int, updates: DataFrame) -> None:
+        """Judge records on their own; ``updates`` is the history as far as it is complete."""
         out = f"{self.root}/out/batch={batch_id}"
         if self.mode == "drop":
             rows = (tagged.where(gate_open("flag", "exact_active"))
@@ -307,13 +348,16 @@ class ResumedGateBatches(GateBatches):
     ever has releases all of them; they are written to ``restored``.
     """
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def _new_records(self, batch: DataFrame) -> DataFrame:
         # One row per lane: a broadcast bounded by the lane count.
-        starts = F.broadcast(spark.read.parquet(f"{self.root}/state/starts"))
-        ahead = batch.join(starts, "lane", "left").where(
+        starts = F.broadcast(batch.sparkSession.read.parquet(f"{self.root}/state/starts"))
+        ahead = super()._new_records(batch).join(starts, "lane", "left").where(
             F.col("position").isNull() | (F.col("seq") >= F.col("position")))
-        super().__call__(ahead.select(*batch.columns), batch_id)
+        return ahead.select(*batch.columns)
+
+    def __call__(self, batch: DataFrame, batch_id: int, complete: bool = False) -> None:
+        super().__call__(batch, batch_id, complete)
+        spark = batch.sparkSession
         earlier = self._read_state(spark, "marks", _mark_schema("lane"), batch_id - 1)
         first = (spark.read.parquet(f"{self.root}/decided/batch={batch_id}").where("status = 'direct'")
                  .groupBy("lane").agg(F.min("seq").alias("release_seq")).join(earlier, "lane", "left_anti"))
@@ -329,30 +373,59 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def last_number(spark: SparkSession, path: str, prefix: str = "") -> int | None:
+    """The largest number after ``prefix`` among the names in a folder; null without any."""
+    if not _exists(spark, path):
+        return None
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    names = [f.getPath().getName() for f in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)]
+    return max((int(n.removeprefix(prefix)) for n in names if n.removeprefix(prefix).isdigit()), default=None)
+
+
+def start_gate(records: DataFrame, controls: DataFrame, batches: GateBatches, available_now: bool = False):
+    """Start a gate over two streams from any source; return the StreamingQuery.
+
+    ``records`` has the columns ``seq, lane, key, value, ts`` and, where a copy of a record
+    may have another ``ts``, ``log_ts``; ``controls`` has ``seq, flag_key, flag, ts``.
+    ``batches.send(rows, batch_id)``, if given, gets each batch's released rows. After a
+    failure it gets a batch again, with the same rows. With ``available_now`` the query
+    takes what is there and stops; on the next start it continues from its checkpoint.
+    """
+    if "log_ts" not in records.columns:
+        records = records.withColumn("log_ts", F.col("ts"))
+    both = records.select(*_TXN_COLS, "log_ts").unionByName(
+        controls.where(F.col("flag_key").isNotNull()).select(*FLAG_SCHEMA.fieldNames()), allowMissingColumns=True)
+    writer = both.writeStream.foreachBatch(batches).option("checkpointLocation", f"{batches.root}/checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def settle(spark: SparkSession, batches: GateBatches) -> None:
+    """Judge all records that still wait, as if the control log ended where it was read to.
+
+    The query must have stopped. Its outputs and state then show the result over all that
+    was read. This is written as the batch that comes next, so it is replaced when the
+    query goes on, and no update that arrives later comes too late. Rows passed to
+    ``batches.send`` cannot be replaced: with it, settle only a control log that is complete.
+    """
+    done = last_number(spark, f"{batches.root}/checkpoint/commits")
+    nothing = spark.createDataFrame([], T.StructType(
+        [*WAITING_SCHEMA.fields, T.StructField("log_ts", T.TimestampType()), *FLAG_SCHEMA.fields[1:3]]))
+    batches(nothing, 0 if done is None else done + 1, complete=True)
+
+
 def run_gate_stream(spark: SparkSession, base_dir: str, root: str, mode: str = "level",
                     max_files_per_trigger: int | None = None, txn_path: str | None = None,
                     flag_path: str | None = None, available_now: bool = True,
                     batches: GateBatches | None = None):
-    """Start the stream gate over the logs and return the StreamingQuery.
+    """Start the stream gate over logs in Parquet files and return the StreamingQuery.
 
-    Control updates that have arrived are taken in before it starts. With
-    ``available_now`` it processes what is there and stops; the same ``root``
-    continues from its checkpoint on the next start. Otherwise a second query
-    keeps the flag history current. ``batches`` replaces the work of ``mode``.
+    See ``start_gate`` for ``available_now``. ``batches`` replaces the work of ``mode``.
     """
     txns = (read_stream(spark, txn_path, schemas.TXN_LOG, max_files_per_trigger) if txn_path
             else log_stream(spark, base_dir, "txn_log", max_files_per_trigger))
     flags = (read_stream(spark, flag_path, schemas.FLAG_LOG, max_files_per_trigger) if flag_path
              else log_stream(spark, base_dir, "flag_log", max_files_per_trigger))
-    history = flags.writeStream.foreachBatch(FlagBatches(root)).option(
-        "checkpointLocation", f"{root}/checkpoint-flags")
-    history.trigger(availableNow=True).start().awaitTermination()
-    if not available_now:
-        history.start()
-    writer = (txns.writeStream.foreachBatch(batches or GateBatches(root, mode))
-              .option("checkpointLocation", f"{root}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_gate(txns, flags, batches or GateBatches(root, mode), available_now)
 
 
 def resume_gate_stream(spark: SparkSession, base_dir: str, root: str, starts: DataFrame,
@@ -380,10 +453,7 @@ def read_output(spark: SparkSession, root: str, name: str = "out") -> DataFrame:
 
 def last_batch(spark: SparkSession, root: str) -> int | None:
     """The last batch id whose state was completed (lane state written last)."""
-    base = f"{root}/state/lanes"
-    if not _exists(spark, base):
-        return None
-    return spark.read.parquet(base).select("batch").agg(F.max("batch")).first()[0]
+    return last_number(spark, f"{root}/state/lanes", "batch=")
 
 
 def current_held(spark: SparkSession, root: str, scope: str = "lane") -> DataFrame | None:
@@ -407,11 +477,5 @@ def current_held(spark: SparkSession, root: str, scope: str = "lane") -> DataFra
 
 def latest_state(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The newest version of a state table or view, read without running the stream."""
-    base = f"{root}/{name}"
-    if not _exists(spark, base):
-        return None
-    versions = spark.read.parquet(base).select("batch").distinct()
-    last = versions.agg(F.max("batch")).first()[0]
-    if last is None:
-        return None
-    return spark.read.parquet(f"{base}/batch={last}")
+    last = last_number(spark, f"{root}/{name}", "batch=")
+    return None if last is None else spark.read.parquet(f"{root}/{name}/batch={last}")

@@ -99,6 +99,7 @@ def test_records_wait_for_their_flags(spark, sf_small, mode):
     _pieces(f"{sf_small}/flag_log.parquet", f"{work}/flags", 5)
     gate_stream.run_gate_stream(spark, work, f"{work}/gate", mode, 1, f"file://{work}/txn",
                                 f"file://{work}/flags").awaitTermination()
+    gate_stream.settle(spark, gate_stream.GateBatches(f"{work}/gate", mode))
     out = gate_stream.read_output(spark, f"{work}/gate").select(*gate_ops.OUTPUT_COLUMNS)
     assert _rows(out) == _rows(gate_result(spark, sf_small, mode).where("status != 'pending'"))
 
@@ -109,6 +110,7 @@ def test_stateless_streams_take_files_in_any_order(spark, sf_small):
     _pieces(f"{sf_small}/flag_log.parquet", f"{folder}/flag_log.parquet", 2)
     root = f"{folder}/gate"
     gate_stream.run_gate_stream(spark, f"file://{folder}", root, "drop", 1).awaitTermination()
+    gate_stream.settle(spark, gate_stream.GateBatches(root, "drop"))
     want = routing_jobs.gate_drop(spark, sf_small)
     assert _rows(gate_stream.read_output(spark, root).select(*want.columns)) == _rows(want)
     counted = stream_jobs.stream_observe_counts(spark, f"file://{folder}")
@@ -121,3 +123,4 @@ def test_holding_gates_refuse_records_out_of_order(spark, sf_small):
     query = gate_stream.run_gate_stream(spark, sf_small, f"{work}/gate", "level", 1, f"{work}/txn")
     with pytest.raises(Exception, match="OutOfOrder"):
         query.awaitTermination()
+        gate_stream.settle(spark, gate_stream.GateBatches(f"{work}/gate"))

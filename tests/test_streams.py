@@ -54,6 +54,7 @@ def test_stream_gate_equals_batch_across_restart(spark, sf_small, mode):
     for c in chunks[2:]:
         os.link(c, os.path.join(txn_dir, os.path.basename(c)))
     run()  # resumes from the checkpoint
+    gate_stream.settle(spark, gate_stream.GateBatches(root, mode))
 
     streamed = gate_stream.read_output(spark, root).select(*gate_ops.OUTPUT_COLUMNS)
     batch = gate_result(spark, sf_small, mode).where(F.col("status") != "pending")
