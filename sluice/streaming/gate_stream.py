@@ -19,6 +19,9 @@ query's folder, one version per batch id:
 * ``state/waiting``    records that wait for the control log;
 * ``state/held``       records held by each batch, append-only, with their open
                        test;
+* ``state/merged``     every 20 batches all records still held, in segments by lane or
+                       account, so that a batch reads no older ``held`` tables and, of
+                       the merged ones, only the segments of what it releases;
 * ``state/marks``      per lane (per account for the per-account gate): up to
                        which position its backlog is released, and since which
                        batch it may hold records;
@@ -41,7 +44,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +65,8 @@ HELD_SCHEMA = T.StructType([
     T.StructField("is_open", T.BooleanType()),
 ])
 
+MERGED_SCHEMA = T.StructType([*HELD_SCHEMA.fields, T.StructField("segment", T.IntegerType())])
+
 WAITING_SCHEMA = T.StructType(HELD_SCHEMA.fields[:5])
 
 LANE_SCHEMA = T.StructType([
@@ -101,6 +106,10 @@ PROGRESS_KEY = "complete_to"
 # How long after its own time any other control update may still arrive.
 LATENESS = timedelta(hours=1)
 
+# Batches after which the held records are merged, and the segments they are merged into.
+MERGE_EVERY = 20
+SEGMENTS = 64
+
 STATELESS = ("drop", "route")
 MODES = (*gate_ops.POLICIES, *STATELESS)
 
@@ -129,6 +138,39 @@ def unseen(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
     return rows.drop("__day")
 
 
+def segment(scope: str) -> Column:
+    """The segment of the merged backlog that a lane or an account belongs to."""
+    return F.pmod(F.xxhash64(scope), F.lit(SEGMENTS)).cast("int")
+
+
+def merged_batch(batch_id: int) -> int:
+    """The last batch up to ``batch_id`` that merged the held records; negative before the first."""
+    return (batch_id + 1) // MERGE_EVERY * MERGE_EVERY - 1
+
+
+def held_rows(spark: SparkSession, root: str, last: int, since: int = 0, segments: list[int] | None = None,
+              merged: int | None = None) -> DataFrame:
+    """What batches ``since`` to ``last`` held, released records among them: the batches
+    after the last merge, and of the merged records the given segments."""
+    merged = merged_batch(last) if merged is None else merged
+    held = (spark.read.schema(T.StructType([*HELD_SCHEMA.fields, T.StructField("batch", T.LongType())]))
+            .parquet(f"{root}/state/held")
+            .where((F.col("batch") >= max(since, merged + 1)) & (F.col("batch") <= last)).drop("batch"))
+    if merged < 0 or since > merged:
+        return held
+    kept = spark.read.schema(MERGED_SCHEMA).parquet(f"{root}/state/merged/batch={merged}")
+    if segments is not None:
+        kept = kept.where(F.col("segment").isin(segments))
+    return held.unionByName(kept.drop("segment"))
+
+
+def unreleased(held: DataFrame, marks: DataFrame, scope: str) -> DataFrame:
+    """Held records that no mark says are released."""
+    joined = null_safe_join(held, marks.select(scope, "through"), [scope], "left")
+    return (joined.where(F.col("through").isNull() | (F.col("seq") > F.col("through")))
+            .select(*HELD_SCHEMA.fieldNames()))
+
+
 class GateBatches:
     """The per-batch work of a stream gate (``foreachBatch`` callable)."""
 
@@ -284,27 +326,34 @@ class GateBatches:
     def _backlog(self, spark: SparkSession, triggered: DataFrame, marks: DataFrame, scope: str,
                  batch_id: int) -> DataFrame:
         """Held records of the triggered scopes that are not yet released."""
-        base = f"{self.root}/state/held"
-        if batch_id == 0 or not _exists(spark, base):
-            return spark.createDataFrame([], HELD_SCHEMA)
         wanted = null_safe_join(triggered.select(scope), marks, [scope], "left")
-        since = wanted.agg(F.min(F.coalesce(F.col("since"), F.lit(0)))).first()[0]
-        if since is None:
+        found = wanted.agg(F.min(F.coalesce(F.col("since"), F.lit(0))).alias("since"),
+                           F.collect_set(segment(scope)).alias("segments")).first()
+        if batch_id == 0 or found["since"] is None:
             return spark.createDataFrame([], HELD_SCHEMA)
-        with_batch = T.StructType(HELD_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-        held = (spark.read.schema(with_batch).parquet(base)
-                .where((F.col("batch") >= F.lit(since)) & (F.col("batch") < F.lit(batch_id))))
+        held = held_rows(spark, self.root, batch_id - 1, found["since"], found["segments"])
         held = null_safe_join(held, wanted.select(scope, "through"), [scope])
         return (held.where(F.col("through").isNull() | (F.col("seq") > F.col("through")))
                 .select(*HELD_SCHEMA.fieldNames()))
 
     def _advance_marks(self, triggered: DataFrame, marks: DataFrame, scope: str,
                        batch_id: int) -> None:
-        """Release marks after the batch: one row per scope ever triggered."""
+        """Release marks after the batch, and every ``MERGE_EVERY`` batches the held
+        records merged into segments. These leave released records out, so accounts need
+        no marks from before."""
         fresh = triggered.select(scope, F.col("__through").alias("through"),
                                  F.lit(batch_id).cast("long").alias("since"))
-        kept = null_safe_join(marks, triggered.select(scope), [scope], "left_anti")
-        write_table(kept.unionByName(fresh), self._path("marks", batch_id))
+        kept = null_safe_join(marks, triggered.select(scope), [scope], "left_anti").unionByName(fresh)
+        write_table(kept, self._path("marks", batch_id))
+        if merged_batch(batch_id) != batch_id:
+            return
+        spark = triggered.sparkSession
+        marks = self._read_state(spark, "marks", _mark_schema(scope), batch_id)
+        held = held_rows(spark, self.root, batch_id, merged=batch_id - MERGE_EVERY)
+        write_table(unreleased(held, marks, scope).withColumn("segment", segment(scope)),
+                    self._path("merged", batch_id), ["segment"])
+        if scope == "key":
+            write_table(marks.limit(0), self._path("marks", batch_id))
 
     def _advance_depth(self, spark: SparkSession, still: DataFrame, released: DataFrame,
                        batch_id: int) -> None:
@@ -463,16 +512,8 @@ def current_held(spark: SparkSession, root: str, scope: str = "lane") -> DataFra
     last = last_batch(spark, root)
     if last is None:
         return None
-    with_batch = T.StructType(HELD_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-    held = (spark.read.schema(with_batch).parquet(f"{root}/state/held")
-            .where(F.col("batch") <= F.lit(last)))
-    marks_path = f"{root}/state/marks/batch={last}"
-    if not _exists(spark, marks_path):
-        return held.drop("batch")
-    marks = spark.read.schema(_mark_schema(scope)).parquet(marks_path).select(scope, "through")
-    joined = null_safe_join(held, marks, [scope], "left")
-    return (joined.where(F.col("through").isNull() | (F.col("seq") > F.col("through")))
-            .select(*HELD_SCHEMA.fieldNames()))
+    marks = spark.read.schema(_mark_schema(scope)).parquet(f"{root}/state/marks/batch={last}")
+    return unreleased(held_rows(spark, root, last), marks, scope)
 
 
 def latest_state(spark: SparkSession, root: str, name: str) -> DataFrame | None:

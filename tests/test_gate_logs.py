@@ -166,3 +166,23 @@ def test_parked_records_wait_for_a_round_in_any_batch(spark, sf_small):
     utc = {seq: (ts and ts.replace(tzinfo=None), status) for seq, (ts, status) in want.items()}
     assert {r.seq: (r.emit_ts, r.status) for r in found} == utc
     assert {s for _, s in want.values()} >= {"direct", "replayed"}
+
+
+@pytest.mark.parametrize("mode", ["per_key", "level"])
+def test_merged_state_holds_what_is_held_and_no_more(spark, sf_small, monkeypatch, mode):
+    monkeypatch.setattr(gate_stream, "MERGE_EVERY", 2)
+    logs = Logs(sf_small)
+    root, scope = f"{logs.folder}/gate", gate_ops.POLICIES[mode].scope
+    logs.add("flag_log", 0, 1)
+    for i in range(5):
+        logs.add("txn_log", i / 5, (i + 1) / 5)
+        gate_stream.run_gate_stream(spark, logs.folder, root, mode).awaitTermination()
+    gate_stream.settle(spark, gate_stream.GateBatches(root, mode))
+    want = expected(spark, sf_small, mode)
+    assert rows(written(spark, root, mode).select(*want.columns)) == rows(want)
+    pending = gate_result(spark, sf_small, mode).where("status = 'pending'").select("seq")
+    assert rows(gate_stream.current_held(spark, root, scope).select("seq")) == rows(pending)
+    # The last merge has no released record, and a batch does not look behind it.
+    merged = spark.read.parquet(f"{root}/state/merged/batch=5")
+    assert rows(merged.select("seq")) == rows(pending)
+    assert gate_stream.held_rows(spark, root, 5).count() == merged.count()
