@@ -48,6 +48,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice import GATE_KEY
 from sluice.functions.expressions import gate_open, stamp
 from sluice.operators import flags as flag_ops
 from sluice.operators import gate as gate_ops
@@ -97,6 +98,7 @@ FLAG_SCHEMA = T.StructType([
     T.StructField("flag_key", T.StringType()),
     T.StructField("flag", T.StringType()),
     T.StructField("ts", T.TimestampType()),
+    T.StructField("log_ts", T.TimestampType()),
 ])
 
 _TXN_COLS = ["seq", "lane", "key", "value", "ts"]
@@ -197,14 +199,16 @@ class GateBatches:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(path)
 
-    def _take_updates(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, datetime | None]:
-        """The gate's history with the batch's control updates, and up to when it is complete."""
+    def _take_updates(self, batch: DataFrame, batch_id: int,
+                      clock: str = "ts") -> tuple[DataFrame, datetime | None]:
+        """The gate's history with the batch's control updates, and up to when it is
+        complete, by the time at which updates apply or arrived (``clock``)."""
         write_table(batch.where(F.col("flag_key").isNotNull()).select(*FLAG_SCHEMA.fieldNames()),
                     self._path("flags", batch_id))
         known = (batch.sparkSession.read.schema(T.StructType([*FLAG_SCHEMA.fields, T.StructField("batch", T.LongType())]))
                  .parquet(f"{self.root}/state/flags").where(F.col("batch") <= batch_id))
-        shown = F.when(F.col("flag_key") == PROGRESS_KEY, F.col("ts")).otherwise(F.col("ts") - F.lit(self.lateness))
-        return flag_ops.gate_updates(known), known.agg(F.max(shown)).first()[0]
+        shown = F.when(F.col("flag_key") == PROGRESS_KEY, F.col("ts")).otherwise(F.col(clock) - F.lit(self.lateness))
+        return known.where(F.col("flag_key") == GATE_KEY).select("seq", "flag", "ts", "log_ts"), known.agg(F.max(shown)).first()[0]
 
     def _new_records(self, batch: DataFrame) -> DataFrame:
         """The batch's transactions that the gate has to judge."""
@@ -435,15 +439,17 @@ def start_gate(records: DataFrame, controls: DataFrame, batches: GateBatches, av
     """Start a gate over two streams from any source; return the StreamingQuery.
 
     ``records`` has the columns ``seq, lane, key, value, ts`` and, where a copy of a record
-    may have another ``ts``, ``log_ts``; ``controls`` has ``seq, flag_key, flag, ts``.
+    may have another ``ts``, ``log_ts``; ``controls`` has ``seq, flag_key, flag, ts`` and, where
+    the gate has to know when an update arrived, ``log_ts``.
     ``batches.send(rows, batch_id)``, if given, gets each batch's released rows. After a
     failure it gets a batch again, with the same rows. With ``available_now`` the query
     takes what is there and stops; on the next start it continues from its checkpoint.
     """
     if "log_ts" not in records.columns:
         records = records.withColumn("log_ts", F.col("ts"))
+    known = [c for c in FLAG_SCHEMA.fieldNames() if c in controls.columns]
     both = records.select(*_TXN_COLS, "log_ts").unionByName(
-        controls.where(F.col("flag_key").isNotNull()).select(*FLAG_SCHEMA.fieldNames()), allowMissingColumns=True)
+        controls.where(F.col("flag_key").isNotNull()).select(*known), allowMissingColumns=True)
     writer = both.writeStream.foreachBatch(batches).option("checkpointLocation", f"{batches.root}/checkpoint")
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
