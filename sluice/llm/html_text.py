@@ -72,12 +72,14 @@ ENDED_BY_SIBLING = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",),
                     "tr": ("table",), "option": ("select",)}
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+TAG_START = re.compile(r"<[A-Za-z/!?]")
 DIGITS = re.compile(r"[0-9]+")
 
 # Marks of the elements around a text, one set for each marked element.
 Marks = tuple[frozenset[str], ...]
-# A line's text, the tags before it, and the regions and articles around it.
-Line = tuple[str, int, tuple[int, ...], tuple[int, ...]]
+# A line's text, the tags before it, its place on the page, the innermost region around
+# it, and the outermost article (0 without one).
+Line = tuple[str, int, int, int, int]
 
 
 def _names(value: str) -> set[str]:
@@ -116,18 +118,30 @@ class PageLines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # Tag, region, and the marks of the elements so far; None outside the article.
-        self.open: list[tuple[str, int, Marks | None]] = []
-        self.regions = 0
+        # Tag, innermost region, outermost article, and the marks of the elements so far;
+        # None for these outside the article.
+        self.open: list[tuple[str, int, int, Marks | None]] = []
+        # How many elements of each kind are open.
+        self.depth: Counter[str] = Counter()
+        # For each region, the one around it and its first place; for closed ones, the place after the last.
+        self.regions: list[tuple[int, int]] = [(0, 0)]
+        self.ends: dict[int, int] = {}
         self.parts: list[tuple[str, Marks]] = []
         self.tags = 0
-        self.found: list[tuple[list[tuple[str, Marks]], int, tuple[int, ...], tuple[int, ...]]] = []
+        self.found: list[tuple[list[tuple[str, Marks]], int, int, int]] = []
+
+    def read(self, html: str) -> None:
+        """Take in a whole page. After its last ``>`` no tag is complete, so there the text
+        ends where a tag begins."""
+        end = html.rfind(">") + 1
+        rest = TAG_START.search(html, end)
+        self.feed(html[:rest.start() if rest else len(html)])
+        self.close()
 
     def end_line(self) -> None:
         if any(not text.isspace() for text, _ in self.parts):
-            regions = tuple(r for t, r, _ in self.open if t in REGION_TAGS)
-            articles = tuple(r for t, r, _ in self.open if t in ("article", "main"))
-            self.found.append((self.parts, self.tags, regions, articles))
+            _, region, article, _ = self.open[-1] if self.open else ("", 0, 0, ())
+            self.found.append((self.parts, self.tags, region, article))
             self.tags = 0
         self.parts = []
 
@@ -136,28 +150,47 @@ class PageLines(HTMLParser):
         ``wrappers``, or of all texts for None. Tags of other texts count for the
         line after them."""
         lines, before = [], 0
-        for parts, tags, regions, articles in self.found:
+        for place, (parts, tags, region, article) in enumerate(self.found):
             before += tags
             text = " ".join("".join(t for t, marks in parts if wrappers is None or _inside(marks, wrappers)).split())
             if text:
-                lines.append((text, max(1, before), regions, articles))
+                lines.append((text, max(1, before), place, region, article))
                 before = 0
         return lines
 
     def close_to(self, depth: int) -> None:
+        for tag, region, _, _ in self.open[depth:]:
+            self.depth[tag] -= 1
+            if tag in REGION_TAGS:
+                self.ends[region] = len(self.found)
         del self.open[depth:]
 
+    def span(self, region: int) -> tuple[int, int]:
+        """A region's first place and the one after its last."""
+        return self.regions[region][1], self.ends.get(region, len(self.found))
+
+    def region_around(self, places: list[int], first: int) -> tuple[int, int]:
+        """The span of the innermost region, from ``first`` outwards, with all of the
+        ascending ``places`` and more than one line; else the whole page."""
+        region = first
+        while region:
+            start, stop = self.span(region)
+            if start <= places[0] and places[-1] < stop and stop - start > 1:
+                return start, stop
+            region = self.regions[region][0]
+        return 0, len(self.found)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in BLOCK_TAGS:
             self.end_line()
-            if tag == "body":
-                self.close_to(next((i for i, o in enumerate(self.open) if o[0] == "head"), len(self.open)))
+            if tag == "body" and self.depth["head"]:
+                self.close_to(next(i for i, o in enumerate(self.open) if o[0] == "head"))
             if self.open and self.open[-1][0] == "p":
-                self.open.pop()
+                self.close_to(len(self.open) - 1)
         elif tag in ("br", "td", "th"):
             self.parts.append((" ", ()))
-        if tag in ENDED_BY_SIBLING:
+        if tag in ENDED_BY_SIBLING and (self.depth[tag] or tag in ("dt", "dd")):
             stop = ENDED_BY_SIBLING[tag]
             for i in range(len(self.open) - 1, -1, -1):
                 if self.open[i][0] in stop:
@@ -167,16 +200,21 @@ class PageLines(HTMLParser):
                     break
         if tag in VOID_TAGS:
             return
-        around = self.open[-1][2] if self.open else ()
+        _, region, article, around = self.open[-1] if self.open else ("", 0, 0, ())
         named = dict(attrs)
         outside, marks = outside_article(tag, named), marks_of(tag, named)
         if tag in BLOCK_TAGS or outside or marks:
-            self.regions += 1
+            if tag in REGION_TAGS:
+                self.regions.append((region, len(self.found)))
+                region = len(self.regions) - 1
+                if tag in ("article", "main"):
+                    article = article or region
             if outside or around is None:
                 around = None
             elif marks and marks not in around:
                 around = (*around, marks)
-            self.open.append((tag, self.regions, around))
+            self.open.append((tag, region, article, around))
+            self.depth[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -187,13 +225,11 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in BLOCK_TAGS:
             self.end_line()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.close_to(i)
-                break
+        if self.depth[tag]:
+            self.close_to(next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag))
 
     def handle_data(self, data: str) -> None:
-        marks = self.open[-1][2] if self.open else ()
+        marks = self.open[-1][3] if self.open else ()
         if marks is not None:
             self.parts.append((data, marks))
 
@@ -212,7 +248,7 @@ def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
 
 def dense_lines(lines: list[Line], sigma: float) -> np.ndarray:
     """Places of the lines that form the clusters of dense text."""
-    ratio = smoothed(np.array([len(text) / tags for text, tags, _, _ in lines]), sigma)
+    ratio = smoothed(np.array([len(text) / tags for text, tags, *_ in lines]), sigma)
     return np.flatnonzero(ratio >= min(ratio.std(), ratio.max()))
 
 
@@ -228,7 +264,7 @@ def wrapper_names(page: PageLines, sigma: float) -> set[str]:
     everything = page.lines(None)
     sizes: Counter[Marks] = Counter()
     for i in dense_lines(everything, sigma) if everything else ():
-        for text, marks in page.found[i][0]:
+        for text, marks in page.found[everything[i][2]][0]:
             sizes[marks] += len(text.strip())
     total = sum(sizes.values())
     wrappers: set[str] = set()
@@ -252,20 +288,19 @@ def wrapper_names(page: PageLines, sigma: float) -> set[str]:
 def main_text(html: str, sigma: float = SIGMA) -> str:
     """The article's blocks in page order, joined by an empty line."""
     page = PageLines()
-    page.feed(html)
-    page.close()
+    page.read(html)
     lines = page.lines(wrapper_names(page, sigma))
     if not lines:
         return ""
     dense = [lines[i] for i in dense_lines(lines, sigma)]
     # The region of the clusters: the articles they lie in, or else the
     # innermost element around all of them that holds more than one line.
-    region = {line[3][0] for line in dense if line[3]}
-    if not region:
-        shared = set(dense[0][2]).intersection(*(line[2] for line in dense))
-        region = {max((r for r in shared if sum(r in line[2] for line in lines) > 1), default=0)}
-        region.discard(0)
-    return "\n\n".join(text for text, _, around, _ in lines if not region or region & set(around))
+    articles = sorted({line[4] for line in dense if line[4]})
+    spans = [page.span(a) for a in articles] or [page.region_around([line[2] for line in dense], dense[0][3])]
+    inside = np.zeros(len(page.found), bool)
+    for start, stop in spans:
+        inside[start:stop] = True
+    return "\n\n".join(text for text, _, place, *_ in lines if inside[place])
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:
