@@ -19,7 +19,7 @@ from sluice.llm.common import text_of
 # one of MIN_IDF_SHARE. A document has a bounded number of terms, so at most
 # that number times MAX_IDF_SHARE terms can be in the lexicon, however many
 # documents there are.
-MAX_IDF_SHARE = 1000
+MAX_IDF_SHARE = 20_000
 MIN_IDF_SHARE = 10
 
 TERM_BREAK = r"[\s.,;:!?|\"()]+"
@@ -33,6 +33,8 @@ WORD_BITS = 64
 SIZES, SAME = 8, 8
 # Stands for terms outside the lexicon.
 UNKNOWN = SIZES * SAME
+# Bits of a fingerprint's number that hold the hash; the others hold the subset.
+HASH_BITS = 57
 
 
 def term_hashes(text: Column) -> Column:
@@ -64,7 +66,7 @@ def lexicon(docs: DataFrame, text_col: str = "text") -> Column:
 
 def fingerprint(text: Column, bits: Column) -> Column:
     """A text's fingerprint: one number for each subset in which the text has terms,
-    made of the subset's number and 16 bits of the hash over its sorted terms.
+    made of the subset's number and 57 bits of the hash over its sorted terms.
 
     Only distinct terms count, so repetition and order of words change nothing. A
     text without terms of the lexicon (a null or empty one, too) is hashed over all
@@ -84,7 +86,7 @@ def fingerprint(text: Column, bits: Column) -> Column:
 
     def numbers(state: Column) -> Column:
         """The finished numbers and that of the subset being hashed."""
-        last = state["subset"] * 65536 + F.shiftrightunsigned(state["hash"], 48)
+        last = F.shiftleft(state["subset"], HASH_BITS).bitwiseOR(F.shiftrightunsigned(state["hash"], 64 - HASH_BITS))
         return F.when(state["subset"] < 0, state["done"]).otherwise(F.concat(state["done"], F.array(last)))
 
     def add(state: Column, term: Column) -> Column:
@@ -108,11 +110,11 @@ def fingerprint(text: Column, bits: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Share of the subsets used by either fingerprint in which both agree."""
     def subsets(numbers: Column) -> Column:
-        return F.transform(numbers, lambda n: F.shiftright(n, 16))
+        return F.transform(numbers, lambda n: F.shiftrightunsigned(n, HASH_BITS))
 
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(subsets(a), subsets(b)))
 
 
 def as_text(numbers: Column) -> Column:
-    """A fingerprint as hexadecimal numbers of six digits in a row."""
-    return F.array_join(F.transform(numbers, lambda n: F.lpad(F.lower(F.hex(n)), 6, "0")), "")
+    """A fingerprint as hexadecimal numbers of 16 digits in a row."""
+    return F.array_join(F.transform(numbers, lambda n: F.lpad(F.lower(F.hex(n)), 16, "0")), "")

@@ -120,17 +120,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def lexicon_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """I-Match fingerprints of every document and of an edited copy, whose second
-    half comes from the next document, and how alike they are."""
-    docs = table(spark, folder, "documents").select("doc_id", text_of("text").alias("text"))
+    half comes from the next document, and how alike they are. Documents without an id
+    come after all others, in the order of a hash of their texts."""
+    last = F.lit(-2 ** 63) + F.shiftrightunsigned(F.xxhash64("text"), 2)
+    docs = (table(spark, folder, "documents").select("doc_id", text_of("text").alias("text"))
+            .withColumn("place", F.coalesce("doc_id", last)))
     bits = imatch.lexicon(docs)
     edited = F.expr("left(text, length(text) - length(text) div 2) || left(next, length(text) div 2)")
-    texts = deal_in_order(docs, "doc_id").withColumn("next", following("doc_id", "text")).withColumn(
+    texts = deal_in_order(docs, "place").withColumn("next", following("place", "text")).withColumn(
         "edited", F.coalesce(edited, "text"))
     prints = texts.select(
-        "range", "guest", "doc_id", F.length("text").cast("long").alias("n_chars"),
+        "range", "guest", "place", "doc_id", F.length("text").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"), imatch.fingerprint(F.col("text"), bits).alias("own"),
         imatch.fingerprint(F.col("edited"), bits).alias("edited"))
-    return prints.withColumn("next", following("doc_id", "own")).where("not guest").select(
+    return prints.withColumn("next", following("place", "own")).where("not guest").select(
         "doc_id", "n_chars", "edited_sha256", imatch.as_text(F.col("own")).alias("fingerprint"),
         imatch.as_text(F.col("edited")).alias("edited_fingerprint"),
         imatch.likeness(F.col("own"), F.col("edited")).alias("near_edited"),

@@ -1,5 +1,7 @@
 """Near duplicates, fingerprints and vector search against brute force."""
 
+from hashlib import sha256
+
 import itertools
 
 import numpy as np
@@ -115,6 +117,20 @@ def test_likeness_falls_with_shared_terms(spark):
     assert near[0] == 1.0 and near[2] > near[10] > near[19]
 
 
+def test_texts_without_common_terms_keep_their_own_fingerprints(spark):
+    docs = spark.range(100_000).select(F.concat(F.lit("only"), "id").alias("text"))
+    prints = docs.select(imatch.as_text(imatch.fingerprint(F.col("text"), imatch.lexicon(docs))).alias("own"))
+    assert prints.distinct().count() == 100_000
+
+
+def test_documents_without_an_id_come_after_all_others(spark, tmp_path):
+    texts = {7: "seven seven", 3: "three one", None: "nobody knows"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.edited_sha256 for r in jobs.lexicon_fingerprints(spark, str(tmp_path)).collect()}
+    edited = {7: "seven " + "three", 3: "three" + "nobo", None: "nobody" + "seven "}
+    assert found == {i: sha256(t.encode()).hexdigest() for i, t in edited.items()}
+
+
 def test_next_row_in_descending_order(spark):
     ids = [5, -3, 10 ** 12, 7, 8, 9, 100, 101]
     dealt = deal_in_order(spark.createDataFrame([(i, str(i)) for i in ids], "id long, v string"), "id")
