@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sluice.operators import backlog as views
 from sluice.operators import flags as flag_ops
@@ -18,11 +17,8 @@ from sluice.operators import gate as gate_ops
 from sluice.operators.blocks import DEFAULT_ROWS_PER_BLOCK, block_geometry
 from sluice.operators.records import dedupe_positions, gate_records
 from sluice.plans.common import gate_result, output_dir, seq_geometry, tagged_records
-from sluice.sources import schemas, tables
-from sluice.sources.sinks import read_written, write_table
-
-# Written decisions: the gate's output columns and each record's open test.
-DECISIONS = T.StructType(schemas.RELEASED.fields + [T.StructField("is_open", T.BooleanType())])
+from sluice.sources import tables
+from sluice.sources.sinks import publish
 
 
 def run_gate(spark: SparkSession, base_dir: str, policy: str, job: str,
@@ -35,13 +31,12 @@ def run_gate(spark: SparkSession, base_dir: str, policy: str, job: str,
     state of each lane is derived from the written copy.
     """
     out = output_dir(spark, job, base_dir)
-    write_table(gate_result(spark, base_dir, policy, keep_open=True,
-                            rows_per_block=rows_per_block), f"{out}/decisions", ["status"])
-    decided = read_written(spark, f"{out}/decisions", schema=DECISIONS)
+    decided = publish(gate_result(spark, base_dir, policy, keep_open=True, rows_per_block=rows_per_block),
+                      f"{out}/decisions", ["status"])
     if gate_ops.POLICIES[policy].edge:
         last = decided.groupBy("lane").agg(F.max_by("is_open", "seq").alias("last_open"),
                                            F.max("seq").alias("last_seq"))
-        write_table(last, f"{out}/lane_state")
+        publish(last, f"{out}/lane_state")
     return decided.drop("is_open")
 
 
@@ -85,8 +80,7 @@ def pending_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records still held at the end of the input (level gate), written as a table."""
     rows = views.pending(_level(spark, base_dir)).select("seq", "lane", "key", "value", "ts")
     out = output_dir(spark, "pending_backlog", base_dir)
-    write_table(rows, f"{out}/pending", ["lane"])
-    return read_written(spark, f"{out}/pending", like=rows)
+    return publish(rows, f"{out}/pending", ["lane"])
 
 
 def backlog_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,8 +155,7 @@ def sink_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     writes, so a rerun leaves one copy."""
     rows = gate_result(spark, base_dir, "level")
     out = output_dir(spark, "sink_roundtrip", base_dir) + "/released"
-    write_table(rows, out, ["lane"])
-    return read_written(spark, out, schema=schemas.RELEASED)
+    return publish(rows, out, ["lane"])
 
 
 def account_gates(txns: DataFrame, updates: DataFrame, out: str,
@@ -178,5 +171,4 @@ def account_gates(txns: DataFrame, updates: DataFrame, out: str,
     decided = gate_ops.hold_and_release(tagged.withColumn("is_open", F.col("flag").isNull()), "per_key",
                                         geometry=geometry, stage_path=f"{out}/release")
     rows = decided.select("seq", "lane", "key", "value", "ts", "flag", "release_seq", "emit_pos", "emit_ts", "status")
-    write_table(rows, f"{out}/decisions", ["status"])
-    return read_written(txns.sparkSession, f"{out}/decisions", like=rows)
+    return publish(rows, f"{out}/decisions", ["status"])

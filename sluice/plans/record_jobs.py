@@ -10,7 +10,7 @@ from sluice.operators import records as rec_ops
 from sluice.plans.common import output_dir, seq_geometry, tagged_records
 from sluice.session import prepare
 from sluice.sources import tables
-from sluice.sources.sinks import read_written, write_table
+from sluice.sources.sinks import publish
 
 
 def _txns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,14 +28,13 @@ def dedupe_redelivery(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per log position, written as a table."""
     rows = rec_ops.dedupe_positions(_txns(spark, base_dir))
     out = output_dir(spark, "dedupe_redelivery", base_dir) + "/positions"
-    write_table(rows, out, ["lane"])
-    return read_written(spark, out, like=rows)
+    return publish(rows, out, ["lane"])
 
 
 def filter_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows with a payload; rows with a null payload go to a side output."""
     accepted, rejected = rec_ops.split_nulls(_txns(spark, base_dir))
-    write_table(rejected, output_dir(spark, "filter_nulls", base_dir) + "/rejected")
+    publish(rejected, output_dir(spark, "filter_nulls", base_dir) + "/rejected")
     return accepted
 
 
@@ -45,9 +44,8 @@ def quarantine_invalid(spark: SparkSession, base_dir: str) -> DataFrame:
     valid, invalid = rec_ops.quarantine(_txns(spark, base_dir))
     out = output_dir(spark, "quarantine_invalid", base_dir)
     invalid = invalid.select("seq", "lane", "key", "value", "ts", "reason")
-    write_table(invalid, out + "/quarantine")
-    write_table(valid, out + "/valid", ["lane"])
-    return read_written(spark, out + "/quarantine", like=invalid)
+    publish(valid, out + "/valid", ["lane"])
+    return publish(invalid, out + "/quarantine")
 
 
 def map_values(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from sluice.operators.records import dedupe_positions, gate_records, observed
 from sluice.plans.common import gate_result, output_dir, seq_geometry
 from sluice.session import checkpoint_root, prepare
 from sluice.sources import broker, tables
-from sluice.sources.sinks import read_written, write_table
+from sluice.sources.sinks import publish, read_written, write_table
 
 COMPARED = ["level", "per_key", "edge", "edge_deferred"]
 
@@ -178,8 +178,7 @@ def tagged_gate(tagged: DataFrame, out: str) -> DataFrame:
         "seq", "lane", "key", F.lit(None).cast("string").alias("flag"), F.col("value").alias("payload"),
         F.lit(None).cast("long").alias("release_seq"), F.lit("malformed").alias("status"))
     rows = decided.select(*columns).unionByName(malformed)
-    write_table(rows, f"{out}/decisions", ["status"])
-    return read_written(tagged.sparkSession, f"{out}/decisions", like=rows)
+    return publish(rows, f"{out}/decisions", ["status"])
 
 
 def broker_gate(txn_records: DataFrame, flag_records: DataFrame, out: str) -> DataFrame:
@@ -199,5 +198,4 @@ def broker_gate(txn_records: DataFrame, flag_records: DataFrame, out: str) -> Da
     decided = gate_ops.hold_and_release(flag_ops.tag_open(gate_records(txns, geometry), updates), "level",
                                         geometry=geometry, stage_path=f"{read}-decided")
     rows = broker.outgoing(decided.where(F.col("status") != "pending"))
-    write_table(rows, f"{out}/outgoing")
-    return read_written(spark, f"{out}/outgoing", like=rows)
+    return publish(rows, f"{out}/outgoing")

@@ -13,7 +13,7 @@ from sluice.operators.records import dedupe_positions
 from sluice.plans.common import output_dir, tagged_records
 from sluice.session import prepare
 from sluice.sources import schemas, tables
-from sluice.sources.sinks import append_batch, read_written, write_table
+from sluice.sources.sinks import append_batch, publish
 
 
 def _updates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -26,8 +26,7 @@ def gate_drop(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = (route_ops.drop_gate(tagged_records(spark, base_dir))
             .select("seq", "lane", "key", "ts", "stamped"))
     out = output_dir(spark, "gate_drop", base_dir) + "/output"
-    write_table(rows, out, ["lane"])
-    return read_written(spark, out, like=rows)
+    return publish(rows, out, ["lane"])
 
 
 def gate_route(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,8 +36,7 @@ def gate_route(spark: SparkSession, base_dir: str) -> DataFrame:
     out = output_dir(spark, "gate_route", base_dir)
     rows = (route_ops.route(tagged_records(spark, base_dir))
             .select("seq", "lane", "key", "value", "ts", "route"))
-    write_table(rows, out + "/routes", ["route"])
-    routed = read_written(spark, out + "/routes", like=rows)
+    routed = publish(rows, out + "/routes", ["route"])
     buffer_rows = routed.where(F.col("route") == route_ops.ROUTE_BUFFER).select(
         *schemas.BUFFER_LOG.fieldNames())
     append_batch(buffer_rows, out + "/buffer_table", batch_id=out.rsplit("/", 1)[-1])
@@ -60,11 +58,10 @@ def buffer_replay(spark: SparkSession, base_dir: str, replay_ts=None) -> DataFra
     out = output_dir(spark, "buffer_replay", base_dir)
     decided = route_ops.replay_at(buffer, updates, replay_ts).select(
         "seq", "lane", "key", "value", "ts", "released")
-    write_table(decided, out + "/decided")
-    decided = read_written(spark, out + "/decided", like=decided)
-    write_table(decided.where("released").drop("released"), out + "/output")
+    decided = publish(decided, out + "/decided")
+    publish(decided.where("released").drop("released"), out + "/output")
     released_seqs = decided.where("released").select("seq")
-    write_table(buffer.join(released_seqs, "seq", "left_anti"), out + "/buffer_table")
+    publish(buffer.join(released_seqs, "seq", "left_anti"), out + "/buffer_table")
     return decided
 
 
@@ -86,8 +83,7 @@ def merge_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
                 .select(F.lit("replayed").alias("origin"), "seq", "key",
                         stamp("value", F.col("release_ts")).alias("value")))
     out = output_dir(spark, "merge_outputs", base_dir) + "/output"
-    write_table(direct.unionByName(replayed), out, ["origin"])
-    return read_written(spark, out, like=direct)
+    return publish(direct.unionByName(replayed), out, ["origin"])
 
 
 def branch_first_match(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,7 +94,5 @@ def branch_first_match(spark: SparkSession, base_dir: str) -> DataFrame:
     tagged = flag_ops.tag_open(rows, _updates(spark, base_dir))
     branched = route_ops.branch(tagged, [F.col("value").isNull(), F.col("is_open"), F.lit(True)])
     out = output_dir(spark, "branch_first_match", base_dir) + "/branches"
-    result = branched.select("seq", "key", "branch")
-    write_table(branched.select("seq", "lane", "key", "value", "ts", "branch"), out, ["branch"])
-    return read_written(spark, out, schema=None, like=branched.select(
-        "seq", "lane", "key", "value", "ts", "branch")).select(*result.columns)
+    rows = branched.select("seq", "lane", "key", "value", "ts", "branch")
+    return publish(rows, out, ["branch"]).select("seq", "key", "branch")

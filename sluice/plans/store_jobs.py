@@ -9,7 +9,7 @@ from sluice.operators import store as store_ops
 from sluice.plans.common import gate_result, output_dir
 from sluice.session import prepare
 from sluice.sources import tables
-from sluice.sources.sinks import read_written, write_table
+from sluice.sources.sinks import publish
 
 # Consumer group of the gate job whose positions a restart resumes from.
 GATE_GROUP = "gate-app"
@@ -21,8 +21,7 @@ def store_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     snap = store_ops.store_snapshot(tables.store_changelog(spark, base_dir))
     out = output_dir(spark, "store_snapshot", base_dir) + "/store"
-    write_table(snap, out)
-    return read_written(spark, out, like=snap)
+    return publish(snap, out)
 
 
 def backlog_restore(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,8 +30,7 @@ def backlog_restore(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     restored = store_ops.decode_lists(store_ops.store_snapshot(tables.store_changelog(spark, base_dir)))
     out = output_dir(spark, "backlog_restore", base_dir) + "/restored"
-    write_table(restored, out, ["lane"])
-    return read_written(spark, out, like=restored)
+    return publish(restored, out, ["lane"])
 
 
 def restart_positions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,8 +73,7 @@ def restart_resume(spark: SparkSession, base_dir: str, group: str = GATE_GROUP)
     out = output_dir(spark, "restart_resume", base_dir)
     # One table of decisions: the released rows are its partitions "direct" and
     # "replayed", the new pending backlog its partition "pending".
-    write_table(result, out + "/decisions", ["status"])
-    written = read_written(spark, out + "/decisions", like=result)
+    written = publish(result, out + "/decisions", ["status"])
     # Every lane keeps a position, also one without new records, and the commits
     # continue the log's own numbering.
     reached = written.where("origin = 'new'").groupBy("lane").agg((F.max("seq") + 1).alias("reached"))
@@ -86,5 +83,5 @@ def restart_resume(spark: SparkSession, base_dir: str, group: str = GATE_GROUP)
                        F.lit(group).alias("group_id"), "lane",
                        F.greatest("position", "reached").alias("position"),
                        F.current_timestamp().alias("commit_ts")))
-    write_table(resumed, out + "/commits")
+    publish(resumed, out + "/commits")
     return written

@@ -1,12 +1,15 @@
 """Idempotent table writers.
 
-Every writer overwrites its own target, so rerunning a job replaces its earlier
-output instead of adding a second copy. Reading back always uses the declared
-schema of the written rows.
+``publish`` adds a version that takes the place of a job's earlier output; the other
+writers overwrite their own target. So a rerun never adds a second copy. Reading back
+always uses the declared schema of the written rows.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,6 +36,26 @@ def read_written(spark: SparkSession, path: str, like: DataFrame | None = None,
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the new version of the table at ``path`` and return what was written.
+
+    Every version has a folder of its own, so results of earlier runs stay readable, and a
+    run that fails leaves the last complete version in place. Old versions are not removed.
+    """
+    version = f"{path}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    write_table(df, version, partition_by)
+    return read_written(df.sparkSession, version, like=df)
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete version of a published table."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [f.getPath().toString() for f in files.listStatus(folder)]
+    # Spark adds this file once all rows are written.
+    return max(p for p in found if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{p}/_SUCCESS")))
+
+
 def append_batch(df: DataFrame, path: str, batch_id: str, column: str = "batch") -> None:
     """Append ``df`` to the table at ``path`` as batch ``batch_id``.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sluice.operators import gate as gate_ops
 from sluice.plans import gate_jobs, record_jobs, routing_jobs, store_jobs, stream_jobs
 from sluice.plans.common import gate_result, output_dir
+from sluice.sources.sinks import current_version, publish
 from sluice.streaming import gate_stream
 
 
@@ -62,7 +63,18 @@ def test_rerun_leaves_no_rows_of_the_earlier_run(spark, sf_small):
     for job in (gate_jobs.hold_release, gate_jobs.sink_roundtrip):
         assert job(spark, folder).where("status = 'pending'").count() == 0
     decisions = output_dir(spark, "hold_release", folder) + "/decisions"
-    assert spark.read.parquet(decisions).where("status = 'pending'").count() == 0
+    assert spark.read.parquet(current_version(spark, decisions)).where("status = 'pending'").count() == 0
+
+
+def test_earlier_results_outlive_reruns_and_failed_runs(spark, sf_small, tmp_path):
+    first = gate_jobs.hold_release(spark, sf_small)
+    second = gate_jobs.hold_release(spark, sf_small)
+    assert _rows(first) == _rows(second)
+    path = f"{tmp_path}/table"
+    publish(spark.range(3), path)
+    with pytest.raises(Exception, match="made to fail"):
+        publish(spark.range(9).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), path)
+    assert spark.read.parquet(current_version(spark, path)).count() == 3
 
 
 def test_results_built_together_stay_readable(spark, sf_small):
@@ -73,7 +85,7 @@ def test_results_built_together_stay_readable(spark, sf_small):
 
 def test_restart_commits_continue_the_commit_log(spark, sf_small):
     store_jobs.restart_resume(spark, sf_small)
-    new = spark.read.parquet(output_dir(spark, "restart_resume", sf_small) + "/commits")
+    new = spark.read.parquet(current_version(spark, output_dir(spark, "restart_resume", sf_small) + "/commits"))
     old = store_jobs.restart_positions(spark, sf_small).where("group_id = 'gate-app'")
     assert {r.lane for r in new.collect()} == set(range(6))
     joined = new.join(old.select("lane", F.col("position").alias("was"), F.col("commit_seq").alias("seq")), "lane")
