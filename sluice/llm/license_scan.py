@@ -61,9 +61,11 @@ LEAST_COSINE = 0.7
 LONG_WORDS = 100
 LEAST_LONG_COSINE = 0.95
 
-# Lines that may be a notice, and names of license files.
+# Lines that may be a notice, and names of license files: whole names, maybe with the
+# license's own and a text's extension, so that source files about licenses are none.
 CUE = r"(?i)licen[cs]|copyright|redistribution|creative commons"
-LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying|notice)[^/]*$"
+LICENSE_FILE = (r"(?i)(^|/)(un)?(licen[cs]e|copying|notice)s?\d*([-_][^/.]+(\.\d+)*)?"
+                r"(\.(txt|md|markdown|rst|adoc|html?|lesser|lib|mit|bsd|apache|gpl))?$")
 TERM_BREAK = r"[^a-z0-9]+"
 
 # Paragraphs end at lines without letters and digits, such as an empty comment line.
