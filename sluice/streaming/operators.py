@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from sluice import GATE_KEY
 from sluice.operators.joins import tag_pairs, time_bucket
@@ -45,3 +46,39 @@ def interval_join_stream(txns: DataFrame, flags: DataFrame, tolerance_seconds: i
     cond = F.expr(f"__tb = __fb AND flag_ts BETWEEN ts - INTERVAL {delay} AND ts + INTERVAL {delay}")
     return tag_pairs(t.join(f, cond, "inner")).select(
         "seq", "lane", "key", "ts", "flag_seq", "flag", "flag_ts", "tagged")
+
+
+class StreamTap(StreamingQueryListener):
+    """Counts what passes through a running stream, without changing or reading it again.
+
+    ``tap.watch(stream)`` is the stream with the counters of ``metrics`` attached; register
+    the tap with ``spark.streams.addListener``. Counts are kept per batch, so a batch that is
+    repeated after a failure counts once. Queries that write with ``foreachBatch`` may run a
+    batch several times and are not to be tapped.
+    """
+
+    def __init__(self, name: str, **metrics: Column):
+        self.name = name
+        self.metrics = metrics
+        self.batches: dict[int, dict[str, int]] = {}
+
+    def watch(self, stream: DataFrame) -> DataFrame:
+        return stream.observe(self.name, *(count.alias(name) for name, count in self.metrics.items()))
+
+    def totals(self) -> dict[str, int]:
+        """The sums over all batches reported so far."""
+        return {name: sum(batch[name] for batch in self.batches.values()) for name in self.metrics}
+
+    def onQueryProgress(self, event) -> None:
+        seen = event.progress.observedMetrics.get(self.name)
+        if seen is not None:
+            self.batches[event.progress.batchId] = seen.asDict()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
