@@ -7,7 +7,11 @@ the clusters of dense text that mark the content. The page region around these
 clusters is the article: all of its lines are kept, short ones too, except what
 page structure marks as menu, advert, notice, form, comment and the like. Layout
 wrappers can have such names as well ("has-sidebar"), so a name counts only where
-the clusters do not place the main content inside the elements that bear it.
+the clusters do not place the main content inside the elements that bear it. Names of
+elements within a sentence never count.
+
+Where no ``article`` or ``main`` element bounds the article, the clusters alone do: rows
+of links, copyright lines and parts without dense text around them are left out.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,8 +34,8 @@ SIGMA = 1.0
 
 # Elements whose text never belongs to the article.
 DROPPED_TAGS = frozenset("""
-    aside button canvas datalist dialog footer head header iframe label
-    math menu nav noscript object script search select style svg template
+    annotation annotation-xml aside button canvas datalist dialog footer head header
+    iframe label menu nav noscript object script search select style svg template
     textarea title""".split())
 
 # Words in class and id names, and ARIA roles, of parts outside the article. A form
@@ -62,7 +68,8 @@ BLOCK_TAGS = frozenset("""
     hr html legend li main menu nav ol p pre search section summary table tbody
     tfoot thead tr ul""".split())
 # Elements that hold several blocks and so can be the region of an article.
-REGION_TAGS = frozenset("article body center div html main section table".split())
+REGION_TAGS = frozenset("article body center div html main section table td".split())
+HEADINGS = frozenset("h1 h2 h3".split())
 VOID_TAGS = frozenset("""
     area base br col embed hr img input link meta param source track wbr""".split())
 
@@ -74,12 +81,28 @@ ENDED_BY_SIBLING = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",),
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 TAG_START = re.compile(r"<[A-Za-z/!?]")
 DIGITS = re.compile(r"[0-9]+")
+COPYRIGHT = re.compile(r"\s*(©|\(c\)|copyright\b)|.*\ball rights reserved\b", re.IGNORECASE)
+
+# So many links in a row, with so large a share of the text, are a menu.
+MENU_LINKS = 3
+LINK_SHARE = 0.7
 
 # Marks of the elements around a text, one set for each marked element.
 Marks = tuple[frozenset[str], ...]
-# A line's text, the tags before it, its place on the page, the innermost region around
-# it, and the outermost article (0 without one).
-Line = tuple[str, int, int, int, int]
+# A text, its marks, and the number of the link it stands in (0 without one).
+Part = tuple[str, Marks, int]
+
+
+class Line(NamedTuple):
+    """A block of text and where it stands."""
+
+    text: str
+    tags: int       # tags since the line before
+    place: int      # place among all lines of the page
+    region: int     # innermost region around it
+    article: int    # outermost article around it, 0 without one
+    heading: bool
+    links: int      # number of links, 0 if much of the text is outside of them
 
 
 def _names(value: str) -> set[str]:
@@ -98,8 +121,8 @@ def outside_article(tag: str, attrs: dict[str, str | None]) -> bool:
 
 
 def marks_of(tag: str, attrs: dict[str, str | None]) -> frozenset[str]:
-    """An element's names that speak against its text, without their digits."""
-    if tag in ("html", "body"):
+    """A block's names that speak against its text, without their digits."""
+    if tag in ("html", "body") or tag not in BLOCK_TAGS and tag != "td":
         return frozenset()
     form = {FORM} if tag == "form" or (attrs.get("role") or "").lower() == "form" else set()
     if tag in ("article", "main"):
@@ -126,9 +149,13 @@ class PageLines(HTMLParser):
         # For each region, the one around it and its first place; for closed ones, the place after the last.
         self.regions: list[tuple[int, int]] = [(0, 0)]
         self.ends: dict[int, int] = {}
-        self.parts: list[tuple[str, Marks]] = []
+        # Regions that are whole pages.
+        self.pages = {0}
+        self.parts: list[Part] = []
         self.tags = 0
-        self.found: list[tuple[list[tuple[str, Marks]], int, int, int]] = []
+        # The link that is open (0 without one), and how many there were.
+        self.link = self.links = 0
+        self.found: list[tuple[list[Part], int, int, int, str]] = []
 
     def read(self, html: str) -> None:
         """Take in a whole page. After its last ``>`` no tag is complete, so there the text
@@ -139,22 +166,26 @@ class PageLines(HTMLParser):
         self.close()
 
     def end_line(self) -> None:
-        if any(not text.isspace() for text, _ in self.parts):
-            _, region, article, _ = self.open[-1] if self.open else ("", 0, 0, ())
-            self.found.append((self.parts, self.tags, region, article))
+        if any(not text.isspace() for text, *_ in self.parts):
+            tag, region, article, _ = self.open[-1] if self.open else ("", 0, 0, ())
+            self.found.append((self.parts, self.tags, region, article, tag))
             self.tags = 0
         self.parts = []
+        self.link = 0
 
     def lines(self, wrappers: set[str] | None) -> list[Line]:
         """The lines of all texts whose marked elements each have a name among
         ``wrappers``, or of all texts for None. Tags of other texts count for the
         line after them."""
         lines, before = [], 0
-        for place, (parts, tags, region, article) in enumerate(self.found):
+        for place, (parts, tags, region, article, tag) in enumerate(self.found):
             before += tags
-            text = " ".join("".join(t for t, marks in parts if wrappers is None or _inside(marks, wrappers)).split())
+            kept = [part for part in parts if wrappers is None or _inside(part[1], wrappers)]
+            text = " ".join("".join(t for t, *_ in kept).split())
             if text:
-                lines.append((text, max(1, before), place, region, article))
+                linked = sum(len(t.strip()) for t, _, link in kept if link)
+                links = len({link for *_, link in kept if link}) if linked >= LINK_SHARE * len(text) else 0
+                lines.append(Line(text, max(1, before), place, region, article, tag in HEADINGS, links))
                 before = 0
         return lines
 
@@ -169,16 +200,16 @@ class PageLines(HTMLParser):
         """A region's first place and the one after its last."""
         return self.regions[region][1], self.ends.get(region, len(self.found))
 
-    def region_around(self, places: list[int], first: int) -> tuple[int, int]:
-        """The span of the innermost region, from ``first`` outwards, with all of the
-        ascending ``places`` and more than one line; else the whole page."""
+    def region_around(self, places: list[int], first: int) -> int:
+        """The innermost region, from ``first`` outwards, with all of the ascending
+        ``places`` and more than one line; else the whole page."""
         region = first
         while region:
             start, stop = self.span(region)
             if start <= places[0] and places[-1] < stop and stop - start > 1:
-                return start, stop
+                return region
             region = self.regions[region][0]
-        return 0, len(self.found)
+        return 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -189,7 +220,11 @@ class PageLines(HTMLParser):
             if self.open and self.open[-1][0] == "p":
                 self.close_to(len(self.open) - 1)
         elif tag in ("br", "td", "th"):
-            self.parts.append((" ", ()))
+            self.parts.append((" ", (), 0))
+        elif tag == "a":
+            target = dict(attrs).get("href") or "#"
+            self.links += 1
+            self.link = 0 if target.startswith("#") else self.links
         if tag in ENDED_BY_SIBLING and (self.depth[tag] or tag in ("dt", "dd")):
             stop = ENDED_BY_SIBLING[tag]
             for i in range(len(self.open) - 1, -1, -1):
@@ -203,10 +238,15 @@ class PageLines(HTMLParser):
         _, region, article, around = self.open[-1] if self.open else ("", 0, 0, ())
         named = dict(attrs)
         outside, marks = outside_article(tag, named), marks_of(tag, named)
-        if tag in BLOCK_TAGS or outside or marks:
+        if tag == "header" and self.depth["article"]:
+            # An article's own header holds its title.
+            outside = False
+        if tag in BLOCK_TAGS or tag == "td" or outside or marks:
             if tag in REGION_TAGS:
                 self.regions.append((region, len(self.found)))
                 region = len(self.regions) - 1
+                if tag in ("html", "body"):
+                    self.pages.add(region)
                 if tag in ("article", "main"):
                     article = article or region
             if outside or around is None:
@@ -225,13 +265,15 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in BLOCK_TAGS:
             self.end_line()
+        elif tag == "a":
+            self.link = 0
         if self.depth[tag]:
             self.close_to(next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag))
 
     def handle_data(self, data: str) -> None:
         marks = self.open[-1][3] if self.open else ()
         if marks is not None:
-            self.parts.append((data, marks))
+            self.parts.append((data, marks, self.link))
 
     def close(self) -> None:
         super().close()
@@ -248,10 +290,20 @@ def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
 
 def dense_lines(lines: list[Line], sigma: float) -> np.ndarray:
     """Places of the lines that form the clusters of dense text."""
-    ratio = smoothed(np.array([len(text) / tags for text, tags, *_ in lines]), sigma)
+    ratio = smoothed(np.array([len(line.text) / line.tags for line in lines]), sigma)
     return np.flatnonzero(ratio >= min(ratio.std(), ratio.max()))
 
 
+def menu_places(lines: list[Line]) -> set[int]:
+    """Places of the lines in rows of links."""
+    menus: set[int] = set()
+    for linked, row in groupby(lines, key=lambda line: line.links > 0):
+        members = list(row)
+        if linked and sum(line.links for line in members) >= MENU_LINKS:
+            menus.update(line.place for line in members)
+    return menus
+
+
 def wrapper_names(page: PageLines, sigma: float) -> set[str]:
     """Marks that do not count on a page, as its main content lies inside them.
 
@@ -259,12 +311,12 @@ def wrapper_names(page: PageLines, sigma: float) -> set[str]:
     around most of it is taken for a wrapper's. Texts that usually stand beside an
     article are its content only where there is no other dense text.
     """
-    if not any(marks for parts, *_ in page.found for _, marks in parts):
+    if not any(marks for parts, *_ in page.found for _, marks, _ in parts):
         return set()
     everything = page.lines(None)
     sizes: Counter[Marks] = Counter()
     for i in dense_lines(everything, sigma) if everything else ():
-        for text, marks in page.found[everything[i][2]][0]:
+        for text, marks, _ in page.found[everything[i].place][0]:
             sizes[marks] += len(text.strip())
     total = sum(sizes.values())
     wrappers: set[str] = set()
@@ -285,6 +337,46 @@ def wrapper_names(page: PageLines, sigma: float) -> set[str]:
         wrappers.add(max(likely or large, key=lambda name: (around[name], name)))
 
 
+def bounded_by_text(page: PageLines, lines: list[Line], sigma: float) -> list[Line]:
+    """The article of a page that has no element for it.
+
+    It is the innermost region around the lines that are dense themselves, and not only
+    beside dense ones. The region grows by those around it that hold text of their own,
+    and back to the last heading if it has none.
+    """
+    menus = menu_places(lines)
+    texts = [line for line in lines if line.place not in menus] or lines
+    near = [texts[i] for i in dense_lines(texts, sigma)]
+    least = np.mean([len(line.text) / line.tags for line in texts])
+    dense = [line for line in near if len(line.text) / line.tags >= least] or near
+    first, last = dense[0].place, dense[-1].place
+    # A table row's text stands in cells, not in the table itself.
+    own_text = {line.region for line in texts
+                if not COPYRIGHT.match(line.text) and page.found[line.place][-1] != "tr"}
+
+    region = page.region_around([line.place for line in dense], dense[0].region)
+    while region and page.regions[region][0] in own_text:
+        region = page.regions[region][0]
+    start, stop = page.span(region)
+    if not any(line.heading for line in texts if start <= line.place < stop):
+        start = max((line.place for line in texts if line.heading and line.place < start), default=start)
+
+    with_dense = {line.region for line in dense}
+    whole_page = region in page.pages
+
+    def belongs(line: Line) -> bool:
+        if first <= line.place <= last:
+            return line.place not in menus or line.region in with_dense
+        if line.place > last and COPYRIGHT.match(line.text):
+            return False
+        if line.place in menus:
+            return line.place > last and line.region in with_dense and not whole_page
+        # Beside text that lies in the page itself, other parts are headers, footers and the like.
+        return line.heading or line.region in with_dense or not (whole_page and region in with_dense)
+
+    return [line for line in lines if start <= line.place < stop and belongs(line)]
+
+
 def main_text(html: str, sigma: float = SIGMA) -> str:
     """The article's blocks in page order, joined by an empty line."""
     page = PageLines()
@@ -292,21 +384,22 @@ def main_text(html: str, sigma: float = SIGMA) -> str:
     lines = page.lines(wrapper_names(page, sigma))
     if not lines:
         return ""
-    dense = [lines[i] for i in dense_lines(lines, sigma)]
-    # The region of the clusters: the articles they lie in, or else the
-    # innermost element around all of them that holds more than one line.
-    articles = sorted({line[4] for line in dense if line[4]})
-    spans = [page.span(a) for a in articles] or [page.region_around([line[2] for line in dense], dense[0][3])]
-    inside = np.zeros(len(page.found), bool)
-    for start, stop in spans:
-        inside[start:stop] = True
-    return "\n\n".join(text for text, _, place, *_ in lines if inside[place])
+    articles = sorted({lines[i].article for i in dense_lines(lines, sigma)} - {0})
+    if articles:
+        inside = np.zeros(len(page.found), bool)
+        for start, stop in map(page.span, articles):
+            inside[start:stop] = True
+        kept = [line for line in lines if inside[line.place]]
+    else:
+        kept = bounded_by_text(page, lines, sigma)
+    return "\n\n".join(line.text for line in kept)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:
     """``pages`` with the article of each page in ``out_col``.
 
-    Null and empty pages, and pages without an article, give the empty text. An
+    Null and empty pages, and pages without an article, give the empty text. Deeply
+    nested and unclosed elements are read in linear time, and repeated pages alike. An
     existing column of that name is replaced; all others stay.
     """
     short_batches(pages.sparkSession)
