@@ -25,8 +25,9 @@ def dedupe_positions(txns: DataFrame) -> DataFrame:
 
 
 def gate_records(txns: DataFrame, geometry: Geometry | None = None,
-                 scope: str = "lane") -> DataFrame:
-    """The gate's input: rows with a payload, one per log position.
+                 scope: str = "lane", carry: tuple[str, ...] = ()) -> DataFrame:
+    """The gate's input: rows with a payload, one per log position, and the further
+    columns named by ``carry``.
 
     The null-payload filter runs before deduplication so it is pushed into
     the Parquet scan. With the gate's block ``geometry`` the rows are
@@ -35,7 +36,7 @@ def gate_records(txns: DataFrame, geometry: Geometry | None = None,
     and copies are removed inside it: copies are identical, so they share
     that partitioning and no second shuffle is needed.
     """
-    rows = txns.where(F.col("value").isNotNull()).select(*GATE_COLUMNS)
+    rows = txns.where(F.col("value").isNotNull()).select(*GATE_COLUMNS, *carry)
     if geometry is None:
         return dedupe_positions(rows)
     by = [scope] if geometry.single else [scope, "__blk"]

@@ -35,14 +35,14 @@ def seq_geometry(spark: SparkSession, base_dir: str,
 
 def tagged_records(spark: SparkSession, base_dir: str, mode: str = "contains",
                    gate_key: str = GATE_KEY, geometry: Geometry | None = None,
-                   scope: str = "lane") -> DataFrame:
+                   scope: str = "lane", carry: tuple[str, ...] = ()) -> DataFrame:
     """Gate input with the flag in force at each record's ts and the open test.
 
     With the gate's block ``geometry`` the records come partitioned the way
     the gate's windows need them (see ``gate_records``).
     """
     prepare(spark)
-    records = gate_records(tables.txn_log(spark, base_dir), geometry, scope)
+    records = gate_records(tables.txn_log(spark, base_dir), geometry, scope, carry)
     updates = flag_ops.gate_updates(tables.flag_log(spark, base_dir), gate_key)
     return flag_ops.tag_open(records, updates, mode=mode)
 

@@ -17,6 +17,7 @@ from sluice.operators import gate as gate_ops
 from sluice.operators.blocks import DEFAULT_ROWS_PER_BLOCK, block_geometry
 from sluice.operators.records import dedupe_positions, gate_records
 from sluice.plans.common import gate_result, output_dir, seq_geometry, tagged_records
+from sluice.plans.continued import keep_state
 from sluice.sources import tables
 from sluice.sources.sinks import publish
 
@@ -27,16 +28,15 @@ def run_gate(spark: SparkSession, base_dir: str, policy: str, job: str,
 
     Each record is written once, to ``decisions``, partitioned by status: the
     released output is its partitions ``direct`` and ``replayed``, the pending
-    backlog its partition ``pending``, one row per record. The last open/closed
-    state of each lane is derived from the written copy.
+    backlog its partition ``pending``, one row per record. Edge policies also keep
+    the last open/closed state of each lane, from which ``continued.decide_new``
+    goes on when the log has grown.
     """
     out = output_dir(spark, job, base_dir)
     decided = publish(gate_result(spark, base_dir, policy, keep_open=True, rows_per_block=rows_per_block),
                       f"{out}/decisions", ["status"])
     if gate_ops.POLICIES[policy].edge:
-        last = decided.groupBy("lane").agg(F.max_by("is_open", "seq").alias("last_open"),
-                                           F.max("seq").alias("last_seq"))
-        publish(last, f"{out}/lane_state")
+        keep_state(decided, out)
     return decided.drop("is_open")
 
 

@@ -14,7 +14,7 @@ from sluice.operators import gate as gate_ops
 from sluice.operators.backlog import HELD, hold_millis
 from sluice.operators.blocks import block_geometry, exclusive_prefix_sum
 from sluice.operators.records import dedupe_positions, gate_records, observed
-from sluice.plans.common import gate_result, output_dir, seq_geometry
+from sluice.plans.common import gate_result, output_dir, seq_geometry, tagged_records
 from sluice.session import checkpoint_root, prepare
 from sluice.sources import broker, tables
 from sluice.sources.sinks import publish, read_written, write_table
@@ -36,10 +36,16 @@ def _held_peaks(decided: DataFrame, geometry) -> DataFrame:
 def policy_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per release policy and lane: records by status, mean hold and largest backlog."""
     geometry = seq_geometry(spark, base_dir)
+    out = f"{output_dir(spark, 'policy_comparison', base_dir)}/{uuid.uuid4().hex}"
+    # All policies judge the same records, which are found and tagged once. No payload is needed.
+    records = tagged_records(spark, base_dir, geometry=geometry).select(
+        "seq", "lane", "key", F.lit(None).cast("string").alias("value"), "ts", "is_open", "__blk")
+    write_table(records, f"{out}/records")
+    records = read_written(spark, f"{out}/records", like=records)
     parts = []
     for policy in COMPARED:
-        path = f"{output_dir(spark, f'policy_comparison_{policy}', base_dir)}/{uuid.uuid4().hex}"
-        rows = gate_result(spark, base_dir, policy, with_emit_pos=False).select(
+        path = f"{out}/{policy}"
+        rows = gate_ops.hold_and_release(records, policy, geometry=geometry, with_emit_pos=False).select(
             "seq", "lane", "ts", "release_seq", "emit_ts", "status")
         write_table(rows, path)
         decided = read_written(spark, path, like=rows)
@@ -54,9 +60,10 @@ def policy_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lane_skew_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per lane and day of arrival: load, held records and the hottest account."""
-    arrived = dedupe_positions(tables.txn_log(spark, base_dir).select("seq", "log_ts"))
-    decided = gate_result(spark, base_dir, "level", with_emit_pos=False).select("seq", "lane", "key", "status")
-    accounts = (decided.join(arrived, "seq").groupBy("lane", F.to_date("log_ts").alias("day"), "key")
+    geometry = seq_geometry(spark, base_dir)
+    records = tagged_records(spark, base_dir, geometry=geometry, carry=("log_ts",))
+    decided = gate_ops.hold_and_release(records, "level", geometry=geometry, with_emit_pos=False)
+    accounts = (decided.groupBy("lane", F.to_date("log_ts").alias("day"), "key")
                 .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status").isin(*HELD)).alias("held")))
     hottest = F.min(F.struct((-F.col("n")).alias("less"), "key"))  # null sorts before every key
     days = accounts.groupBy("lane", "day").agg(F.sum("n").alias("records"), F.sum("held").alias("held"),

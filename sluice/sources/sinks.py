@@ -47,13 +47,13 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     return read_written(df.sparkSession, version, like=df)
 
 
-def current_version(spark: SparkSession, path: str) -> str:
-    """The folder of the newest complete version of a published table."""
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version of a published table, None without one."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = [f.getPath().toString() for f in files.listStatus(folder)]
+    found = [f.getPath().toString() for f in files.listStatus(folder)] if files.exists(folder) else []
     # Spark adds this file once all rows are written.
-    return max(p for p in found if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{p}/_SUCCESS")))
+    return max((p for p in found if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{p}/_SUCCESS"))), default=None)
 
 
 def append_batch(df: DataFrame, path: str, batch_id: str, column: str = "batch") -> None:

@@ -14,8 +14,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators import gate as gate_ops
+from sluice.operators.flags import gate_updates
 from sluice.plans import gate_jobs, record_jobs, routing_jobs, store_jobs, stream_jobs
 from sluice.plans.common import gate_result, output_dir
+from sluice.plans.continued import decide_new
+from sluice.sources import tables
 from sluice.sources.sinks import current_version, publish
 from sluice.streaming import gate_stream
 
@@ -136,3 +139,28 @@ def test_holding_gates_refuse_records_out_of_order(spark, sf_small):
     with pytest.raises(Exception, match="OutOfOrder"):
         query.awaitTermination()
         gate_stream.settle(spark, gate_stream.GateBatches(f"{work}/gate"))
+
+
+@pytest.mark.parametrize("policy, rows_per_block", [("edge", 300), ("edge_deferred", 10 ** 6), ("per_key", 10 ** 6)])
+def test_runs_that_continue_equal_one_run(spark, sf_small, tmp_path, policy, rows_per_block):
+    log, updates = tables.txn_log(spark, sf_small), gate_updates(tables.flag_log(spark, sf_small))
+    latest, sizes = {}, []
+    # The third run finds nothing new, the last one ends the log.
+    for end in (*log.approxQuantile("seq", [0.3, 0.6, 0.6], 0), 2.0 ** 62):
+        rows = decide_new(log.where(F.col("seq") <= end), updates, f"{tmp_path}/gate", policy, rows_per_block).collect()
+        sizes.append(len(rows))
+        for row in rows:
+            assert row.seq not in latest or latest[row.seq].status == "pending"
+            latest[row.seq] = row
+    assert sorted(map(str, latest.values())) == _rows(gate_result(spark, sf_small, policy))
+    assert sizes[-1] < len(latest)
+
+
+def test_the_edge_job_goes_on_from_its_last_state(spark, sf_small):
+    folder = _copy(sf_small)
+    log = pq.read_table(f"{sf_small}/txn_log.parquet").sort_by("seq")
+    pq.write_table(log.slice(0, log.num_rows // 2), f"{folder}/txn_log.parquet")
+    first = _rows(gate_jobs.hold_release_edge(spark, folder).where("status != 'pending'"))
+    more = decide_new(tables.txn_log(spark, sf_small), gate_updates(tables.flag_log(spark, sf_small)),
+                      output_dir(spark, "hold_release_edge", folder))
+    assert sorted(first + _rows(more)) == _rows(gate_result(spark, sf_small, "edge"))
