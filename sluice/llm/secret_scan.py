@@ -11,6 +11,7 @@ from __future__ import annotations
 import random
 import re
 import string
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -72,13 +73,23 @@ def random_strings(count: int = 3000, seed: int = 7) -> list[str]:
 
 
 def identifiers(words: list[str]) -> list[str]:
-    """Strings labelled ordinary: words joined the ways programs and paths do."""
+    """Strings labelled ordinary: words joined the ways programs and paths do, half of
+    them with a number such as versions, sizes and years have."""
     joined = []
     for i in range(0, len(words) - 2, 3):
+        turn = i // 3
         part = [w.lower() for w in words[i:i + 3]]
+        if turn // 8 % 2:
+            # Short numbers are the most common ones.
+            number = str(zlib.crc32(part[0].encode()) % 10 ** (1 + turn // 16 % 4))
+            part = [part[0], part[1] + number, part[2]] if turn // 64 % 2 else [part[0], number, part[1]]
         camel = "".join(w.capitalize() for w in part)
+        constant = "_".join(part).upper()
         joined.append((camel, part[0] + camel[len(part[0]):], "_".join(part), "-".join(part),
-                       "/".join(part), "_".join(part).upper())[i // 3 % 6])
+                       "/".join(part), constant, constant, f"/{part[0]}/{part[1]}-{part[2]}")[turn % 8])
+        if turn % 8 == 0:
+            # Names with doubled marks, and the lines drawn under headings and in tables.
+            joined += [f"__{part[0]}__", "=-_+"[turn // 8 % 4] * LEAST_CHARS]
     return joined
 
 
