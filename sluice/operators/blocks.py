@@ -30,11 +30,13 @@ class Geometry(NamedTuple):
 
     ``blocks`` is the number of blocks the data spans. With a single block
     the whole input is within the per-task bound, and the helpers below use
-    plain windows over the partition without the per-block tables.
+    plain windows over the partition without the per-block tables. ``busy`` are
+    the accounts that can have more records than a block; see ``for_scope``.
     """
     origin: int
     width: int
     blocks: int
+    busy: tuple[str, ...] | None = None
 
     @property
     def single(self) -> bool:
@@ -43,6 +45,27 @@ class Geometry(NamedTuple):
     def column(self, col) -> Column:
         return block_of(col, self.origin, self.width)
 
+    def for_scope(self, records: DataFrame, scope: str) -> Geometry:
+        """The geometry for work per lane or per account (``scope``).
+
+        Accounts are many and most are small. Only busy ones are cut into blocks, so
+        that what crosses blocks stays a small table.
+        """
+        if scope == "lane" or self.single or self.busy is not None:
+            return self
+        # All accounts above this share are found, and at most a few per block in all.
+        found = records.select("key").dropna().freqItems(["key"], max(1 / self.blocks, 1e-4)).first()[0]
+        return self._replace(busy=tuple(found))
+
+    def is_cut(self, key: str = "key") -> Column:
+        """Whether an account is cut into blocks; records without a key count as a busy one."""
+        return F.lit(False) if self.single else F.col(key).isNull() | F.col(key).isin(*self.busy)
+
+    def within(self, scope: str) -> Column:
+        """The block of a record in its lane or account; null in accounts that are not cut."""
+        place = self.column("seq")
+        return place if scope == "lane" else F.when(self.is_cut(), place)
+
 
 def block_geometry(df: DataFrame, col: str = "seq",
                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Geometry:
@@ -95,14 +118,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: list[str],
 
 def next_marked(df: DataFrame, part: list[str], order: str, mark: str,
                 block: str, carry: str, out: str, strict: bool = False,
-                single: bool = False) -> DataFrame:
+                single: bool = False, outline: DataFrame | None = None) -> DataFrame:
     """For each row, the first marked row of its partition at or after it.
 
     ``out`` is a struct ``(pos, <carry>)`` of the first row with ``mark`` true
     whose ``order`` value is at or after the row's own (strictly after when
     ``strict``), or null when there is none. The scan runs backwards as a
     running minimum inside each block; the first mark of every later block
-    comes from a small per-block table.
+    comes from a small per-block table, which is broadcast. It is made from
+    ``outline``: the same rows, perhaps with copies, as they are before a shuffle.
     """
     target = F.when(F.col(mark), F.struct(F.col(order).alias("pos"),
                                           F.col(carry).alias(carry)))
@@ -111,35 +135,18 @@ def next_marked(df: DataFrame, part: list[str], order: str, mark: str,
                    .rowsBetween(UNBOUNDED, -1 if strict else 0))
     if single:
         return df.withColumn(out, F.min(target).over(local_frame))
-    per_block = (df.groupBy(*part, block).agg(F.min(target).alias("__first"))
+    per_block = ((df if outline is None else outline).where(F.col(block).isNotNull())
+                 .groupBy(*part, block).agg(F.min(target).alias("__first"))
                  .withColumn("__after", F.min("__first").over(
                      Window.partitionBy(*part).orderBy(F.desc(block))
                      .rowsBetween(UNBOUNDED, -1)))
                  .drop("__first"))
-    joined = null_safe_join(df, per_block, part + [block])
+    joined = null_safe_join(df, F.broadcast(per_block), part + [block], "left")
     return (joined.withColumn(out, F.coalesce(F.min(target).over(local_frame),
                                               F.col("__after")))
             .drop("__after"))
 
 
-def previous_value(df: DataFrame, part: list[str], order: str, value: str,
-                   block: str, out: str, single: bool = False) -> DataFrame:
-    """The ``value`` of the previous row in ``order`` within the partition
-    (null for the partition's first row), across block boundaries."""
-    scope = part if single else [*part, block]
-    local = F.lag(value).over(Window.partitionBy(*scope).orderBy(order))
-    if single:
-        return df.withColumn(out, local)
-    last_per_block = (df.groupBy(*part, block)
-                      .agg(F.max_by(F.col(value), F.col(order)).alias("__last"))
-                      .withColumn("__prev_block", F.lag("__last").over(
-                          Window.partitionBy(*part).orderBy(block)))
-                      .drop("__last"))
-    joined = null_safe_join(df, last_per_block, part + [block])
-    return (joined.withColumn(out, F.coalesce(local, F.col("__prev_block")))
-            .drop("__prev_block"))
-
-
 def exclusive_prefix_sum(df: DataFrame, part: list[str], order: str, value: str,
                          block: str, out: str, single: bool = False) -> DataFrame:
     """Sum of ``value`` over the rows before each row (by ``order``) in its

@@ -22,21 +22,23 @@ edge_deferred  lane     closed->open change, strictly   release_seq, key, seq
 
 A record's release_seq is the first trigger of its scope at or after it
 (strictly after for ``edge_deferred``). The plan is built from bounded-block
-windows (see ``sluice.operators.blocks``), so no lane, account or drain is
-ever sorted in a single task.
+windows (see ``sluice.operators.blocks``) and one sort of the released records,
+so no lane, account or drain is ever sorted in a single task. Whole records are
+shuffled twice: for the release and for the emit order.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.blocks import (
-    DEFAULT_ROWS_PER_BLOCK, UNBOUNDED, Geometry, block_geometry, exclusive_prefix_sum,
-    next_marked, null_safe_join, previous_value)
+    DEFAULT_ROWS_PER_BLOCK, UNBOUNDED, Geometry, block_geometry, next_marked, null_safe_join)
+from sluice.session import checkpoint_root
+from sluice.sources.sinks import read_written, write_table
 
 
 @dataclass(frozen=True)
@@ -55,165 +57,149 @@ POLICIES = {
     "edge_deferred": Policy("lane", edge=True, strict=True, trigger_last=False),
 }
 
-# Ranges that the accounts of a large drain are split into, and the keys sampled
-# for each cut between them.
-KEY_RANGES, KEYS_PER_CUT = 256, 16
-
 OUTPUT_COLUMNS = ["seq", "lane", "key", "value", "ts", "release_seq", "emit_pos",
                   "emit_ts", "status"]
 
 
-def mark_edges(records: DataFrame, blk: str = "__blk", single: bool = False) -> DataFrame:
+def _block_entries(outline: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Per lane and block: whether the gate was open at the record before the block
+    (``__entry``), and the block's first closed position."""
+    entries = (outline.groupBy("lane", "__blk")
+               .agg(F.max_by("is_open", "seq").alias("__last"), F.min(F.when(~F.col("is_open"), F.col("seq"))).alias("__closed"))
+               .withColumn("__entry", F.lag("__last").over(Window.partitionBy("lane").orderBy("__blk"))).drop("__last"))
+    if before is None:
+        return entries
+    return (entries.join(F.broadcast(before.select("lane", "last_open")), "lane", "left")
+            .withColumn("__entry", F.coalesce("__entry", "last_open")).drop("last_open"))
+
+
+def mark_edges(records: DataFrame, outline: DataFrame | None = None, before: DataFrame | None = None) -> DataFrame:
     """``is_edge``: an open record whose previous record in the lane (by seq)
-    is closed; a lane's first record counts when it is open."""
-    prev = previous_value(records, ["lane"], "seq", "is_open", blk, "__prev_open", single)
-    return (prev.withColumn("is_edge", F.col("is_open") & ~F.coalesce(F.col("__prev_open"), F.lit(False)))
-            .drop("__prev_open"))
+    is closed; a lane's first record counts when it is open.
 
+    Records carry their block as ``__blk``. ``before (lane, last_open)`` is the state that
+    earlier records left behind. For ``outline`` see ``assign_release``.
+    """
+    entries = _block_entries(records if outline is None else outline, before).select("lane", "__blk", "__entry")
+    local = F.lag("is_open").over(Window.partitionBy("lane", "__blk").orderBy("seq"))
+    return (null_safe_join(records, F.broadcast(entries), ["lane", "__blk"])
+            .withColumn("is_edge", F.col("is_open") & ~F.coalesce(local, F.col("__entry"), F.lit(False)))
+            .drop("__entry"))
 
-def assign_release(records: DataFrame, policy: str = "level",
-                   geometry: Geometry | None = None,
-                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Add release_seq, status, emit_ts (and the block column ``__blk``).
 
-    Edge policies mark edges themselves unless the records already carry
-    ``is_edge`` (a continuing stream knows the state before its batch).
+def possible_triggers(outline: DataFrame, policy: str, before: DataFrame | None = None) -> DataFrame:
+    """``is_trigger``: marks whose first one in each block is the block's first trigger.
+
+    For edges these are the open records after the block's first closed one, or all open
+    ones where the gate was closed before; so nothing has to be put in order to find them.
     """
-    spec = POLICIES[policy]
-    geo = geometry or block_geometry(records, "seq", rows_per_block)
-    r = records if "__blk" in records.columns else records.withColumn("__blk", geo.column("seq"))
-    if spec.edge and "is_edge" not in records.columns:
-        r = mark_edges(r, single=geo.single)
-    mark = "is_edge" if spec.edge else "is_open"
-    part = ["lane"] if spec.scope == "lane" else ["key"]
-    r = next_marked(r, part, "seq", mark, "__blk", carry="ts", out="__trigger",
-                    strict=spec.strict, single=geo.single)
+    if not POLICIES[policy].edge:
+        return outline.withColumn("is_trigger", F.col("is_open"))
+    entries = _block_entries(outline, before)
+    after_closed = ~F.coalesce("__entry", F.lit(False)) | F.coalesce(F.col("seq") > F.col("__closed"), F.lit(False))
+    return (null_safe_join(outline, F.broadcast(entries), ["lane", "__blk"])
+            .withColumn("is_trigger", F.col("is_open") & after_closed).drop("__entry", "__closed"))
+
+
+def with_status(records: DataFrame) -> DataFrame:
+    """``release_seq``, ``status`` and ``emit_ts`` from ``__trigger (pos, ts)``."""
     release_seq = F.col("__trigger.pos")
     status = (F.when(release_seq.isNull(), F.lit("pending"))
               .when(release_seq == F.col("seq"), F.lit("direct"))
               .otherwise(F.lit("replayed")))
-    return (r.withColumn("release_seq", release_seq)
+    return (records.withColumn("release_seq", release_seq)
             .withColumn("status", status)
             .withColumn("emit_ts", F.when(status == "direct", F.col("ts"))
                         .otherwise(F.col("__trigger.ts")))
             .drop("__trigger"))
 
 
-def key_ranges(keys: DataFrame) -> Column:
-    """The range that ``key`` falls into, numbered in key order.
+def assign_release(records: DataFrame, policy: str = "level",
+                   geometry: Geometry | None = None,
+                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                   outline: DataFrame | None = None, before: DataFrame | None = None) -> DataFrame:
+    """Add release_seq, status, emit_ts (and the block column ``__blk``).
 
-    Cuts come from the distinct keys with the smallest hashes, so every range has
-    about as many accounts, however the records are spread over them. Only those
-    sampled keys reach the driver; null keys are in the first range.
+    What crosses from one block to the next is found from ``outline``: the same records,
+    copies allowed, as they are before any shuffle. Without it, ``records`` are shuffled
+    once more for that. ``before (lane, last_open)`` is what a continuing edge gate
+    knows of its lanes.
     """
-    sampled = (keys.select("key").dropna().distinct()
-               .orderBy(F.xxhash64("key"), "key").limit(KEY_RANGES * KEYS_PER_CUT).collect())
-    cuts = sorted(row["key"] for row in sampled)[KEYS_PER_CUT - 1::KEYS_PER_CUT]
-    if not cuts:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col("key")))
-
-
-def assign_emit_pos(r: DataFrame, policy: str, geometry: Geometry) -> DataFrame:
+    spec = POLICIES[policy]
+    geo = (geometry or block_geometry(records, "seq", rows_per_block)).for_scope(records, spec.scope)
+    r = records if "__blk" in records.columns else records.withColumn("__blk", geo.within(spec.scope))
+    outline = r if outline is None else outline.withColumn("__blk", geo.within(spec.scope))
+    if spec.scope == "key":
+        # Of the accounts, only busy ones have blocks.
+        outline = outline.where(geo.is_cut())
+    if spec.edge:
+        r = mark_edges(r, outline, before)
+    r = r.withColumn("is_trigger", F.col("is_edge" if spec.edge else "is_open"))
+    r = next_marked(r, [spec.scope], "seq", "is_trigger", "__blk", carry="ts", out="__trigger", strict=spec.strict,
+                    single=geo.single, outline=None if geo.single else possible_triggers(outline, policy, before))
+    return with_status(r).drop("is_trigger", "is_edge")
+
+
+def first_triggers(new: DataFrame, policy: str, geometry: Geometry, before: DataFrame | None = None) -> DataFrame:
+    """The first trigger, as ``__trigger (pos, ts)``, of each lane or account that has one
+    among the ``new`` records. It releases all that was held there before them."""
+    marked = possible_triggers(new.withColumn("__blk", geometry.column("seq")), policy, before).where("is_trigger")
+    return marked.groupBy(POLICIES[policy].scope).agg(F.min(F.struct(F.col("seq").alias("pos"), "ts")).alias("__trigger"))
+
+
+def assign_emit_pos(r: DataFrame, policy: str, single: bool, stage_path: str | None = None) -> DataFrame:
     """Number each lane's released records 1, 2, ... in the policy's emit order.
 
-    Where a trigger drains its lane, everything up to it has been emitted by
-    then, so a drain fills the places that its records have in the lane's log
-    order. A trigger that goes last, or that had nothing to drain, keeps its own
-    place; only the others are ordered by account:
-
-    emit_pos = (places before the drain)
-             + (records of the same drain in earlier (key, seq-block) chunks)
-             + (row number inside the chunk).
-
-    Where a trigger drains one account, the places before a drain are the sizes
-    of the lane's earlier drains. Every window is bounded: by a block of
-    positions, a range of keys or a chunk. When the whole input is one block, a
-    lane is within the per-task bound and one window numbers it.
+    When the whole input is a ``single`` block, a lane is within the per-task bound and one
+    window numbers it. Otherwise all records are sorted and written to ``stage_path`` (by
+    default a new folder under the shared checkpoint folder) with their place in the sort. A lane
+    lies in some successive parts of the sorted table, and the sizes of these give each record's
+    number, however large an account or a drain is.
     """
-    spec = POLICIES[policy]
-    is_trigger = F.col("seq") == F.col("release_seq")
-    if geometry.single:
-        # Pending rows sort after every released row of the lane, so the
-        # released rows are numbered 1..n; pending rows then get null.
-        order = [F.col("release_seq").asc_nulls_last()] + (
-            [is_trigger] if spec.trigger_last else []) + [F.col("key").asc_nulls_first(), F.col("seq")]
+    is_last = [F.col("seq") == F.col("release_seq")] if POLICIES[policy].trigger_last else []
+    # Pending rows sort after every released row of the lane, so the
+    # released rows are numbered 1..n; pending rows then get null.
+    order = [F.col("release_seq").asc_nulls_last(), *is_last, F.col("key").asc_nulls_first(), F.col("seq")]
+    released = F.col("release_seq").isNotNull()
+    if single:
         pos = F.row_number().over(Window.partitionBy("lane").orderBy(*order))
-        return r.withColumn("emit_pos", F.when(F.col("release_seq").isNotNull(), pos).cast("int"))
-    released = r.where(F.col("release_seq").isNotNull())
-    pending = r.where(F.col("release_seq").isNull()).withColumn("emit_pos", F.lit(None).cast("int"))
-    parts = [pending]
-
-    drain = ["lane", "release_seq"]
-    if spec.scope == "lane":
-        # A block's first record does not see the one before it and is ordered
-        # like a drain's, which gives it the same place.
-        after_trigger = F.coalesce(F.lag(is_trigger).over(
-            Window.partitionBy("lane", "__blk").orderBy("seq")), F.lit(False))
-        stays = is_trigger if spec.trigger_last else is_trigger & after_trigger
-        marked = released.withColumn("__stays", stays)
-        members = marked.where("not __stays").drop("__stays")
-        ranked = exclusive_prefix_sum(marked.withColumn("__one", F.lit(1)), ["lane"], "seq", "__one",
-                                      "__blk", "__rank").drop("__one")
-        parts.append(ranked.where("__stays").withColumn("emit_pos", (F.col("__rank") + 1).cast("int"))
-                     .drop("__rank", "__stays"))
-        chunks = ranked.where("not __stays").groupBy(*drain, "key", "__blk").agg(
-            F.count(F.lit(1)).alias("__c"), F.min("__rank").alias("__first"))
-        before = chunks.groupBy(*drain).agg(F.min("__first").alias("__goff"))
-    else:
-        members = released
-        chunks = members.groupBy(*drain, "key", "__blk").agg(F.count(F.lit(1)).alias("__c"))
-        before = (released.groupBy(*drain).agg(F.count(F.lit(1)).alias("__n"))
-                  .withColumn("__rblk", geometry.column("release_seq")))
-        before = exclusive_prefix_sum(before, ["lane"], "release_seq", "__n", "__rblk", "__goff")
-
-    chunks = chunks.withColumn("__coff", F.coalesce(F.sum("__c").over(
-        Window.partitionBy(*drain, "key").orderBy("__blk").rowsBetween(UNBOUNDED, -1)), F.lit(0)))
-    base = null_safe_join(chunks, before.select(*drain, "__goff"), drain)
-    offset = F.col("__goff") + F.col("__coff")
-    if spec.scope == "lane":
-        keys = (chunks.groupBy(*drain, "key").agg(F.sum("__c").alias("__k"))
-                .withColumn("__range", key_ranges(r)))
-        keys = exclusive_prefix_sum(keys, drain, "key", "__k", "__range", "__koff")
-        base = null_safe_join(base, keys.select(*drain, "key", "__koff"), [*drain, "key"])
-        offset = offset + F.col("__koff")
-    base = base.select(*drain, "key", "__blk", offset.alias("__base"))
-
-    in_chunk = Window.partitionBy(*drain, "key", "__blk").orderBy("seq")
-    parts.append(null_safe_join(members, base, [*drain, "key", "__blk"])
-                 .withColumn("emit_pos", (F.col("__base") + F.row_number().over(in_chunk)).cast("int"))
-                 .drop("__base"))
-    return reduce(DataFrame.unionByName, parts)
+        return r.withColumn("emit_pos", F.when(released, pos).cast("int"))
+    spark = r.sparkSession
+    stage_path = stage_path or f"{checkpoint_root(spark)}/emit-order/{uuid.uuid4().hex}"
+    # The place counts up within a part, and the part's number stands above its lower 33 bits.
+    placed = r.orderBy("lane", *order).withColumn("__place", F.monotonically_increasing_id())
+    write_table(placed, stage_path)
+    placed = read_written(spark, stage_path, like=placed).withColumn("__part", F.shiftright("__place", 33))
+    parts = placed.groupBy("lane", "__part").agg(F.min("__place").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    earlier = F.sum("__n").over(Window.partitionBy("lane").orderBy("__part").rowsBetween(UNBOUNDED, -1))
+    parts = parts.withColumn("__start", F.coalesce(earlier, F.lit(0)) - F.col("__first") + 1).drop("__first", "__n")
+    return (placed.join(F.broadcast(parts), ["lane", "__part"])
+            .withColumn("emit_pos", F.when(released, F.col("__start") + F.col("__place")).cast("int"))
+            .drop("__part", "__place", "__start"))
 
 
 def hold_and_release(records: DataFrame, policy: str = "level",
                      geometry: Geometry | None = None,
                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                     with_emit_pos: bool = True, stage_path: str | None = None) -> DataFrame:
+                     with_emit_pos: bool = True, stage_path: str | None = None,
+                     outline: DataFrame | None = None) -> DataFrame:
     """Run the gate over ``records`` under ``policy``.
 
     ``geometry`` is the block geometry of the positions; pass one computed on
     the raw log (a cheap scan of one column) to avoid an extra pass over the
     prepared records. Without ``with_emit_pos`` the emit order is skipped and
     ``emit_pos`` is null (cheaper when only release decisions are needed).
-
-    The emit order aggregates the release decisions several ways. With
-    ``stage_path`` the decisions are written there first and the emit order is
-    computed from the written table, so the upstream plan (deduplication, flag
-    lookup, release windows) runs once instead of once per aggregate, and a
-    lost executor does not send the job back to the raw logs.
+    ``stage_path`` is where inputs of several blocks are written in emit order (see
+    ``assign_emit_pos``), and ``outline`` spares them a shuffle (see ``assign_release``).
     """
     if policy not in POLICIES:
         raise ValueError(f"unknown policy {policy!r}; expected one of {sorted(POLICIES)}")
     geometry = geometry or block_geometry(records, "seq", rows_per_block)
-    r = assign_release(records, policy, geometry)
+    r = assign_release(records, policy, geometry, outline=outline)
     extra = [c for c in records.columns if c not in OUTPUT_COLUMNS and c not in ("is_edge", "__blk")]
+    r = r.select(*[c for c in OUTPUT_COLUMNS if c != "emit_pos"], *extra)
     if with_emit_pos:
-        if stage_path and not geometry.single:
-            r = r.select(*[c for c in OUTPUT_COLUMNS if c != "emit_pos"], "__blk", *extra)
-            r.write.mode("overwrite").parquet(stage_path)
-            r = r.sparkSession.read.schema(r.schema).parquet(stage_path)
-        r = assign_emit_pos(r, policy, geometry)
+        r = assign_emit_pos(r, policy, geometry.single, stage_path)
     else:
         r = r.withColumn("emit_pos", F.lit(None).cast("int"))
     return r.select(*OUTPUT_COLUMNS, *extra)

@@ -40,7 +40,7 @@ def gate_records(txns: DataFrame, geometry: Geometry | None = None,
     if geometry is None:
         return dedupe_positions(rows)
     by = [scope] if geometry.single else [scope, "__blk"]
-    return (rows.withColumn("__blk", geometry.column("seq"))
+    return (rows.withColumn("__blk", geometry.within(scope))
             .repartition(*by).dropDuplicates([*by, "seq"]))
 
 

@@ -35,14 +35,14 @@ def seq_geometry(spark: SparkSession, base_dir: str,
 
 def tagged_records(spark: SparkSession, base_dir: str, mode: str = "contains",
                    gate_key: str = GATE_KEY, geometry: Geometry | None = None,
-                   scope: str = "lane", carry: tuple[str, ...] = ()) -> DataFrame:
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Gate input with the flag in force at each record's ts and the open test.
 
     With the gate's block ``geometry`` the records come partitioned the way
-    the gate's windows need them (see ``gate_records``).
+    the gate's windows per lane need them (see ``gate_records``).
     """
     prepare(spark)
-    records = gate_records(tables.txn_log(spark, base_dir), geometry, scope, carry)
+    records = gate_records(tables.txn_log(spark, base_dir), geometry, carry=carry)
     updates = flag_ops.gate_updates(tables.flag_log(spark, base_dir), gate_key)
     return flag_ops.tag_open(records, updates, mode=mode)
 
@@ -58,11 +58,12 @@ def gate_result(spark: SparkSession, base_dir: str, policy: str = "level",
     folder (see ``hold_and_release``), in a folder of this run's own: a result
     may be read after other runs have staged theirs.
     """
-    geometry = seq_geometry(spark, base_dir, rows_per_block)
-    records = tagged_records(spark, base_dir, geometry=geometry,
-                             scope=gate_ops.POLICIES[policy].scope)
+    prepare(spark)
+    scope = gate_ops.POLICIES[policy].scope
+    log = tables.txn_log(spark, base_dir).where("value is not null")
+    geometry = seq_geometry(spark, base_dir, rows_per_block).for_scope(log, scope)
+    tagged = flag_ops.tag_open(log, flag_ops.gate_updates(tables.flag_log(spark, base_dir)))
     stage = f"{output_dir(spark, f'gate_stage_{policy}', base_dir)}/{uuid.uuid4().hex}" if with_emit_pos else None
-    out = gate_ops.hold_and_release(records, policy, geometry=geometry,
-                                    with_emit_pos=with_emit_pos, stage_path=stage)
+    out = gate_ops.hold_and_release(gate_records(tagged, geometry, scope, ("is_open",)), policy, geometry=geometry,
+                                    with_emit_pos=with_emit_pos, stage_path=stage, outline=tagged)
     return out.select(*gate_ops.OUTPUT_COLUMNS, *(["is_open"] if keep_open else []))
-

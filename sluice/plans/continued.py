@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from sluice.operators import flags as flag_ops
 from sluice.operators import gate as gate_ops
-from sluice.operators.blocks import DEFAULT_ROWS_PER_BLOCK, block_geometry
+from sluice.operators.blocks import DEFAULT_ROWS_PER_BLOCK, block_geometry, null_safe_join
 from sluice.operators.records import gate_records
 from sluice.session import prepare
-from sluice.sources.sinks import current_version, publish, read_written, write_table
+from sluice.sources.sinks import current_version, publish
 
 LANE_STATE = "lane int, last_seq long, last_open boolean, sent long, held_in string"
 HELD_SCHEMA = "seq long, lane int, key string, value string, ts timestamp, is_open boolean"
@@ -57,24 +57,22 @@ def decide_new(txns: DataFrame, updates: DataFrame, out: str, policy: str = "edg
 
     # One row per lane.
     reached = F.broadcast(state.select("lane", "last_seq"))
-    new = gate_records(txns.join(reached, "lane", "left").where("last_seq is null or seq > last_seq"))
-    new = flag_ops.tag_open(new, updates).select("seq", "lane", "key", "value", "ts", "is_open")
-    # The last record of the run before shows whether a lane's first new one is an edge.
-    seen = state.select(F.col("last_seq").alias("seq"), "lane", F.col("last_open").alias("is_open"))
-    rows = new.withColumn("role", F.lit("new")).unionByName(
-        seen.withColumn("role", F.lit("seen")), allowMissingColumns=True)
-    staged = f"{out}/new/{uuid.uuid4().hex}"
-    write_table(rows, staged)
-    rows = read_written(spark, staged, like=rows)
-
-    geometry = block_geometry(rows, "seq", rows_per_block)
-    marked = gate_ops.mark_edges(rows.withColumn("__blk", geometry.column("seq")), single=geometry.single)
-    records = marked.where("role = 'new'").drop("role", "__blk")
+    log = txns.where("value is not null").join(reached, "lane", "left").where("last_seq is null or seq > last_seq")
+    log = flag_ops.tag_open(log, updates)
+    scope = gate_ops.POLICIES[policy].scope
+    geometry = block_geometry(log.select("seq"), "seq", rows_per_block).for_scope(log, scope)
+    # The state of the run before shows whether a lane's first new record is an edge.
+    records = gate_ops.assign_release(gate_records(log, geometry, scope, ("is_open",)), policy, geometry,
+                                      outline=log, before=state).drop("__blk")
+    single = geometry.single
     if row:
-        held = spark.read.schema(HELD_SCHEMA + ", status string").parquet(row["held_in"]).where("status = 'pending'")
-        records = records.unionByName(held.drop("status").withColumn("is_edge", F.lit(False)))
-        geometry = block_geometry(records, "seq", rows_per_block)
-    decided = gate_ops.hold_and_release(records, policy, geometry=geometry, stage_path=f"{staged}-decided")
+        held = (spark.read.schema(HELD_SCHEMA + ", status string").parquet(row["held_in"])
+                .where("status = 'pending'").drop("status"))
+        first = gate_ops.first_triggers(log, policy, geometry, state)
+        records = records.unionByName(gate_ops.with_status(null_safe_join(held, first, [scope], "left")))
+        # Held records count for the size of what is put in order.
+        single = single and held.count() <= rows_per_block
+    decided = gate_ops.assign_emit_pos(records, policy, single, f"{out}/new/{uuid.uuid4().hex}")
     decided = (decided.join(F.broadcast(state.select("lane", "sent")), "lane", "left")
                .withColumn("emit_pos", (F.col("emit_pos") + F.coalesce("sent", F.lit(0))).cast("int"))
                .select(*gate_ops.OUTPUT_COLUMNS, "is_open"))

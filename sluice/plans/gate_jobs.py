@@ -15,7 +15,7 @@ from sluice.operators import backlog as views
 from sluice.operators import flags as flag_ops
 from sluice.operators import gate as gate_ops
 from sluice.operators.blocks import DEFAULT_ROWS_PER_BLOCK, block_geometry
-from sluice.operators.records import dedupe_positions, gate_records
+from sluice.operators.records import GATE_COLUMNS, dedupe_positions, gate_records
 from sluice.plans.common import gate_result, output_dir, seq_geometry, tagged_records
 from sluice.plans.continued import keep_state
 from sluice.sources import tables
@@ -146,7 +146,7 @@ def gate_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records where a lane sees the gate change from closed to open."""
     geometry = seq_geometry(spark, base_dir)
     r = tagged_records(spark, base_dir).withColumn("__blk", geometry.column("seq"))
-    return gate_ops.mark_edges(r, single=geometry.single).select("seq", "lane", "is_open", "is_edge")
+    return gate_ops.mark_edges(r).select("seq", "lane", "is_open", "is_edge")
 
 
 def sink_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,9 +166,11 @@ def account_gates(txns: DataFrame, updates: DataFrame, out: str,
     and a null lifts the block. An open record releases its account's held ones. The
     decisions are written to ``out``, partitioned by status, as in the other gate jobs.
     """
-    geometry = block_geometry(txns.select("seq"), "seq", rows_per_block)
-    tagged = flag_ops.attach_own_flag(gate_records(txns), updates, rows_per_block=rows_per_block)
-    decided = gate_ops.hold_and_release(tagged.withColumn("is_open", F.col("flag").isNull()), "per_key",
-                                        geometry=geometry, stage_path=f"{out}/release")
+    geometry = block_geometry(txns.select("seq"), "seq", rows_per_block).for_scope(txns, "key")
+    # Copies of a record get the same flag and are removed where the release needs the records.
+    tagged = flag_ops.attach_own_flag(txns.where("value is not null").select(*GATE_COLUMNS), updates,
+                                      rows_per_block=rows_per_block)
+    records = gate_records(tagged.withColumn("is_open", F.col("flag").isNull()), geometry, "key", ("flag", "is_open"))
+    decided = gate_ops.hold_and_release(records, "per_key", geometry=geometry, stage_path=f"{out}/release")
     rows = decided.select("seq", "lane", "key", "value", "ts", "flag", "release_seq", "emit_pos", "emit_ts", "status")
     return publish(rows, f"{out}/decisions", ["status"])

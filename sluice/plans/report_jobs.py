@@ -39,7 +39,7 @@ def policy_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     out = f"{output_dir(spark, 'policy_comparison', base_dir)}/{uuid.uuid4().hex}"
     # All policies judge the same records, which are found and tagged once. No payload is needed.
     records = tagged_records(spark, base_dir, geometry=geometry).select(
-        "seq", "lane", "key", F.lit(None).cast("string").alias("value"), "ts", "is_open", "__blk")
+        "seq", "lane", "key", F.lit(None).cast("string").alias("value"), "ts", "is_open")
     write_table(records, f"{out}/records")
     records = read_written(spark, f"{out}/records", like=records)
     parts = []
@@ -202,7 +202,8 @@ def broker_gate(txn_records: DataFrame, flag_records: DataFrame, out: str) -> Da
     txns = read_written(spark, read, like=txns)
     geometry = block_geometry(txns.select("seq"), "seq")
     updates = flag_ops.gate_updates(broker.flag_updates(flag_records))
-    decided = gate_ops.hold_and_release(flag_ops.tag_open(gate_records(txns, geometry), updates), "level",
-                                        geometry=geometry, stage_path=f"{read}-decided")
+    tagged = flag_ops.tag_open(txns.where("value is not null"), updates)
+    decided = gate_ops.hold_and_release(gate_records(tagged, geometry, carry=("is_open",)), "level",
+                                        geometry=geometry, stage_path=f"{read}-decided", outline=tagged)
     rows = broker.outgoing(decided.where(F.col("status") != "pending"))
     return publish(rows, f"{out}/outgoing")

@@ -52,7 +52,7 @@ from sluice import GATE_KEY
 from sluice.functions.expressions import gate_open, stamp
 from sluice.operators import flags as flag_ops
 from sluice.operators import gate as gate_ops
-from sluice.operators.blocks import block_geometry, null_safe_join, previous_value
+from sluice.operators.blocks import DEFAULT_ROWS_PER_BLOCK, block_geometry, null_safe_join
 from sluice.sources import schemas
 from sluice.sources.sinks import write_table
 from sluice.streaming.sources import log_stream, read_stream
@@ -120,24 +120,36 @@ class OutOfOrder(ValueError):
     """A new record arrived below a position its lane had already processed."""
 
 
-def unseen(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """The batch's rows at positions that no earlier batch had, one for each.
+def new_positions(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """The batch's rows at positions that no earlier batch had, one for each, with the
+    ``day`` of their log time.
 
     Copies of a record share their position and log time, so only the positions
-    of the batch's own days are read. The batch's positions are written for the
-    batches after it. Positions count per lane where the rows have one.
+    of the batch's own days are read. Positions count per lane where the rows have one.
     """
     spark = batch.sparkSession
     place = [c for c in ("lane", "seq") if c in batch.columns]
-    rows = batch.dropDuplicates(place).withColumn("__day", F.to_date("log_ts"))
+    rows = batch.dropDuplicates(place).withColumn("day", F.to_date("log_ts"))
     base = f"{root}/state/seen"
     if batch_id > 0 and _exists(spark, base):
-        days = [r[0] for r in rows.select("__day").distinct().collect()]
+        days = [r[0] for r in batch.select(F.to_date("log_ts")).distinct().collect()]
         seen = (spark.read.schema("lane INT, seq BIGINT, batch BIGINT, day DATE").parquet(base)
                 .where((F.col("batch") < batch_id) & F.col("day").isin(days)))
-        rows = rows.join(seen.select(*place, F.col("day").alias("__day")), [*place, "__day"], "left_anti")
-    write_table(rows.select(*place, F.col("__day").alias("day")), f"{base}/batch={batch_id}", ["day"])
-    return rows.drop("__day")
+        rows = rows.join(seen.select(*place, "day"), [*place, "day"], "left_anti")
+    return rows
+
+
+def remember(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Write the positions of a batch's new rows for the batches after it."""
+    place = [c for c in ("lane", "seq") if c in rows.columns]
+    write_table(rows.select(*place, "day"), f"{root}/state/seen/batch={batch_id}", ["day"])
+
+
+def unseen(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """The batch's rows at new positions, which are remembered."""
+    rows = new_positions(batch, root, batch_id)
+    remember(rows, root, batch_id)
+    return rows.drop("day")
 
 
 def segment(scope: str) -> Column:
@@ -232,13 +244,15 @@ class GateBatches:
         updates, complete_to = self._take_updates(batch, batch_id)
         lanes = self._read_state(spark, "lanes", LANE_SCHEMA, batch_id - 1)
         waiting = self._read_state(spark, "waiting", self.record, batch_id - 1)
-        arrived = unseen(self._new_records(batch), self.root, batch_id).select(*self.record.fieldNames())
+        arrived = new_positions(self._new_records(batch), self.root, batch_id).select(*self.record.fieldNames(), "day")
         # The records, tagged with their flag, are written once; everything below
         # reads the written copy instead of re-scanning the source, and a lost
         # executor does not send the batch back to it.
-        tagged = flag_ops.attach_flag(waiting.unionByName(arrived), updates)
+        tagged = flag_ops.attach_flag(arrived.unionByName(waiting, allowMissingColumns=True), updates)
         write_table(tagged, f"{self.root}/input/batch={batch_id}")
         tagged = spark.read.schema(tagged.schema).parquet(f"{self.root}/input/batch={batch_id}")
+        remember(tagged.where("day is not null"), self.root, batch_id)
+        tagged = tagged.drop("day")
         tagged = tagged.withColumn("__now", F.lit(True)) if complete else self._with_turn(tagged, complete_to)
         write_table(tagged.where("not __now").select(*self.record.fieldNames()), self._path("waiting", batch_id))
         tagged = tagged.where("__now").drop("__now")
@@ -283,75 +297,64 @@ class GateBatches:
         so the first trigger releases all of it); the others are not touched.
         """
         spark = tagged.sparkSession
-        policy = gate_ops.POLICIES[self.mode]
-        scope = policy.scope
+        scope = gate_ops.POLICIES[self.mode].scope
         new = tagged.withColumn("is_open", gate_open("flag")).drop("flag")
-        geometry = block_geometry(new.select("seq"), "seq")
-        if policy.edge:
-            # Edges need the lane's state before the batch, not a reset.
-            new = previous_value(new.withColumn("__blk", geometry.column("seq")),
-                                 ["lane"], "seq", "is_open", "__blk", "__prev", geometry.single)
-            new = (new.join(F.broadcast(lanes.select("lane", "last_open")), "lane", "left")
-                   .withColumn("is_edge", F.col("is_open") & ~F.coalesce(
-                       F.col("__prev"), F.col("last_open"), F.lit(False)))
-                   .drop("__blk", "__prev", "last_open"))
-        mark = "is_edge" if policy.edge else "is_open"
-        # Scopes with a trigger in this batch, and how far their release reaches:
-        # a trigger releases what lies at or before it (strictly before it for
-        # the deferred policy).
-        reach = F.max("seq") - (1 if policy.strict else 0)
-        triggered = new.where(F.col(mark)).groupBy(scope).agg(reach.alias("__through"))
+        geometry = block_geometry(new.select("seq"), "seq").for_scope(new, scope)
+        # Edges need the lane's state before the batch, not a reset.
+        records = (gate_ops.assign_release(new, self.mode, geometry, outline=new, before=lanes)
+                   .drop("__blk").withColumn("from_backlog", F.lit(False)))
         marks = self._read_state(spark, "marks", _mark_schema(scope), batch_id - 1)
-        backlog = self._backlog(spark, triggered, marks, scope, batch_id)
-        if policy.edge:
-            backlog = backlog.withColumn("is_edge", F.lit(False))
-        records = (new.withColumn("from_backlog", F.lit(False))
-                   .unionByName(backlog.withColumn("from_backlog", F.lit(True))))
-        geometry = block_geometry(records.select("seq"), "seq")
-        decided = gate_ops.assign_emit_pos(
-            gate_ops.assign_release(records, self.mode, geometry), self.mode, geometry)
-        decided = (decided.join(F.broadcast(lanes.select("lane", "emitted")), "lane", "left")
-                   .withColumn("emit_pos", (F.col("emit_pos") + F.coalesce(F.col("emitted"), F.lit(0)))
-                               .cast("int"))
-                   .drop("emitted"))
-        write_table(decided.select(*gate_ops.OUTPUT_COLUMNS, "is_open", "from_backlog"),
-                    f"{self.root}/decided/batch={batch_id}")
-        done = spark.read.parquet(f"{self.root}/decided/batch={batch_id}")
+        backlog = self._backlog(gate_ops.first_triggers(new, self.mode, geometry, lanes), marks, scope, batch_id)
+        single = geometry.single
+        if backlog is not None:
+            records = records.unionByName(backlog.withColumn("from_backlog", F.lit(True)))
+            single = single and backlog.count() <= DEFAULT_ROWS_PER_BLOCK
+        path = f"{self.root}/decided/batch={batch_id}"
+        placed = gate_ops.assign_emit_pos(records, self.mode, single, path)
+        if single:
+            write_table(placed, path)
+            placed = spark.read.schema(placed.schema).parquet(path)
+        placed = (placed.where(F.col("status") != "pending")
+                  .join(F.broadcast(lanes.select("lane", "emitted")), "lane", "left")
+                  .withColumn("emit_pos", (F.col("emit_pos") + F.coalesce(F.col("emitted"), F.lit(0))).cast("int")))
+        write_table(placed.select(*gate_ops.OUTPUT_COLUMNS), f"{self.root}/out/batch={batch_id}")
+        done = spark.read.schema(records.schema).parquet(path)
         released_rows = done.where(F.col("status") != "pending")
-        write_table(released_rows.select(*gate_ops.OUTPUT_COLUMNS), f"{self.root}/out/batch={batch_id}")
         # Every backlog record read here is released, so what stays held is new.
         still = done.where(F.col("status") == "pending").select(*HELD_SCHEMA.fieldNames())
         write_table(still, self._path("held", batch_id))
-        self._advance_marks(triggered, marks, scope, batch_id)
+        self._advance_marks(released_rows, marks, scope, batch_id)
         self._advance_depth(spark, still, released_rows, batch_id)
         released = released_rows.groupBy("lane").agg(F.count(F.lit(1)).alias("__released"))
         self._advance_lanes(new, lanes, released, batch_id)
 
-    def _backlog(self, spark: SparkSession, triggered: DataFrame, marks: DataFrame, scope: str,
-                 batch_id: int) -> DataFrame:
-        """Held records of the triggered scopes that are not yet released."""
-        wanted = null_safe_join(triggered.select(scope), marks, [scope], "left")
+    def _backlog(self, triggers: DataFrame, marks: DataFrame, scope: str, batch_id: int) -> DataFrame | None:
+        """Held records of the scopes that have a trigger in this batch, released by the first one."""
+        if batch_id == 0:
+            return None
+        wanted = null_safe_join(triggers, marks, [scope], "left")
         found = wanted.agg(F.min(F.coalesce(F.col("since"), F.lit(0))).alias("since"),
                            F.collect_set(segment(scope)).alias("segments")).first()
-        if batch_id == 0 or found["since"] is None:
-            return spark.createDataFrame([], HELD_SCHEMA)
-        held = held_rows(spark, self.root, batch_id - 1, found["since"], found["segments"])
-        held = null_safe_join(held, wanted.select(scope, "through"), [scope])
-        return (held.where(F.col("through").isNull() | (F.col("seq") > F.col("through")))
-                .select(*HELD_SCHEMA.fieldNames()))
-
-    def _advance_marks(self, triggered: DataFrame, marks: DataFrame, scope: str,
+        if found["since"] is None:
+            return None
+        held = held_rows(triggers.sparkSession, self.root, batch_id - 1, found["since"], found["segments"])
+        held = null_safe_join(held, wanted.select(scope, "through", "__trigger"), [scope])
+        return gate_ops.with_status(held.where(F.col("through").isNull() | (F.col("seq") > F.col("through")))
+                                    .select(*HELD_SCHEMA.fieldNames(), "__trigger"))
+
+    def _advance_marks(self, released: DataFrame, marks: DataFrame, scope: str,
                        batch_id: int) -> None:
         """Release marks after the batch, and every ``MERGE_EVERY`` batches the held
         records merged into segments. These leave released records out, so accounts need
         no marks from before."""
-        fresh = triggered.select(scope, F.col("__through").alias("through"),
-                                 F.lit(batch_id).cast("long").alias("since"))
-        kept = null_safe_join(marks, triggered.select(scope), [scope], "left_anti").unionByName(fresh)
+        # In a lane or account, what is released comes before all that stays held.
+        fresh = released.groupBy(scope).agg(F.max("seq").alias("through")).withColumn(
+            "since", F.lit(batch_id).cast("long"))
+        kept = null_safe_join(marks, fresh.select(scope), [scope], "left_anti").unionByName(fresh)
         write_table(kept, self._path("marks", batch_id))
         if merged_batch(batch_id) != batch_id:
             return
-        spark = triggered.sparkSession
+        spark = released.sparkSession
         marks = self._read_state(spark, "marks", _mark_schema(scope), batch_id)
         held = held_rows(spark, self.root, batch_id, merged=batch_id - MERGE_EVERY)
         write_table(unreleased(held, marks, scope).withColumn("segment", segment(scope)),
