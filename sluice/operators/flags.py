@@ -82,24 +82,25 @@ def attach_own_flag(records: DataFrame, updates: DataFrame, key: str = "key",
 
     The update in force is the one at or before the record's ``ts`` with the greatest
     ``(ts, seq)``; without one, and for null keys, the flag is null. Records and updates are
-    sorted together, per key and block of time, so neither side has to fit into memory and a
-    key with many rows is dealt over many tasks. What crosses from one block to the next is
-    one update per key and block.
+    sorted together, per key, so neither side has to fit into memory. A key with many rows is
+    cut into blocks of time and dealt over many tasks. What crosses from one block to the next
+    is one update per such key and block.
     """
     own = updates.where(F.col("flag_key").isNotNull()).select(
         F.col("flag_key").alias(key), "ts", F.struct("ts", "seq", "flag").alias("__update"))
     both = records.withColumn("__update", F.lit(None).cast(own.schema["__update"].dataType)).unionByName(
         own, allowMissingColumns=True).withColumn("__at", F.unix_micros("ts"))
-    geometry = block_geometry(both.select("__at"), "__at", rows_per_block)
-    both = both.withColumn("__time", geometry.column("__at"))
+    keys = both.select(F.col(key).alias("key"))
+    geometry = block_geometry(both.select("__at"), "__at", rows_per_block).for_scope(keys, "key")
+    both = both.withColumn("__time", F.when(geometry.is_cut(key), geometry.column("__at")))
     # The greatest update so far: updates sort before the records of their instant.
     so_far = Window.orderBy("__at", F.col("__update").isNull()).rowsBetween(UNBOUNDED, 0)
     found = both.withColumn("__own", F.max("__update").over(so_far.partitionBy(key, "__time")))
     if not geometry.single:
-        earlier = (both.groupBy(key, "__time").agg(F.max("__update").alias("__last"))
+        earlier = (both.where("__time is not null").groupBy(key, "__time").agg(F.max("__update").alias("__last"))
                    .withColumn("__before", F.max("__last").over(
                        Window.partitionBy(key).orderBy("__time").rowsBetween(UNBOUNDED, -1))).drop("__last"))
-        found = null_safe_join(found, earlier.where("__before is not null"), [key, "__time"], "left").withColumn(
+        found = null_safe_join(found, F.broadcast(earlier.where("__before is not null")), [key, "__time"], "left").withColumn(
             "__own", F.coalesce("__own", "__before"))
     return found.where(F.col("__update").isNull()).select(*records.columns, F.col("__own.flag").alias("flag"))
 
