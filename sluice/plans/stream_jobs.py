@@ -98,9 +98,10 @@ def stream_pending_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The stream is brought up to date first (a no-op when it already consumed
     the input); the held records are then read from the newest state version
-    without running the stream.
+    without running the stream. It has a checkpoint of its own, as two jobs
+    cannot run on one.
     """
-    root = _gate(spark, base_dir, "stream_hold_release", "level")
+    root = _gate(spark, base_dir, "stream_pending_backlog", "level")
     held = gate_stream.current_held(spark, root, "lane")
     if held is None:
         return spark.createDataFrame([], gate_stream.HELD_SCHEMA).drop("is_open")
