@@ -69,3 +69,21 @@ def test_flag_filter_and_projection_reach_the_scan(spark, sf_mid):
                                  gate_jobs.account_release_summary, gate_jobs.drain_sizes])
 def test_job_plans(spark, sf_mid, job):
     check(job(spark, sf_mid))
+
+
+@pytest.mark.parametrize("policy", sorted(gate_ops.POLICIES))
+def test_records_are_shuffled_once_for_their_release(spark, sf_mid, policy):
+    scope = gate_ops.POLICIES[policy].scope
+    log = tables.txn_log(spark, sf_mid).where("value is not null")
+    tagged = flag_ops.tag_open(log, flag_ops.gate_updates(tables.flag_log(spark, sf_mid)))
+    geometry = block_geometry(log.select("seq"), "seq", 500).for_scope(log, scope)
+    records = gate_records(tagged, geometry, scope, ("is_open",))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with large inputs, Spark broadcasts only what it is told to.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical(gate_ops.hold_and_release(records, policy, geometry=geometry, with_emit_pos=False, outline=tagged))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plan
+    assert plan.count("REPARTITION_BY_COL") == 1
