@@ -136,3 +136,11 @@ def test_stream_interval_join_and_dedupe_over_batches(spark, sf_small):
     out = spark.read.schema(schemas.TXN_LOG).parquet(f"{work}/dedup")
     batch = dedupe_positions(tables.txn_log(spark, sf_small))
     assert out.count() == batch.count() and out.exceptAll(batch).count() == 0
+
+
+def test_the_backlog_job_has_a_checkpoint_of_its_own(spark, tmp_path, monkeypatch):
+    used = []
+    monkeypatch.setattr(stream_jobs, "_gate", lambda spark, base_dir, job, mode: used.append(job) or f"{tmp_path}/{job}")
+    stream_jobs.stream_hold_release(spark, str(tmp_path))
+    stream_jobs.stream_pending_backlog(spark, str(tmp_path))
+    assert len(set(used)) == 2
