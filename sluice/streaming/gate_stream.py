@@ -53,6 +53,7 @@ from sluice.functions.expressions import gate_open, stamp
 from sluice.operators import flags as flag_ops
 from sluice.operators import gate as gate_ops
 from sluice.operators.blocks import DEFAULT_ROWS_PER_BLOCK, block_geometry, null_safe_join
+from sluice.operators.records import gate_records
 from sluice.sources import schemas
 from sluice.sources.sinks import write_table
 from sluice.streaming.sources import log_stream, read_stream
@@ -120,16 +121,17 @@ class OutOfOrder(ValueError):
     """A new record arrived below a position its lane had already processed."""
 
 
-def new_positions(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+def new_positions(batch: DataFrame, root: str, batch_id: int, copies: bool = False) -> DataFrame:
     """The batch's rows at positions that no earlier batch had, one for each, with the
-    ``day`` of their log time.
+    ``day`` of their log time. With ``copies``, those within the batch stay, which spares
+    the rows a shuffle.
 
     Copies of a record share their position and log time, so only the positions
     of the batch's own days are read. Positions count per lane where the rows have one.
     """
     spark = batch.sparkSession
     place = [c for c in ("lane", "seq") if c in batch.columns]
-    rows = batch.dropDuplicates(place).withColumn("day", F.to_date("log_ts"))
+    rows = (batch if copies else batch.dropDuplicates(place)).withColumn("day", F.to_date("log_ts"))
     base = f"{root}/state/seen"
     if batch_id > 0 and _exists(spark, base):
         days = [r[0] for r in batch.select(F.to_date("log_ts")).distinct().collect()]
@@ -244,7 +246,9 @@ class GateBatches:
         updates, complete_to = self._take_updates(batch, batch_id)
         lanes = self._read_state(spark, "lanes", LANE_SCHEMA, batch_id - 1)
         waiting = self._read_state(spark, "waiting", self.record, batch_id - 1)
-        arrived = new_positions(self._new_records(batch), self.root, batch_id).select(*self.record.fieldNames(), "day")
+        # The holding gates remove copies where they shuffle the records for their release.
+        arrived = new_positions(self._new_records(batch), self.root, batch_id, copies=self.mode not in STATELESS).select(
+            *self.record.fieldNames(), "day")
         # The records, tagged with their flag, are written once; everything below
         # reads the written copy instead of re-scanning the source, and a lost
         # executor does not send the batch back to it.
@@ -301,7 +305,8 @@ class GateBatches:
         new = tagged.withColumn("is_open", gate_open("flag")).drop("flag")
         geometry = block_geometry(new.select("seq"), "seq").for_scope(new, scope)
         # Edges need the lane's state before the batch, not a reset.
-        records = (gate_ops.assign_release(new, self.mode, geometry, outline=new, before=lanes)
+        records = (gate_ops.assign_release(gate_records(new, geometry, scope, ("is_open",)), self.mode, geometry,
+                                           outline=new, before=lanes)
                    .drop("__blk").withColumn("from_backlog", F.lit(False)))
         marks = self._read_state(spark, "marks", _mark_schema(scope), batch_id - 1)
         backlog = self._backlog(gate_ops.first_triggers(new, self.mode, geometry, lanes), marks, scope, batch_id)

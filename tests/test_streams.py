@@ -3,6 +3,7 @@ cut into batches and across a stop and restart."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -138,6 +139,24 @@ def test_stream_interval_join_and_dedupe_over_batches(spark, sf_small):
     assert out.count() == batch.count() and out.exceptAll(batch).count() == 0
 
 
+@pytest.mark.parametrize("mode", ["edge", "per_key"])
+def test_copies_within_a_batch_are_removed_at_the_release(spark, tmp_path, mode):
+    at = datetime.datetime(2025, 3, 3)
+    # Made-up records, each delivered twice: the gate is closed for the first two.
+    rows = [(seq, 0, "a", f"v{seq}", at + datetime.timedelta(seconds=seq)) for seq in (1, 2, 3, 4)] * 2
+    txns = spark.createDataFrame(rows, "seq BIGINT, lane INT, key STRING, value STRING, ts TIMESTAMP").withColumn("log_ts", F.col("ts"))
+    flags = spark.createDataFrame([(1, "standby_gate", "ACTIVE", at, at), (2, "standby_gate", "INACTIVE", rows[2][4], at)],
+                                  gate_stream.FLAG_SCHEMA)
+    batch = txns.unionByName(flags, allowMissingColumns=True)
+    arrived = gate_stream.new_positions(txns, str(tmp_path), 0, copies=True)
+    assert "Exchange" not in arrived._jdf.queryExecution().executedPlan().toString()
+    gate_stream.GateBatches(str(tmp_path), mode)(batch, 0, complete=True)
+    out = gate_stream.read_output(spark, str(tmp_path)).select("seq", "release_seq", "emit_pos").collect()
+    # An open record that is no edge waits for the next one.
+    later = [(4, 4, 4)] if mode == "per_key" else []
+    assert sorted(map(tuple, out)) == [(1, 3, 1), (2, 3, 2), (3, 3, 3), *later]
+
+
 def test_the_backlog_job_has_a_checkpoint_of_its_own(spark, tmp_path, monkeypatch):
     used = []
     monkeypatch.setattr(stream_jobs, "_gate", lambda spark, base_dir, job, mode: used.append(job) or f"{tmp_path}/{job}")
