@@ -116,6 +116,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: list[str],
     return out.drop(*[f"__r_{c}" for c in on])
 
 
+def first_row(order: str, carry: str, mark: str) -> Column:
+    """Aggregate: ``(pos, <carry>)`` of the first row by ``order`` with ``mark`` true, or null.
+
+    Its parts are plain numbers and times, which Spark aggregates without sorting the rows.
+    """
+    marked = F.when(F.col(mark), F.col(order))
+    return F.when(F.min(marked).isNotNull(), F.struct(F.min(marked).alias("pos"), F.min_by(carry, marked).alias(carry)))
+
+
 def next_marked(df: DataFrame, part: list[str], order: str, mark: str,
                 block: str, carry: str, out: str, strict: bool = False,
                 single: bool = False, outline: DataFrame | None = None) -> DataFrame:
@@ -136,7 +145,7 @@ def next_marked(df: DataFrame, part: list[str], order: str, mark: str,
     if single:
         return df.withColumn(out, F.min(target).over(local_frame))
     per_block = ((df if outline is None else outline).where(F.col(block).isNotNull())
-                 .groupBy(*part, block).agg(F.min(target).alias("__first"))
+                 .groupBy(*part, block).agg(first_row(order, carry, mark).alias("__first"))
                  .withColumn("__after", F.min("__first").over(
                      Window.partitionBy(*part).orderBy(F.desc(block))
                      .rowsBetween(UNBOUNDED, -1)))

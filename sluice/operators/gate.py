@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.blocks import (
-    DEFAULT_ROWS_PER_BLOCK, UNBOUNDED, Geometry, block_geometry, next_marked, null_safe_join)
+    DEFAULT_ROWS_PER_BLOCK, UNBOUNDED, Geometry, block_geometry, first_row, next_marked, null_safe_join)
 from sluice.session import checkpoint_root
 from sluice.sources.sinks import read_written, write_table
 
@@ -81,7 +81,8 @@ def mark_edges(records: DataFrame, outline: DataFrame | None = None, before: Dat
     earlier records left behind. For ``outline`` see ``assign_release``.
     """
     entries = _block_entries(records if outline is None else outline, before).select("lane", "__blk", "__entry")
-    local = F.lag("is_open").over(Window.partitionBy("lane", "__blk").orderBy("seq"))
+    # The same sort as for the release, which looks from the end.
+    local = F.lead("is_open").over(Window.partitionBy("lane", "__blk").orderBy(F.desc("seq")))
     return (null_safe_join(records, F.broadcast(entries), ["lane", "__blk"])
             .withColumn("is_edge", F.col("is_open") & ~F.coalesce(local, F.col("__entry"), F.lit(False)))
             .drop("__entry"))
@@ -144,7 +145,7 @@ def first_triggers(new: DataFrame, policy: str, geometry: Geometry, before: Data
     """The first trigger, as ``__trigger (pos, ts)``, of each lane or account that has one
     among the ``new`` records. It releases all that was held there before them."""
     marked = possible_triggers(new.withColumn("__blk", geometry.column("seq")), policy, before).where("is_trigger")
-    return marked.groupBy(POLICIES[policy].scope).agg(F.min(F.struct(F.col("seq").alias("pos"), "ts")).alias("__trigger"))
+    return marked.groupBy(POLICIES[policy].scope).agg(first_row("seq", "ts", "is_trigger").alias("__trigger"))
 
 
 def assign_emit_pos(r: DataFrame, policy: str, single: bool, stage_path: str | None = None) -> DataFrame:

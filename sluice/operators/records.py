@@ -34,14 +34,17 @@ def gate_records(txns: DataFrame, geometry: Geometry | None = None,
     shuffled once, on the partitioning the gate's windows use (the lane or
     account given by ``scope``, with the seq block when there are several),
     and copies are removed inside it: copies are identical, so they share
-    that partitioning and no second shuffle is needed.
+    that partitioning and no second shuffle is needed. The rows are sorted for that
+    as the gate's windows need them, latest position first.
     """
     rows = txns.where(F.col("value").isNotNull()).select(*GATE_COLUMNS, *carry)
     if geometry is None:
         return dedupe_positions(rows)
     by = [scope] if geometry.single else [scope, "__blk"]
-    return (rows.withColumn("__blk", geometry.within(scope))
-            .repartition(*by).dropDuplicates([*by, "seq"]))
+    position = F.struct("seq", "lane")
+    later = F.lag(position).over(Window.partitionBy(*by).orderBy(F.desc("seq"), "lane"))
+    return (rows.withColumn("__blk", geometry.within(scope)).repartition(*by)
+            .withColumn("__copy", later.eqNullSafe(position)).where("not __copy").drop("__copy"))
 
 
 def split_nulls(txns: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -71,8 +71,7 @@ def test_job_plans(spark, sf_mid, job):
     check(job(spark, sf_mid))
 
 
-@pytest.mark.parametrize("policy", sorted(gate_ops.POLICIES))
-def test_records_are_shuffled_once_for_their_release(spark, sf_mid, policy):
+def release_plan(spark, sf_mid, policy):
     scope = gate_ops.POLICIES[policy].scope
     log = tables.txn_log(spark, sf_mid).where("value is not null")
     tagged = flag_ops.tag_open(log, flag_ops.gate_updates(tables.flag_log(spark, sf_mid)))
@@ -82,8 +81,18 @@ def test_records_are_shuffled_once_for_their_release(spark, sf_mid, policy):
     # As with large inputs, Spark broadcasts only what it is told to.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = physical(gate_ops.hold_and_release(records, policy, geometry=geometry, with_emit_pos=False, outline=tagged))
+        return physical(gate_ops.hold_and_release(records, policy, geometry=geometry, with_emit_pos=False, outline=tagged))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+@pytest.mark.parametrize("policy", sorted(gate_ops.POLICIES))
+def test_records_are_shuffled_once_for_their_release(spark, sf_mid, policy):
+    plan = release_plan(spark, sf_mid, policy)
     assert "SortMergeJoin" not in plan
     assert plan.count("REPARTITION_BY_COL") == 1
+
+
+@pytest.mark.parametrize("policy", ["edge", "per_key"])
+def test_block_edges_are_found_without_sorting_the_log(spark, sf_mid, policy):
+    assert "SortAggregate" not in release_plan(spark, sf_mid, policy)
