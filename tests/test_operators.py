@@ -12,6 +12,7 @@ from sluice.functions.expressions import gate_open, hash_lane, stamp, tag, untag
 from sluice.operators import flags as flag_ops
 from sluice.operators import records as rec_ops
 from sluice.operators import store as store_ops
+from sluice.operators.blocks import block_geometry
 from sluice.operators.joins import band_join
 from sluice.sources import schemas, tables
 
@@ -147,3 +148,13 @@ def test_block_split_record_operators_match_single_block(spark, sf_mid):
     same(views.held_depth(d_one, one).select(*cols), views.held_depth(d_many, many).select(*cols))
     rows.unpersist()
     tagged.unpersist()
+
+
+@pytest.mark.parametrize("scope", ["lane", "key"])
+@pytest.mark.parametrize("rows_per_block", [300, 1 << 20])
+def test_copies_are_removed_inside_the_blocks(spark, sf_mid, scope, rows_per_block):
+    log = tables.txn_log(spark, sf_mid)
+    geometry = block_geometry(log.select("seq"), "seq", rows_per_block).for_scope(log, scope)
+    found = rec_ops.gate_records(log, geometry, scope).drop("__blk")
+    wanted = rec_ops.gate_records(log)
+    assert found.count() == wanted.count() and found.exceptAll(wanted).count() == 0
