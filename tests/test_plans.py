@@ -93,6 +93,12 @@ def test_records_are_shuffled_once_for_their_release(spark, sf_mid, policy):
     assert plan.count("REPARTITION_BY_COL") == 1
 
 
+@pytest.mark.parametrize("policy", sorted(gate_ops.POLICIES))
+def test_records_are_sorted_once_for_their_release(spark, sf_mid, policy):
+    sorts = [line for line in release_plan(spark, sf_mid, policy).splitlines() if " Sort [" in line]
+    assert len([line for line in sorts if "__blk#" in line and "seq#" in line]) == 1
+
+
 @pytest.mark.parametrize("policy", ["edge", "per_key"])
 def test_block_edges_are_found_without_sorting_the_log(spark, sf_mid, policy):
     assert "SortAggregate" not in release_plan(spark, sf_mid, policy)
