@@ -22,21 +22,37 @@ from pyspark.sql import functions as F
 # Target number of rows per block. Blocks bound the rows one window task sorts.
 DEFAULT_ROWS_PER_BLOCK = 1 << 20
 
+# Whole records that a task gets to sort in a log of several blocks. Left to the session's
+# settings, a task's share grows with the log until its sorts spill.
+ROWS_PER_TASK = 1 << 17
+# Into more partitions than this, Spark sorts records already where it writes the shuffle.
+UNSORTED_PARTITIONS = 200
+
 UNBOUNDED = Window.unboundedPreceding
 
 
+def sort_tasks(rows: int) -> int | None:
+    """The partitions to shuffle so many whole records into before they are sorted; None
+    where they are few enough for the session's own number."""
+    if rows <= DEFAULT_ROWS_PER_BLOCK:
+        return None
+    return max(min(math.ceil(rows / ROWS_PER_TASK), UNSORTED_PARTITIONS), math.ceil(rows / DEFAULT_ROWS_PER_BLOCK))
+
+
 class Geometry(NamedTuple):
     """How positions are cut into blocks: ``(pos - origin) div width``.
 
     ``blocks`` is the number of blocks the data spans. With a single block
     the whole input is within the per-task bound, and the helpers below use
     plain windows over the partition without the per-block tables. ``busy`` are
-    the accounts that can have more records than a block; see ``for_scope``.
+    the accounts that can have more records than a block; see ``for_scope``. ``rows``
+    is the number of rows that were counted.
     """
     origin: int
     width: int
     blocks: int
     busy: tuple[str, ...] | None = None
+    rows: int = 0
 
     @property
     def single(self) -> bool:
@@ -87,7 +103,7 @@ def block_geometry(df: DataFrame, col: str = "seq",
         q = df.agg(F.percentile_approx(col, [0.001, 0.999], 1000).alias("q")).first()["q"]
         lo, hi = int(q[0]), int(q[1])
     width = max(1, (hi - lo) // blocks + 1)
-    return Geometry(lo, width, blocks)
+    return Geometry(lo, width, blocks, rows=n)
 
 
 def block_of(col, origin: int, width: int) -> Column:

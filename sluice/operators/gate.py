@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.blocks import (
-    DEFAULT_ROWS_PER_BLOCK, UNBOUNDED, Geometry, block_geometry, first_row, next_marked, null_safe_join)
+    DEFAULT_ROWS_PER_BLOCK, UNBOUNDED, Geometry, block_geometry, first_row, next_marked, null_safe_join, sort_tasks)
 from sluice.session import checkpoint_root
 from sluice.sources.sinks import read_written, write_table
 
@@ -148,14 +148,14 @@ def first_triggers(new: DataFrame, policy: str, geometry: Geometry, before: Data
     return marked.groupBy(POLICIES[policy].scope).agg(first_row("seq", "ts", "is_trigger").alias("__trigger"))
 
 
-def assign_emit_pos(r: DataFrame, policy: str, single: bool, stage_path: str | None = None) -> DataFrame:
+def assign_emit_pos(r: DataFrame, policy: str, single: bool, stage_path: str | None = None, rows: int = 0) -> DataFrame:
     """Number each lane's released records 1, 2, ... in the policy's emit order.
 
     When the whole input is a ``single`` block, a lane is within the per-task bound and one
     window numbers it. Otherwise all records are sorted and written to ``stage_path`` (by
     default a new folder under the shared checkpoint folder) with their place in the sort. A lane
     lies in some successive parts of the sorted table, and the sizes of these give each record's
-    number, however large an account or a drain is.
+    number, however large an account or a drain is. ``rows`` is about how many there are.
     """
     is_last = [F.col("seq") == F.col("release_seq")] if POLICIES[policy].trigger_last else []
     # Pending rows sort after every released row of the lane, so the
@@ -168,7 +168,10 @@ def assign_emit_pos(r: DataFrame, policy: str, single: bool, stage_path: str | N
     spark = r.sparkSession
     stage_path = stage_path or f"{checkpoint_root(spark)}/emit-order/{uuid.uuid4().hex}"
     # The place counts up within a part, and the part's number stands above its lower 33 bits.
-    placed = r.orderBy("lane", *order).withColumn("__place", F.monotonically_increasing_id())
+    tasks = sort_tasks(rows)
+    in_order = (r.repartitionByRange(tasks, "lane", *order).sortWithinPartitions("lane", *order) if tasks
+                else r.orderBy("lane", *order))
+    placed = in_order.withColumn("__place", F.monotonically_increasing_id())
     write_table(placed, stage_path)
     placed = read_written(spark, stage_path, like=placed).withColumn("__part", F.shiftright("__place", 33))
     parts = placed.groupBy("lane", "__part").agg(F.min("__place").alias("__first"), F.count(F.lit(1)).alias("__n"))
@@ -200,7 +203,7 @@ def hold_and_release(records: DataFrame, policy: str = "level",
     extra = [c for c in records.columns if c not in OUTPUT_COLUMNS and c not in ("is_edge", "__blk")]
     r = r.select(*[c for c in OUTPUT_COLUMNS if c != "emit_pos"], *extra)
     if with_emit_pos:
-        r = assign_emit_pos(r, policy, geometry.single, stage_path)
+        r = assign_emit_pos(r, policy, geometry.single, stage_path, geometry.rows)
     else:
         r = r.withColumn("emit_pos", F.lit(None).cast("int"))
     return r.select(*OUTPUT_COLUMNS, *extra)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.expressions import demo_amount, hash_lane, stamp
 from sluice.operators.blocks import (
-    DEFAULT_ROWS_PER_BLOCK, UNBOUNDED, Geometry, block_geometry, exclusive_prefix_sum)
+    DEFAULT_ROWS_PER_BLOCK, UNBOUNDED, Geometry, block_geometry, exclusive_prefix_sum, sort_tasks)
 
 GATE_COLUMNS = ["seq", "lane", "key", "value", "ts"]
 
@@ -43,7 +43,8 @@ def gate_records(txns: DataFrame, geometry: Geometry | None = None,
     by = [scope] if geometry.single else [scope, "__blk"]
     position = F.struct("seq", "lane")
     later = F.lag(position).over(Window.partitionBy(*by).orderBy(F.desc("seq"), "lane"))
-    return (rows.withColumn("__blk", geometry.within(scope)).repartition(*by)
+    tasks = sort_tasks(geometry.rows)
+    return (rows.withColumn("__blk", geometry.within(scope)).repartition(*([tasks] if tasks else []), *by)
             .withColumn("__copy", later.eqNullSafe(position)).where("not __copy").drop("__copy"))
 
 

@@ -64,15 +64,16 @@ def decide_new(txns: DataFrame, updates: DataFrame, out: str, policy: str = "edg
     # The state of the run before shows whether a lane's first new record is an edge.
     records = gate_ops.assign_release(gate_records(log, geometry, scope, ("is_open",)), policy, geometry,
                                       outline=log, before=state).drop("__blk")
-    single = geometry.single
+    single, rows = geometry.single, geometry.rows
     if row:
         held = (spark.read.schema(HELD_SCHEMA + ", status string").parquet(row["held_in"])
                 .where("status = 'pending'").drop("status"))
         first = gate_ops.first_triggers(log, policy, geometry, state)
         records = records.unionByName(gate_ops.with_status(null_safe_join(held, first, [scope], "left")))
         # Held records count for the size of what is put in order.
-        single = single and held.count() <= rows_per_block
-    decided = gate_ops.assign_emit_pos(records, policy, single, f"{out}/new/{uuid.uuid4().hex}")
+        waiting = held.count()
+        single, rows = single and waiting <= rows_per_block, rows + waiting
+    decided = gate_ops.assign_emit_pos(records, policy, single, f"{out}/new/{uuid.uuid4().hex}", rows)
     decided = (decided.join(F.broadcast(state.select("lane", "sent")), "lane", "left")
                .withColumn("emit_pos", (F.col("emit_pos") + F.coalesce("sent", F.lit(0))).cast("int"))
                .select(*gate_ops.OUTPUT_COLUMNS, "is_open"))

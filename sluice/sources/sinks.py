@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Files of a partitioned table that a task keeps open. Without this setting it sorts all its rows first.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "8")
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what a previous run wrote.
@@ -20,9 +23,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     new rows no longer have are gone afterwards.
     """
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if not partition_by:
+        writer.parquet(path)
+        return
+    name, files = _OPEN_FILES
+    conf = df.sparkSession.conf
+    before = conf.get(name)
+    conf.set(name, files)
+    try:
+        writer.partitionBy(*partition_by).parquet(path)
+    finally:
+        conf.set(name, before)
 
 
 def read_written(spark: SparkSession, path: str, like: DataFrame | None = None,

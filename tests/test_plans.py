@@ -5,6 +5,7 @@ gather the transaction log into a single partition."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sluice.operators import flags as flag_ops
 from sluice.operators import gate as gate_ops
@@ -12,6 +13,7 @@ from sluice.operators.blocks import block_geometry
 from sluice.operators.records import gate_records
 from sluice.plans import flag_jobs, gate_jobs, record_jobs
 from sluice.sources import tables
+from sluice.sources.sinks import write_table
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct")
 
@@ -102,3 +104,28 @@ def test_records_are_sorted_once_for_their_release(spark, sf_mid, policy):
 @pytest.mark.parametrize("policy", ["edge", "per_key"])
 def test_block_edges_are_found_without_sorting_the_log(spark, sf_mid, policy):
     assert "SortAggregate" not in release_plan(spark, sf_mid, policy)
+
+
+def test_a_tasks_share_of_a_large_log_stays_bounded(spark, sf_mid, tmp_path):
+    log = tables.txn_log(spark, sf_mid).where("value is not null")
+    tagged = flag_ops.tag_open(log, flag_ops.gate_updates(tables.flag_log(spark, sf_mid)))
+    # As if the log had twenty blocks of records; the session's own number of partitions is 8.
+    geometry = block_geometry(log.select("seq"), "seq", 5000)._replace(rows=20 << 20)
+    records = gate_records(tagged, geometry, "lane", ("is_open",))
+    assert "160), REPARTITION_BY_NUM" in physical(records)
+    gate_ops.hold_and_release(records, "edge", geometry=geometry, outline=tagged, stage_path=f"{tmp_path}/order")
+    assert len(list(tmp_path.glob("order/part-*.parquet"))) > 100
+
+
+def test_partitioned_tables_are_written_without_sorting_them(spark, tmp_path, monkeypatch):
+    name, found = "spark.sql.maxConcurrentOutputFileWriters", []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: (found.append(spark.conf.get(name)), write(self, *a, **b)))
+    usual = spark.conf.get(name)
+    spark.conf.set(name, "0")
+    try:
+        write_table(spark.range(10).selectExpr("id", "id % 3 AS part"), f"{tmp_path}/table", ["part"])
+        assert (found, spark.conf.get(name)) == (["8"], "0")
+    finally:
+        spark.conf.set(name, usual)
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 10
