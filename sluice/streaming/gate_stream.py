@@ -310,12 +310,13 @@ class GateBatches:
                    .drop("__blk").withColumn("from_backlog", F.lit(False)))
         marks = self._read_state(spark, "marks", _mark_schema(scope), batch_id - 1)
         backlog = self._backlog(gate_ops.first_triggers(new, self.mode, geometry, lanes), marks, scope, batch_id)
-        single = geometry.single
+        single, rows = geometry.single, geometry.rows
         if backlog is not None:
             records = records.unionByName(backlog.withColumn("from_backlog", F.lit(True)))
-            single = single and backlog.count() <= DEFAULT_ROWS_PER_BLOCK
+            released = backlog.count()
+            single, rows = single and released <= DEFAULT_ROWS_PER_BLOCK, rows + released
         path = f"{self.root}/decided/batch={batch_id}"
-        placed = gate_ops.assign_emit_pos(records, self.mode, single, path)
+        placed = gate_ops.assign_emit_pos(records, self.mode, single, path, rows)
         if single:
             write_table(placed, path)
             placed = spark.read.schema(placed.schema).parquet(path)
