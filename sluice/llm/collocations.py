@@ -15,7 +15,6 @@ none.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +72,8 @@ class Container:
             self.used = 0
             self.add(*held)
         last = len(self.keys) - 1
-        place = ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.int64) & last
+        # The highest bits: short phrases end in zero bits, which leave the lower ones alike.
+        place = ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - last.bit_length())).astype(np.int64)
         while len(keys):
             free = self.keys[place] == 0
             self.keys[place[free]] = keys[free]
@@ -132,6 +132,19 @@ def pair_places(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
 
 
+class WordNumbers(dict):
+    """One language's words with their numbers; a word gets the next one when it is first looked up."""
+
+    def __init__(self, words: list[bytes]):
+        super().__init__({b".": BREAK})
+        self.words = words
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self.words)
+        self.words.append(word)
+        return number
+
+
 class PhraseCounter:
     """Counts one task's phrases: of one and two words, or of three words whose pairs are
     in the bitmap ``pairs``."""
@@ -142,19 +155,16 @@ class PhraseCounter:
         self._forget_words()
 
     def _forget_words(self) -> None:
-        self.next = count(BREAK + 1)
-        self.numbers: dict[str, dict[bytes, int]] = {}
+        self.numbers: dict[str, WordNumbers] = {}
         self.words, self.languages, self.hashes = [b"", b""], ["", ""], np.zeros(2, np.uint64)
         self.waiting, self.size = [], 0
 
     def _number(self, language: str, words: list[bytes]) -> np.ndarray:
-        known = self.numbers.setdefault(language, {b".": BREAK})
-        for word in words:
-            if word not in known:
-                known[word] = next(self.next)
-                self.words.append(word)
-                self.languages.append(language)
-        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        if language not in self.numbers:
+            self.numbers[language] = WordNumbers(self.words)
+        numbers = np.fromiter(map(self.numbers[language].__getitem__, words), np.int64, len(words))
+        self.languages += [language] * (len(self.words) - len(self.languages))
+        return numbers
 
     def read(self, language: str, text: bytes) -> Iterator[pa.RecordBatch]:
         """Count a text's phrases; yields what had to leave the trie."""

@@ -139,6 +139,15 @@ def test_trie_keeps_every_count_while_it_bursts_and_spills(monkeypatch):
     assert left == want
 
 
+@pytest.mark.parametrize("words", [1, 2])
+def test_short_phrases_spread_over_their_container(words):
+    """Else each phrase is looked for in many full places before a free one is found."""
+    keys = np.arange(1, 50_001) << (3 - words) * collocations.WORD_BITS
+    held = collocations.Container(keys, np.ones(len(keys), np.int64))
+    free = np.flatnonzero(held.keys == 0)
+    assert held.used == len(keys) and np.diff(free).max() < 100
+
+
 def plain_removal(docs):
     texts = sorted((i, WORD.findall(text or "")) for i, text in docs)
     first = {}
