@@ -61,6 +61,15 @@ class Geometry(NamedTuple):
     def column(self, col) -> Column:
         return block_of(col, self.origin, self.width)
 
+    def finer(self) -> Geometry:
+        """Blocks of at most about ``ROWS_PER_TASK`` rows, for work per lane.
+
+        Lanes are few. With larger blocks there are hardly more of them than tasks, and a
+        task that gets several has to sort many times its share.
+        """
+        parts = 1 if self.single else math.ceil(self.rows / self.blocks / ROWS_PER_TASK)
+        return self._replace(width=max(1, math.ceil(self.width / parts)), blocks=self.blocks * parts) if parts > 1 else self
+
     def for_scope(self, records: DataFrame, scope: str) -> Geometry:
         """The geometry for work per lane or per account (``scope``).
 

@@ -61,7 +61,8 @@ def gate_result(spark: SparkSession, base_dir: str, policy: str = "level",
     prepare(spark)
     scope = gate_ops.POLICIES[policy].scope
     log = tables.txn_log(spark, base_dir).where("value is not null")
-    geometry = seq_geometry(spark, base_dir, rows_per_block).for_scope(log, scope)
+    geometry = seq_geometry(spark, base_dir, rows_per_block)
+    geometry = geometry.finer() if scope == "lane" else geometry.for_scope(log, scope)
     tagged = flag_ops.tag_open(log, flag_ops.gate_updates(tables.flag_log(spark, base_dir)))
     stage = f"{output_dir(spark, f'gate_stage_{policy}', base_dir)}/{uuid.uuid4().hex}" if with_emit_pos else None
     out = gate_ops.hold_and_release(gate_records(tagged, geometry, scope, ("is_open",)), policy, geometry=geometry,

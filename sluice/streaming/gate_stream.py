@@ -303,7 +303,8 @@ class GateBatches:
         spark = tagged.sparkSession
         scope = gate_ops.POLICIES[self.mode].scope
         new = tagged.withColumn("is_open", gate_open("flag")).drop("flag")
-        geometry = block_geometry(new.select("seq"), "seq").for_scope(new, scope)
+        geometry = block_geometry(new.select("seq"), "seq")
+        geometry = geometry.finer() if scope == "lane" else geometry.for_scope(new, scope)
         # Edges need the lane's state before the batch, not a reset.
         records = (gate_ops.assign_release(gate_records(new, geometry, scope, ("is_open",)), self.mode, geometry,
                                            outline=new, before=lanes)

@@ -6,10 +6,12 @@ import datetime
 
 import pytest
 
+from sluice.operators import blocks
 from sluice.operators import flags as flag_ops
 from sluice.operators import gate as gate_ops
 from sluice.operators.blocks import block_geometry
 from sluice.operators.records import gate_records
+from sluice.plans import common
 from sluice.sources import schemas, tables
 from tests.model import run_model
 
@@ -154,3 +156,14 @@ def test_block_split_matches_single_block(spark, sf_mid):
         many = gate_ops.hold_and_release(tagged, policy, rows_per_block=300)
         assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
     tagged.unpersist()
+
+
+@pytest.mark.parametrize("policy", ["level", "edge"])
+def test_lanes_of_a_large_log_are_cut_to_the_share_of_a_task(spark, sf_small, monkeypatch, policy):
+    whole = common.gate_result(spark, sf_small, policy)
+    cut = []
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(common, "gate_records", lambda *args: cut.append(gate_records(*args)) or cut[-1])
+    found = common.gate_result(spark, sf_small, policy, rows_per_block=1000)
+    assert max(r["count"] for r in cut[0].groupBy("lane", "__blk").count().collect()) <= 100
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[0]) == sorted(map(tuple, whole.collect()), key=lambda r: r[0])

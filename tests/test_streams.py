@@ -158,13 +158,14 @@ def test_copies_within_a_batch_are_removed_at_the_release(spark, tmp_path, mode)
     assert sorted(map(tuple, out)) == [(1, 3, 1), (2, 3, 2), (3, 3, 3), *later]
 
 
-def test_a_large_batch_is_put_in_order_by_many_tasks(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("policy", ["per_key", "level"])
+def test_a_large_batch_is_put_in_order_by_many_tasks(spark, tmp_path, monkeypatch, policy):
     # As if the batch had twenty million records; the session's own number of partitions is 8.
     monkeypatch.setattr(gate_stream, "block_geometry", lambda df, col: block_geometry(df, col, 50)._replace(rows=20 << 20))
     txns = spark.range(100).selectExpr("id AS seq", "0 AS lane", "'a' AS key", "'v' AS value", "timestamp_seconds(id) AS ts",
                                        "timestamp_seconds(id) AS log_ts")
     batch = txns.unionByName(spark.createDataFrame([], gate_stream.FLAG_SCHEMA), allowMissingColumns=True)
-    gate_stream.GateBatches(str(tmp_path), "per_key")(batch, 0, complete=True)
+    gate_stream.GateBatches(str(tmp_path), policy)(batch, 0, complete=True)
     assert len(list(tmp_path.glob("decided/batch=0/part-*.parquet"))) > 8
     out = gate_stream.read_output(spark, str(tmp_path)).select("seq", "emit_pos").collect()
     assert sorted(map(tuple, out)) == [(i, i + 1) for i in range(100)]
